@@ -16,6 +16,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # candidates at or below this count are resolved by a bounded top-k sort
 DIRECT_LIMIT = 1_000_000
@@ -177,7 +178,7 @@ def grouped_interpolated_quantiles(df: DataFrame, group_cols: list[str], column:
     stats = {}
     if wanted:
         spark = df.sparkSession
-        schema = values.select(*group_cols).schema.add("rk", "int")
+        schema = values.select(*group_cols).schema.add("rk", T.IntegerType())
         want = spark.createDataFrame(sorted(set(wanted)), schema)
         w = Window.partitionBy(*group_cols).orderBy("v")
         ranked = values.join(F.broadcast(want.select(*group_cols).distinct()), group_cols, "left_semi") \

@@ -172,17 +172,27 @@ def small_quantity_profile_dataset1(spark: SparkSession, data_dir: str) -> DataF
     return distribution_table(spark, small, [REVENUE, QUANTITY], group_cols=[], with_missing=False)
 
 
+def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Unpivot ``columns`` into ``(column_name, x)`` rows, ``x`` as double."""
+    stack = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
+    )
+    keep = keep or []
+    return df.select(*keep, stack.alias("s")).select(*keep, "s.column_name", "s.x")
+
+
 def distribution_table(spark: SparkSession, df: DataFrame, columns: list[str], group_cols: list[str],
                        with_missing: bool) -> DataFrame:
-    """Per group and column: count (or missing count), min, quartiles, mean, max.
+    """Per group and column of ``df``: count (or missing count), min, quartiles, mean, max."""
+    return distribution_from_long(spark, long_values(df, columns, group_cols), group_cols, with_missing)
 
-    Quartiles are exact, interpolated at position 1 + (n - 1)p.  The columns
-    are unpivoted once, so every group and column is ranked in the same job.
+
+def distribution_from_long(spark: SparkSession, long: DataFrame, group_cols: list[str], with_missing: bool) -> DataFrame:
+    """Statistics of ``x`` per group and ``column_name`` of a long table.
+
+    Quartiles are exact, interpolated at position 1 + (n - 1)p; every group
+    and column is ranked in the same job.  Null and NaN are missing values.
     """
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
-    )
-    long = df.select(*group_cols, stack.alias("s")).select(*group_cols, "s.column_name", "s.x")
     keys = group_cols + ["column_name"]
     valid = F.col("x").isNotNull() & ~F.isnan("x")
     basic = long.groupBy(*keys).agg(
@@ -194,10 +204,10 @@ def distribution_table(spark: SparkSession, df: DataFrame, columns: list[str], g
     )
     quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75))
     schema = T.StructType(
-        [basic.schema[k] for k in keys]
+        [T.StructField(k, basic.schema[k].dataType) for k in keys]
         + [T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()), T.StructField("q3", T.DoubleType())]
     )
     qdf = spark.createDataFrame([g + (v[0.25], v[0.5], v[0.75]) for g, v in quart.items()], schema)
     out = basic.join(F.broadcast(qdf), keys, "left")
     first = ["n_missing"] if with_missing else ["n"]
-    return out.select(*keys, *first, "min", "q1", "median", "mean", "q3", "max")
+    return out.select(*keys, *[F.col(c).cast("long") for c in first], "min", "q1", "median", "mean", "q3", "max")
