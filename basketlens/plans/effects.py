@@ -421,3 +421,120 @@ def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for ds in ("dataset1", "dataset2", "dataset3"):
         write_results(spark, run_effects(spark, data_dir, ds))
     return read_results(spark)
+
+
+# ---------------------------------------------------------------- synthetic DiD queries
+
+_SDID: dict = {}
+
+
+def sdid_fit(spark: SparkSession, data_dir: str, dataset: str):
+    """The synthetic DiD fit of a layout's whole study panel, once per panel build."""
+    build = panel_build(spark, data_dir, dataset)
+    key = id(build)
+    if key not in _SDID:
+        _SDID[key] = fit_sdid(spark, build.study_panel(), group_column(), OUTCOMES)
+    return _SDID[key]
+
+
+def _problem_rows(fit, make):
+    rows = []
+    for g in GROUPS:
+        for y in OUTCOMES:
+            p = fit.problems.get((g, y))
+            rows += make(g, y, p)
+    return rows
+
+
+def sdid_panel_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-by-period matrix (y1..y4, treated flag) of every segment and outcome."""
+    return sdid_fit(spark, data_dir, "dataset1").units
+
+
+def sdid_noise_level_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noise level and the two regularisation strengths of every problem."""
+    fit = sdid_fit(spark, data_dir, "dataset1")
+
+    def make(g, y, p):
+        if p is None:
+            return [(g, y, 0, 0, None, None, None)]
+        return [(g, y, p.n_control, p.n_treated, p.noise if p.solvable else None,
+                 p.zeta_omega if p.solvable else None, p.zeta_lambda if p.solvable else None)]
+
+    return spark.createDataFrame(_problem_rows(fit, make), "`Group` string, Dependent_variable string, n_control bigint, "
+                                 "n_treated bigint, noise double, zeta_omega double, zeta_lambda double")
+
+
+def sdid_time_weights_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time weights of the three pre-programme periods per problem."""
+    fit = sdid_fit(spark, data_dir, "dataset1")
+
+    def make(g, y, p):
+        if p is None or p.lam is None:
+            return []
+        return [(g, y, t, float(p.lam[t - 1])) for t in (1, 2, 3)]
+
+    return spark.createDataFrame(_problem_rows(fit, make), "`Group` string, Dependent_variable string, period_code int, lambda double")
+
+
+def sdid_unit_weights_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit weight of every control customer per problem (a distributed table)."""
+    return sdid_fit(spark, data_dir, "dataset1").unit_weights_frame(spark)
+
+
+def sdid_effects_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic DiD effect per segment and outcome."""
+    fit = sdid_fit(spark, data_dir, "dataset1")
+    rows = _problem_rows(fit, lambda g, y, p: [(g, y, p.tau if p else None)])
+    return spark.createDataFrame(rows, "`Group` string, Dependent_variable string, tau double")
+
+
+def sdid_jackknife_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-unit-out jackknife standard error per segment and outcome."""
+    fit = sdid_fit(spark, data_dir, "dataset1")
+    rows = _problem_rows(fit, lambda g, y, p: [(g, y, p.se if p else None)])
+    return spark.createDataFrame(rows, "`Group` string, Dependent_variable string, se double")
+
+
+def sdid_fit_rmse_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sqrt of the two minimised weight objectives (ridge terms included)."""
+    fit = sdid_fit(spark, data_dir, "dataset1")
+    rows = _problem_rows(fit, lambda g, y, p: [(g, y, p.fit_rmse if p and p.tau is not None else None)])
+    return spark.createDataFrame(rows, "`Group` string, Dependent_variable string, fit_rmse double")
+
+
+def sdid_diagnostics_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect, 95 % interval and effective numbers of controls and periods."""
+    fit = sdid_fit(spark, data_dir, "dataset1")
+
+    def make(g, y, p):
+        if p is None:
+            return [(g, y, None, None, None, None, 0, 0, None, None)]
+        lo = p.tau - 1.96 * p.se if p.se is not None and p.tau is not None else None
+        hi = p.tau + 1.96 * p.se if p.se is not None and p.tau is not None else None
+        eff_c = 1.0 / p.sum_w2 if p.sum_w2 and p.tau is not None else None
+        eff_t = 1.0 / float((p.lam ** 2).sum()) if p.lam is not None and p.tau is not None else None
+        return [(g, y, p.tau, p.se, lo, hi, p.n_control, p.n_treated, eff_c, eff_t)]
+
+    return spark.createDataFrame(_problem_rows(fit, make), "`Group` string, Dependent_variable string, tau double, se double, "
+                                 "ci_low double, ci_high double, n_control bigint, n_treated bigint, "
+                                 "effective_controls double, effective_periods double")
+
+
+def sdid_report_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic DiD rows of the results table, appended under Analysis_name 'SDiD'."""
+    fit = sdid_fit(spark, data_dir, "dataset1")
+    rows = _problem_rows(fit, lambda g, y, p: [_result("dataset1", "SDiD", g, y) if p is None or p.tau is None else
+                                               _result("dataset1", "SDiD", g, y, in_rmse=p.fit_rmse, se=p.se, est=p.tau)])
+    path = f"{output_root(spark)}/sdid_results"
+    replace_partition(results_frame(spark, rows), path, "Dataset", "dataset1")
+    return spark.read.parquet(path).filter(F.col("Dataset") == "dataset1").select(*RESULT_COLUMNS)
+
+
+def sdid_effects_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic DiD effect and jackknife error on the full study panels of all three layouts."""
+    rows = []
+    for ds in ("dataset1", "dataset2", "dataset3"):
+        fit = sdid_fit(spark, data_dir, ds)
+        rows += _problem_rows(fit, lambda g, y, p, ds=ds: [(ds, g, y, p.tau if p else None, p.se if p else None)])
+    return spark.createDataFrame(rows, "Dataset string, `Group` string, Dependent_variable string, tau double, se double")
