@@ -47,16 +47,18 @@ def _interaction():
     return F.col("period4") * F.col("redeemer_latest_ind")
 
 
-DID_DESIGN = ols.Design(
-    {
-        "period2": F.col("period2"),
-        "period3": F.col("period3"),
-        "period4": F.col("period4"),
-        "redeemer_latest_ind": F.col("redeemer_latest_ind"),
-        INTERACTION: _interaction(),
-    },
-    OUTCOMES,
-)
+def did_design() -> ols.Design:
+    """Intercept, period2..4, status and the period-4 x status interaction."""
+    return ols.Design(
+        {
+            "period2": F.col("period2"),
+            "period3": F.col("period3"),
+            "period4": F.col("period4"),
+            "redeemer_latest_ind": F.col("redeemer_latest_ind"),
+            INTERACTION: _interaction(),
+        },
+        OUTCOMES,
+    )
 
 
 def adid_design(controls=("medium_buyer", "heavy_buyer"), outcome: str | None = None) -> ols.Design:
@@ -74,9 +76,6 @@ def adid_design(controls=("medium_buyer", "heavy_buyer"), outcome: str | None =
     return ols.Design(regs, OUTCOMES if outcome is None else [outcome])
 
 
-ADID_DESIGN = adid_design()
-
-
 def _result(dataset, analysis, group, outcome, aic=None, bic=None, in_rmse=None, in_mae=None, out_rmse=None,
             out_mae=None, se=None, est=None):
     return (dataset, analysis, group, outcome, aic, bic, in_rmse, in_mae, out_rmse, out_mae, se, est)
@@ -125,7 +124,7 @@ def study_panel(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 def did_results(spark: SparkSession, data_dir: str, dataset: str, label: str) -> list:
     panel = study_panel(spark, data_dir, dataset)
-    rows, _ = ols_results(panel, None, DID_DESIGN, group_column(), GROUPS, label, "DiD")
+    rows, _ = ols_results(panel, None, did_design(), group_column(), GROUPS, label, "DiD")
     return rows
 
 
@@ -145,21 +144,21 @@ def did_effects_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def adid_effects_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented DiD over all study customers with segment indicators as controls."""
     panel = study_panel(spark, data_dir, "dataset1")
-    rows, _ = ols_results(panel, None, ADID_DESIGN, F.lit("total_"), ["total_"], "dataset1", "ADiD")
+    rows, _ = ols_results(panel, None, Adid_design(), F.lit("total_"), ["total_"], "dataset1", "ADiD")
     return results_frame(spark, rows)
 
 
 def adid_segments_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented DiD within each segment; the constant segment controls drop out as aliased."""
     panel = study_panel(spark, data_dir, "dataset1")
-    rows, _ = ols_results(panel, None, ADID_DESIGN, group_column(), GROUPS, "dataset1", "ADiD")
+    rows, _ = ols_results(panel, None, Adid_design(), group_column(), GROUPS, "dataset1", "ADiD")
     return results_frame(spark, rows)
 
 
 def ols_summary_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient table (estimate, SE, t, p) and fit statistics of every segment DiD model."""
     panel = study_panel(spark, data_dir, "dataset1")
-    design = DID_DESIGN
+    design = did_design()
     fits = ols.fit_groups(panel, group_column(), design)
     means = {k: f for k, f in fits.items()}
     inside = ols.residual_sums(panel, design, fits, group_column(), "in")
@@ -195,7 +194,7 @@ def ols_summary_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
 def did_predictions_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted values and residuals of every segment DiD model on every study cell."""
     panel = study_panel(spark, data_dir, "dataset1")
-    design = DID_DESIGN
+    design = did_design()
     fits = ols.fit_groups(panel, group_column(), design)
     x = design.columns()
     models = [
@@ -236,7 +235,7 @@ def did_cell_means_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
 def vif_terms_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation factor of each augmented-DiD regressor over all study cells."""
     panel = study_panel(spark, data_dir, "dataset1")
-    design = ols.Design(ADID_DESIGN.regressors, [])
+    design = ols.Design(Adid_design().regressors, [])
     sums = ols.cross_product_sums(panel, F.lit("all"), design).get("all")
     names = list(design.regressors)
     vifs = [None] * len(names)
@@ -259,7 +258,7 @@ GVIF_BLOCKS = {
 def vif_predictors_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generalised VIF per predictor of each segment DiD model."""
     panel = study_panel(spark, data_dir, "dataset1")
-    design = ols.Design(DID_DESIGN.regressors, [])
+    design = ols.Design(did_design().regressors, [])
     sums = ols.cross_product_sums(panel, group_column(), design)
     rows = []
     for g in GROUPS:
@@ -305,8 +304,8 @@ def train_subsample_dataset2(spark: SparkSession, data_dir: str, seed: int = DEF
 def out_of_sample_results(panel: DataFrame, train_flag, dataset: str) -> list:
     train = panel.filter(train_flag)
     validation = panel.filter(~train_flag)
-    did, _ = ols_results(train, validation, DID_DESIGN, group_column(), GROUPS, dataset, "DiD")
-    adid, _ = ols_results(train, validation, ADID_DESIGN, F.lit("total_"), ["total_"], dataset, "ADiD")
+    did, _ = ols_results(train, validation, did_design(), group_column(), GROUPS, dataset, "DiD")
+    adid, _ = ols_results(train, validation, Adid_design(), F.lit("total_"), ["total_"], dataset, "ADiD")
     return did + adid
 
 
@@ -388,8 +387,8 @@ def run_effects(spark: SparkSession, data_dir: str, dataset: str, seed: int = DE
     in_part = in_train & part.contains(F.col("customer_code"))
     part_panel = panel.filter(in_part)
     validation = panel.filter(~in_train)
-    did, _ = ols_results(part_panel, validation, DID_DESIGN, group_column(), GROUPS, f"{dataset}_part", "DiD")
-    adid, _ = ols_results(part_panel, validation, ADID_DESIGN, F.lit("total_"), ["total_"], f"{dataset}_part", "ADiD")
+    did, _ = ols_results(part_panel, validation, did_design(), group_column(), GROUPS, f"{dataset}_part", "DiD")
+    adid, _ = ols_results(part_panel, validation, Adid_design(), F.lit("total_"), ["total_"], f"{dataset}_part", "ADiD")
     rows += did + adid
     rows += sdid_results(spark, part_panel, f"{dataset}_part", max_steps=min(iterations, 100))
     return rows

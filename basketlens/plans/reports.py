@@ -23,14 +23,16 @@ from basketlens.sources.sinks import replace_table
 
 DATASETS = ("dataset1", "dataset2", "dataset3")
 
-DESCRIPTIVE_MEASURES = [
-    F.avg("total_revenue").alias("sum_revenue"),
-    F.avg("average_quantity_sold").alias("mean_quantit"),
-    F.avg("frequency").alias("sum_frequen"),
-    F.avg("average_price").alias("mean_price"),
-    F.avg("recency").alias("mean_recency"),
-    F.count(F.lit(1)).alias("n_total"),
-]
+def descriptive_measures() -> list:
+    """The report's measures; its names call two of the means sums."""
+    return [
+        F.avg("total_revenue").alias("sum_revenue"),
+        F.avg("average_quantity_sold").alias("mean_quantit"),
+        F.avg("frequency").alias("sum_frequen"),
+        F.avg("average_price").alias("mean_price"),
+        F.avg("recency").alias("mean_recency"),
+        F.count(F.lit(1)).alias("n_total"),
+    ]
 
 # grouping_id over (period_code, initial_expenditure_level, redeemer_latest_ind) -> table name
 GROUPING_NAMES = {0: "level_status", 1: "level", 2: "status", 3: "period"}
@@ -59,7 +61,7 @@ def descriptives(panel: DataFrame, extra_keys: list[str]) -> DataFrame:
     p, l, r = "period_code", "initial_expenditure_level", "redeemer_latest_ind"
     sets = [extra_keys + [p, l, r], extra_keys + [p, l], extra_keys + [p, r], extra_keys + [p]]
     agg = active_cells(panel).groupingSets(sets, *extra_keys, p, l, r).agg(
-        *DESCRIPTIVE_MEASURES, (F.grouping(l) * 2 + F.grouping(r)).alias("gid")
+        *descriptive_measures(), (F.grouping(l) * 2 + F.grouping(r)).alias("gid")
     )
     name = F.element_at(F.create_map(*[x for k, v in GROUPING_NAMES.items() for x in (F.lit(k), F.lit(v))]), F.col("gid"))
     return agg.select(*extra_keys, name.alias("grouping"), p, l, r,
@@ -81,27 +83,29 @@ def descriptives_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     p, l, r = "period_code", "initial_expenditure_level", "redeemer_latest_ind"
     panel = panel_build(spark, data_dir, "dataset1").panel
     return (
-        active_cells(panel).groupBy(p, l, r).agg(*DESCRIPTIVE_MEASURES).orderBy(r, l, p)
+        active_cells(panel).groupBy(p, l, r).agg(*descriptive_measures()).orderBy(r, l, p)
     )
 
 
-CHART_MEASURES = {
-    "revenue": F.sum("total_revenue"),
-    "quantity": F.avg("average_quantity_sold"),
-    "frequency": F.avg("frequency"),
-    "price": F.avg("average_price"),
-    "recency": F.avg("recency"),
-}
+def chart_measures() -> dict:
+    """Revenue is summed, the other four measures are averaged."""
+    return {
+        "revenue": F.sum("total_revenue"),
+        "quantity": F.avg("average_quantity_sold"),
+        "frequency": F.avg("frequency"),
+        "price": F.avg("average_price"),
+        "recency": F.avg("recency"),
+    }
 
 
 def chart_tables(panel: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, period and status the five chart measures, plus a status -1 total row per period."""
     r = "redeemer_latest_ind"
     agg = panel.groupingSets([keys + ["period_code", r], keys + ["period_code"]], *keys, "period_code", r).agg(
-        *[m.alias(name) for name, m in CHART_MEASURES.items()], F.grouping(r).alias("is_total")
+        *[m.alias(name) for name, m in chart_measures().items()], F.grouping(r).alias("is_total")
     )
     status = F.when(F.col("is_total") == 1, F.lit(-1.0)).otherwise(F.col(r))
-    stack = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in CHART_MEASURES]))
+    stack = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in chart_measures()]))
     return agg.select(*keys, "period_code", status.alias("status"), stack.alias("m")).select(
         *keys, "m.measure", "period_code", "status", status_label(F.col("status")).alias("status_label"), "m.value"
     )
