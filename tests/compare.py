@@ -12,6 +12,8 @@ TABLES = ["purchase_lines", "card_lines", "basket_lines", "telco_customers", "su
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(os.path.join(data_dir, f"{t}.parquet")):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
     return con
 
