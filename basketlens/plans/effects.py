@@ -144,14 +144,14 @@ def did_effects_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def adid_effects_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented DiD over all study customers with segment indicators as controls."""
     panel = study_panel(spark, data_dir, "dataset1")
-    rows, _ = ols_results(panel, None, Adid_design(), F.lit("total_"), ["total_"], "dataset1", "ADiD")
+    rows, _ = ols_results(panel, None, adid_design(), F.lit("total_"), ["total_"], "dataset1", "ADiD")
     return results_frame(spark, rows)
 
 
 def adid_segments_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented DiD within each segment; the constant segment controls drop out as aliased."""
     panel = study_panel(spark, data_dir, "dataset1")
-    rows, _ = ols_results(panel, None, Adid_design(), group_column(), GROUPS, "dataset1", "ADiD")
+    rows, _ = ols_results(panel, None, adid_design(), group_column(), GROUPS, "dataset1", "ADiD")
     return results_frame(spark, rows)
 
 
@@ -235,7 +235,7 @@ def did_cell_means_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
 def vif_terms_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation factor of each augmented-DiD regressor over all study cells."""
     panel = study_panel(spark, data_dir, "dataset1")
-    design = ols.Design(Adid_design().regressors, [])
+    design = ols.Design(adid_design().regressors, [])
     sums = ols.cross_product_sums(panel, F.lit("all"), design).get("all")
     names = list(design.regressors)
     vifs = [None] * len(names)
@@ -305,7 +305,7 @@ def out_of_sample_results(panel: DataFrame, train_flag, dataset: str) -> list:
     train = panel.filter(train_flag)
     validation = panel.filter(~train_flag)
     did, _ = ols_results(train, validation, did_design(), group_column(), GROUPS, dataset, "DiD")
-    adid, _ = ols_results(train, validation, Adid_design(), F.lit("total_"), ["total_"], dataset, "ADiD")
+    adid, _ = ols_results(train, validation, adid_design(), F.lit("total_"), ["total_"], dataset, "ADiD")
     return did + adid
 
 
@@ -388,7 +388,7 @@ def run_effects(spark: SparkSession, data_dir: str, dataset: str, seed: int = DE
     part_panel = panel.filter(in_part)
     validation = panel.filter(~in_train)
     did, _ = ols_results(part_panel, validation, did_design(), group_column(), GROUPS, f"{dataset}_part", "DiD")
-    adid, _ = ols_results(part_panel, validation, Adid_design(), F.lit("total_"), ["total_"], f"{dataset}_part", "ADiD")
+    adid, _ = ols_results(part_panel, validation, adid_design(), F.lit("total_"), ["total_"], f"{dataset}_part", "ADiD")
     rows += did + adid
     rows += sdid_results(spark, part_panel, f"{dataset}_part", max_steps=min(iterations, 100))
     return rows

@@ -1,9 +1,12 @@
 """Every job that has reference SQL gives the same rows as DuckDB on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from basketlens.plans import churn, effects, panel_sql, panels, quality, reference_sql, reports
 from tests.compare import duck, duck_rows, spark_rows
+from tests.conftest import data_root
 
 CASES = [
     (panels.panel_dataset1, panel_sql.PANEL_DATASET1_SQL),
@@ -42,3 +45,13 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     want = duck_rows(duck(sf001), sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, job, sql):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root(), "odd")
+    got = spark_rows(job(spark, odd))
+    want = duck_rows(duck(odd), sql)
+    assert len(got) == len(want)
+    assert got == want
