@@ -7,8 +7,8 @@ Plan (one shuffle on the customer code after the staged lines):
   map-side, so a counter card with a huge share of the lines yields one
   partial row per task, not one hot task;
 * customers without a kept line in periods 1 to 3 leave;
-* a customer whose lines carry both statuses appears twice in the customer x
-  status grid of the original study, so each of its lines counts twice and its
+* a customer whose lines carry both statuses has one grid row per status, and
+  every line joins each of them, so each of its lines counts twice and its
   status is the mean 0.5: sums and counts are multiplied by the number of
   statuses, means are unchanged;
 * past revenue (periods 1 to 3) gives the spending segment through the

@@ -1,6 +1,6 @@
-"""Reference SQL for the panel jobs, written the way the original study computes
-them (customer x period grid, left joins, zero fill), as an independent check
-of the Spark plans.  Views are named after the source tables.
+"""Reference SQL for the panel jobs, written the naive way (customer x period x
+status grid, left joins, zero fill) as an independent check of the Spark plans,
+which aggregate per customer instead.  Views are named after the source tables.
 """
 
 # The standard line columns of each layout: renamed, period 0 read as 3 in the

@@ -1,8 +1,8 @@
 """Descriptive tables, chart tables, histograms and the summary sheet.
 
-The original study computes each of its twelve descriptive tables and each
-chart table with separate group-bys; here each family is one grouping-sets
-aggregate over the union of the panels, so all tables come from one scan.
+Each family of tables (twelve descriptive tables, the chart tables of five
+measures by dataset and segment) is one grouping-sets aggregate over the
+union of the panels, so all tables of a family come from one scan.
 """
 
 from __future__ import annotations
