@@ -112,7 +112,16 @@ def clean_lines(lines: DataFrame, trims: TrimResult) -> DataFrame:
 def customer_periods(clean: DataFrame, periods: list) -> DataFrame:
     """One row per customer: per-period revenue, quantity, line count and last day, statuses."""
     day = day_number(date_from_code(F.col("date_code")))
-    aggs = [F.collect_set("redeemer_latest_ind").alias("statuses")]
+    s = F.col("redeemer_latest_ind")
+    other = F.when(~s.isin(0, 1), s.cast("double"))
+    # plain flags and extremes instead of a set of statuses: the aggregation stays a
+    # fixed-width hash aggregate (statuses are 0/1; up to two other values are counted exactly)
+    aggs = [
+        F.max((s == 0).cast("int")).alias("has0"),
+        F.max((s == 1).cast("int")).alias("has1"),
+        F.min(other).alias("other_lo"),
+        F.max(other).alias("other_hi"),
+    ]
     for p in periods:
         in_p = F.col("period_code") == p
         aggs += [
@@ -122,7 +131,13 @@ def customer_periods(clean: DataFrame, periods: list) -> DataFrame:
             F.max(F.when(in_p, day)).alias(f"last_{p}"),
         ]
     past = [p for p in periods if p in PAST_PERIODS]
-    multiplicity = F.size("statuses").cast("double")
+    others = F.when(F.col("other_lo").isNull(), 0).when(F.col("other_lo") == F.col("other_hi"), 1).otherwise(2)
+    multiplicity = (F.coalesce(F.col("has0"), F.lit(0)) + F.coalesce(F.col("has1"), F.lit(0)) + others).cast("double")
+    status_sum = (
+        F.coalesce(F.col("has1"), F.lit(0)).cast("double")
+        + F.coalesce(F.col("other_lo"), F.lit(0.0))
+        + F.when(others == 2, F.col("other_hi")).otherwise(F.lit(0.0))
+    )
     history = F.lit(False)
     for p in past:
         history = history | (F.col(f"n_{p}") > 0)
@@ -134,10 +149,7 @@ def customer_periods(clean: DataFrame, periods: list) -> DataFrame:
         clean.groupBy("customer_code")
         .agg(*aggs)
         .withColumn("multiplicity", multiplicity)
-        .withColumn(
-            "status",
-            F.aggregate("statuses", F.lit(0.0), lambda acc, s: acc + s.cast("double")) / multiplicity,
-        )
+        .withColumn("status", status_sum / multiplicity)
         .withColumn("has_history", history)
         # sums of cent amounts, rounded so that segment bounds do not depend on summation order
         .withColumn("past_revenue", F.round(past_revenue * multiplicity, 6))

@@ -34,11 +34,10 @@ def value_column(df: DataFrame, column: str) -> DataFrame:
     return df.select(c.alias("v")).filter(_valid(F.col("v")))
 
 
-def _direct_many(values: DataFrame, ranks: list[int]) -> dict:
+def _direct_many(values: DataFrame, ranks: list[int], count: int | None = None) -> dict:
     """Exact values at several ranks of at most ``DIRECT_LIMIT`` values, in one job."""
     if len(ranks) == 1:
-        row = values.orderBy("v").offset(ranks[0] - 1).limit(1).collect()
-        return {ranks[0]: row[0]["v"] if row else None}
+        return {ranks[0]: _direct_one(values, ranks[0], count)}
     top = max(ranks)
     # bounded: only the ``top`` smallest values (at most DIRECT_LIMIT) are ranked
     ranked = values.orderBy("v").limit(top).withColumn("rk", F.row_number().over(Window.orderBy("v")))
@@ -46,14 +45,23 @@ def _direct_many(values: DataFrame, ranks: list[int]) -> dict:
     return {r["rk"]: r["v"] for r in rows}
 
 
-def _direct(values: DataFrame, rank: int):
-    return _direct_many(values, [rank])[rank]
+def _direct_one(values: DataFrame, rank: int, n: int | None = None):
+    """One rank by a bounded top-k taken from the nearer end of the order."""
+    if n is not None and rank > n - rank + 1:
+        row = values.orderBy(F.col("v").desc()).offset(n - rank).limit(1).collect()
+    else:
+        row = values.orderBy("v").offset(rank - 1).limit(1).collect()
+    return row[0]["v"] if row else None
+
+
+def _direct(values: DataFrame, rank: int, count: int | None = None):
+    return _direct_many(values, [rank], count)[rank]
 
 
 def _select(values: DataFrame, count: int, ranks: list[int], direct_limit: int, accuracy: int, depth: int = 0) -> dict:
     """Values of the given 1-based ascending ranks among ``count`` values."""
     if count <= direct_limit or depth > 6:
-        return _direct_many(values, sorted(set(ranks)))
+        return _direct_many(values, sorted(set(ranks)), count)
     width = 2.0 / accuracy
     out = {}
     pending = sorted(set(ranks))
@@ -89,7 +97,7 @@ def _select(values: DataFrame, count: int, ranks: list[int], direct_limit: int,
         pending = still
         width *= 4
     for r in pending:
-        out[r] = _direct(values, r)
+        out[r] = _direct(values, r, count)
     return out
 
 

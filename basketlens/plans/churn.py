@@ -38,6 +38,7 @@ TELCO_SCHEMA = T.StructType(
 )
 
 SEED = 42
+MODEL_NAMES = ("logistic", "forest")
 TRAIN_PERCENT = 80
 
 
@@ -195,11 +196,11 @@ def all_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion(preds: DataFrame) -> DataFrame:
-    grid = preds.sparkSession.createDataFrame([(l, p) for l in (0, 1) for p in (0, 1)], "label int, predicted int")
-    models = preds.select("model").distinct()
+    cells = [(m, l, p) for m in MODEL_NAMES for l in (0, 1) for p in (0, 1)]
+    grid = preds.sparkSession.createDataFrame(cells, "model string, label int, predicted int")
     counts = preds.groupBy("model", "label", (F.col("probability") >= 0.5).cast("int").alias("predicted")).agg(
         F.count(F.lit(1)).alias("count"))
-    return models.crossJoin(F.broadcast(grid)).join(counts, ["model", "label", "predicted"], "left").select(
+    return grid.join(counts, ["model", "label", "predicted"], "left").select(
         "model", "label", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 

@@ -18,7 +18,7 @@ from basketlens.operators.panel import PANEL_COLUMNS, PROGRAMME_PERIOD, clean_li
 from basketlens.operators.quantiles import grouped_interpolated_quantiles
 from basketlens.plans.datasets import complete_lines, panel_build, staged_lines
 from basketlens.session import output_root
-from basketlens.sources.layouts import LAYOUTS, read_standard
+from basketlens.sources.layouts import LAYOUTS, incomplete_condition, read_standard
 from basketlens.sources.sinks import replace_partition
 
 # Rows of a broadcast key list; beyond it a shuffled join is used.
@@ -31,7 +31,7 @@ def write_panel(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     path = f"{output_root(spark)}/panel"
     replace_partition(build.panel.withColumn("dataset", F.lit(dataset)), path, "dataset", dataset)
     if LAYOUTS[dataset].drop_incomplete:
-        dropped = read_standard(spark, data_dir, dataset).count() - complete_lines(spark, data_dir, dataset).count()
+        dropped = read_standard(spark, data_dir, dataset).agg(F.count_if(incomplete_condition())).first()[0]
         report = spark.createDataFrame([(dataset, dropped)], "dataset string, incomplete_lines bigint")
         replace_partition(report, f"{output_root(spark)}/incomplete_lines", "dataset", dataset)
     return spark.read.parquet(path).filter(F.col("dataset") == dataset).select(*PANEL_COLUMNS)

@@ -146,7 +146,7 @@ def panel_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The line side is recomputed from the kept clean lines, independently of
     the per-customer table the panel comes from.
     """
-    out = None
+    rows = []
     for ds in DATASETS:
         panel = panel_build(spark, data_dir, ds).panel
         p = panel.agg(
@@ -154,23 +154,17 @@ def panel_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("customer_code").alias("customers"),
             F.count_distinct("period_code").alias("periods"),
             F.sum("total_revenue").alias("panel_revenue"),
-        )
-        distinct_cells = panel.select("customer_code", "period_code").distinct().agg(F.count(F.lit(1)).alias("distinct_cells"))
+        ).first()
+        distinct_cells = panel.select("customer_code", "period_code").distinct().count()
         per_customer = kept_clean_lines(spark, data_dir, ds).groupBy("customer_code").agg(
             F.sum(REVENUE).alias("r"), F.count_distinct("redeemer_latest_ind").alias("m")
         )
-        lines = per_customer.agg(F.sum(F.col("r") * F.col("m")).alias("line_revenue"))
-        row = p.crossJoin(distinct_cells).crossJoin(lines).select(
-            F.lit(ds).alias("dataset"),
-            "customers",
-            "periods",
-            "cells",
-            (F.col("customers") * F.col("periods") - F.col("distinct_cells")).alias("missing_cells"),
-            (F.col("cells") - F.col("distinct_cells")).alias("duplicate_cells"),
-            (F.coalesce("panel_revenue", F.lit(0.0)) - F.coalesce("line_revenue", F.lit(0.0))).alias("revenue_gap"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+        line_revenue = per_customer.agg(F.sum(F.col("r") * F.col("m"))).first()[0]
+        rows.append((ds, p["customers"], p["periods"], p["cells"], p["customers"] * p["periods"] - distinct_cells,
+                     p["cells"] - distinct_cells, (p["panel_revenue"] or 0.0) - (line_revenue or 0.0)))
+    schema = ("dataset string, customers bigint, periods bigint, cells bigint, missing_cells bigint, "
+              "duplicate_cells bigint, revenue_gap double")
+    return spark.createDataFrame(rows, schema)
 
 
 # ---------------------------------------------------------------- approximate statistics
