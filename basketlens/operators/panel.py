@@ -228,6 +228,12 @@ def build_panel(spark: SparkSession, lines: DataFrame) -> PanelBuild:
     clean = clean_lines(lines, trims)
     periods = sorted(r["period_code"] for r in clean.select("period_code").distinct().collect())
     customers = materialize(spark, customer_periods(clean, periods), "customers")
+    return panel_from_customers(spark, lines, calendar, trims, periods, customers)
+
+
+def panel_from_customers(spark: SparkSession, lines: DataFrame, calendar: dict, trims: TrimResult, periods: list,
+                         customers: DataFrame) -> PanelBuild:
+    """Finish a panel build from the per-customer table of ``customer_periods``."""
     kept = customers.filter("has_history")
     present = kept.agg(
         F.count(F.lit(1)).alias("customers"),

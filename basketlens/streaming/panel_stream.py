@@ -3,71 +3,170 @@
 Lines arrive in warehouse order, up to months after the purchase, and some
 arrive twice.  Nothing is dropped for lateness: the trims, segment bounds and
 recency calendar are global, so a late line can change any cell, and a
-watermark would discard exactly the lines the panel must include.  Instead:
-
-* each micro-batch keeps its new line_ids only: copies inside the batch are
-  removed, and line_ids already stored by earlier batches are removed with an
-  anti join against the line store;
-* the new lines are written to the store under their batch id, with dynamic
-  partition overwrite, so a batch replayed after a restart replaces its own
-  partition and counts once;
-* the panel is rebuilt from the store and rewritten after every batch.
-
-The stream's checkpoint records which batches are committed; together with the
-idempotent store write a stop at any point and a restart give the same final
-panel as one uninterrupted run.
+watermark would discard exactly the lines the panel must include.
+
+Each micro-batch (``foreachBatch``):
+
+1. keeps its new line_ids only -- copies inside the batch are removed, and
+   line_ids stored by earlier batches are removed with an anti join -- and
+   writes them to the line store under its batch id;
+2. recomputes the exact trim thresholds over the store (two columns read);
+3. finds the customers whose clean lines can have changed: those with new
+   lines, and those with a line whose revenue or quantity lies between the
+   previous and the new threshold (a pushed-down range filter);
+4. re-aggregates only those customers and merges them into the previous
+   version of the per-customer table, written as a new version;
+5. merges the period calendar (minimum and maximum are mergeable), recomputes
+   the segment bounds over the customer table and rewrites the panel.
+
+Every write is keyed by the batch id with dynamic partition overwrite, and a
+batch reads only versions of earlier batches, so a batch replayed after a
+restart recomputes the same result: a stop at any point and a restart give the
+same final panel as one uninterrupted run.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.panel import PANEL_COLUMNS, build_panel
+from basketlens.operators.cleaning import QUANTITY, REVENUE, TrimResult, period_calendar, trim_thresholds
+from basketlens.operators.panel import PANEL_COLUMNS, clean_lines, customer_periods, panel_from_customers
 from basketlens.sources.layouts import STANDARD_COLUMNS
 
+# key lists up to this many rows are broadcast; larger ones use a shuffled join
+BROADCAST_ROWS = 2_000_000
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
 
 def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str) -> None:
     """Append the batch's new line_ids to the store under ``batch_id`` (idempotent)."""
     new = batch.select(*STANDARD_COLUMNS).dropDuplicates(["line_id"])
-    try:
+    if _exists(spark, store_path):
         earlier = spark.read.parquet(store_path).filter(F.col("batch_id") < batch_id).select("line_id")
         new = new.join(earlier, "line_id", "left_anti")
-    except Exception as err:  # the store does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    (
-        new.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(store_path)
-    )
+    _write_version(new, store_path, batch_id)
 
 
-def rebuild_panel(spark: SparkSession, store_path: str, panel_path: str) -> None:
-    """Recompute the panel from every stored line and replace the panel table."""
-    lines = spark.read.parquet(store_path).select(*STANDARD_COLUMNS)
-    build_panel(spark, lines).panel.select(*PANEL_COLUMNS).write.mode("overwrite").parquet(panel_path)
+def _semi(df: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
+    keys = F.broadcast(keys) if n_keys <= BROADCAST_ROWS else keys
+    return df.join(keys, "customer_code", how)
+
+
+def _band(column: str, old, new):
+    if old is None or new is None:
+        return F.lit(True)
+    if old == new:
+        return F.lit(False)
+    lo, hi = min(old, new), max(old, new)
+    return F.col(column).between(F.lit(lo), F.lit(hi))
+
+
+def changed_customers(lines: DataFrame, new_lines: DataFrame, old: TrimResult, new: TrimResult) -> DataFrame:
+    """Customers whose set of clean lines may differ between the two threshold pairs."""
+    rev = F.col(REVENUE)
+    crossing = _band(REVENUE, old.revenue_threshold, new.revenue_threshold) | (
+        (rev > 0) & _band(QUANTITY, old.quantity_threshold, new.quantity_threshold)
+    )
+    moved = lines.filter(crossing).select("customer_code")
+    return moved.unionByName(new_lines.select("customer_code")).distinct()
+
+
+def _read_meta(spark: SparkSession, meta_path: str, batch_id: int):
+    if not _exists(spark, meta_path):
+        return None
+    rows = spark.read.parquet(meta_path).filter(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
+    if not rows:
+        return None
+    r = rows[0]
+    return {
+        "batch_id": r["batch_id"],
+        "trims": TrimResult(r["q1"], r["n1"], r["q2"], r["n2"]),
+        "domain": list(r["domain"]),
+        "calendar": {int(k): v for k, v in json.loads(r["calendar"]).items()},
+        "first": {int(k): v for k, v in json.loads(r["first_days"]).items()},
+    }
+
+
+def update_panel(spark: SparkSession, batch_id: int, root: str, panel_path: str) -> None:
+    """Bring the customer table and the panel up to date with the store after ``batch_id``."""
+    store, versions, meta_path = f"{root}/store", f"{root}/customers", f"{root}/meta"
+    lines = spark.read.parquet(store).filter(F.col("batch_id") <= batch_id).select(*STANDARD_COLUMNS)
+    new_lines = spark.read.parquet(store).filter(F.col("batch_id") == batch_id).select(*STANDARD_COLUMNS)
+    prev = _read_meta(spark, meta_path, batch_id)
+
+    cal_new = period_calendar(new_lines).select(
+        "period_code", F.unix_date("first_date").alias("first_day"), "last_day_number").collect()
+    calendar = dict(prev["calendar"]) if prev else {}
+    first = dict(prev["first"]) if prev else {}
+    for r in cal_new:
+        p = r["period_code"]
+        if r["last_day_number"] is not None:
+            calendar[p] = max(calendar.get(p, r["last_day_number"]), r["last_day_number"])
+        if r["first_day"] is not None:
+            first[p] = min(first.get(p, r["first_day"]), r["first_day"])
+    domain = sorted(set(prev["domain"] if prev else []) | {r["period_code"] for r in cal_new})
+
+    trims = trim_thresholds(lines)
+    affected = None
+    previous_version = f"{versions}/batch={prev['batch_id']}" if prev else None
+    if prev is None or domain != prev["domain"] or not _exists(spark, previous_version):
+        customers = customer_periods(clean_lines(lines, trims), domain)
+    else:
+        base = spark.read.parquet(previous_version)
+        affected = changed_customers(lines, new_lines, prev["trims"], trims).cache()
+        n_affected = affected.count()
+        touched = _semi(lines, affected, n_affected, "left_semi")
+        recomputed = customer_periods(clean_lines(touched, trims), domain)
+        customers = _semi(base, affected, n_affected, "left_anti").unionByName(recomputed)
+    # one folder per version: the period columns can grow from one version to the next
+    version = f"{versions}/batch={batch_id}"
+    customers.write.mode("overwrite").parquet(version)
+    customers = spark.read.parquet(version)
+
+    meta = spark.createDataFrame(
+        [(trims.revenue_threshold, trims.revenue_lines, trims.quantity_threshold, trims.quantity_lines, domain,
+          json.dumps(calendar), json.dumps(first))],
+        "q1 double, n1 bigint, q2 double, n2 bigint, domain array<int>, calendar string, first_days string",
+    )
+    _write_version(meta, meta_path, batch_id)
+
+    build = panel_from_customers(spark, lines, calendar, trims, domain, customers)
+    build.panel.select(*PANEL_COLUMNS).write.mode("overwrite").parquet(panel_path)
+    if affected is not None:
+        # a cached key list must not outlive its batch: a replay rewrites the store files it was read from
+        affected.unpersist()
 
 
-def start_panel_stream(spark: SparkSession, lines: DataFrame, store_path: str, panel_path: str,
+def start_panel_stream(spark: SparkSession, lines: DataFrame, state_root: str, panel_path: str,
                        checkpoint_path: str, available_now: bool = True):
     """Start the stream over ``lines`` (a streaming DataFrame of first-layout lines)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, batch_id, store_path)
-        rebuild_panel(spark, store_path, panel_path)
+        store_batch(spark, batch, batch_id, f"{state_root}/store")
+        update_panel(spark, batch_id, state_root, panel_path)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_panel_stream(spark: SparkSession, lines: DataFrame, store_path: str, panel_path: str,
+def run_panel_stream(spark: SparkSession, lines: DataFrame, state_root: str, panel_path: str,
                      checkpoint_path: str) -> DataFrame:
     """Process everything available, then return the panel table."""
-    query = start_panel_stream(spark, lines, store_path, panel_path, checkpoint_path)
+    query = start_panel_stream(spark, lines, state_root, panel_path, checkpoint_path)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
