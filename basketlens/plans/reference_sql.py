@@ -235,3 +235,127 @@ fc AS (SELECT column_name, category, count(*) AS n FROM filled GROUP BY ALL)
 SELECT column_name, category, n,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category) - 1 AS INTEGER) AS idx
 FROM fc"""
+
+_PANELS = """
+p AS (
+  SELECT 'dataset1' AS dataset, * FROM ({d1})
+  UNION ALL SELECT 'dataset2', * FROM ({d2})
+  UNION ALL SELECT 'dataset3', * FROM ({d3}))"""
+
+
+def _panels_cte() -> str:
+    from basketlens.plans.panel_sql import PANEL_DATASET1_SQL, PANEL_DATASET2_SQL, PANEL_DATASET3_SQL
+
+    return _PANELS.format(d1=PANEL_DATASET1_SQL, d2=PANEL_DATASET2_SQL, d3=PANEL_DATASET3_SQL)
+
+
+DESCRIPTIVES_REPORT_SQL = "WITH " + _panels_cte() + """,
+a AS (SELECT * FROM p WHERE total_revenue <> 0 AND average_quantity_sold <> 0 AND frequency <> 0 AND average_price <> 0)
+SELECT dataset,
+       CASE GROUPING(initial_expenditure_level) * 2 + GROUPING(redeemer_latest_ind)
+            WHEN 0 THEN 'level_status' WHEN 1 THEN 'level' WHEN 2 THEN 'status' ELSE 'period' END AS "grouping",
+       period_code, initial_expenditure_level, redeemer_latest_ind,
+       avg(total_revenue) AS sum_revenue, avg(average_quantity_sold) AS mean_quantit, avg(frequency) AS sum_frequen,
+       avg(average_price) AS mean_price, avg(recency) AS mean_recency, count(*) AS n_total
+FROM a
+GROUP BY GROUPING SETS ((dataset, period_code, initial_expenditure_level, redeemer_latest_ind),
+                        (dataset, period_code, initial_expenditure_level),
+                        (dataset, period_code, redeemer_latest_ind), (dataset, period_code))"""
+
+CHART_TABLES_REPORT_SQL = "WITH " + _panels_cte() + """,
+s AS (
+  SELECT 'all' AS scope, * FROM p
+  UNION ALL
+  SELECT CASE initial_expenditure_level WHEN 1 THEN 'light' WHEN 2 THEN 'medium' ELSE 'heavy' END, * FROM p),
+g AS (
+  SELECT dataset, scope, period_code,
+         CASE WHEN GROUPING(redeemer_latest_ind) = 1 THEN -1.0 ELSE redeemer_latest_ind END AS status,
+         sum(total_revenue) AS revenue, avg(average_quantity_sold) AS quantity, avg(frequency) AS frequency,
+         avg(average_price) AS price, avg(recency) AS recency
+  FROM s GROUP BY GROUPING SETS ((dataset, scope, period_code, redeemer_latest_ind), (dataset, scope, period_code))),
+u AS (UNPIVOT g ON revenue, quantity, frequency, price, recency INTO NAME measure VALUE value)
+SELECT dataset, scope, measure, period_code, status,
+       CASE status WHEN -1 THEN 'Total' WHEN 0 THEN 'Non-redeemer' WHEN 1 THEN 'Redeemer' END AS status_label, value
+FROM u"""
+
+CUSTOMER_BUCKETS_DATASET1_SQL = _STEPS1 + """,
+codes AS (SELECT DISTINCT customer_code FROM kept),
+b AS (SELECT quantile_cont(customer_code, 0.2) AS b1, quantile_cont(customer_code, 0.4) AS b2,
+             quantile_cont(customer_code, 0.6) AS b3, quantile_cont(customer_code, 0.8) AS b4 FROM codes),
+k AS (
+  SELECT kept.*, CASE WHEN customer_code <= b1 THEN 1 WHEN customer_code <= b2 THEN 2 WHEN customer_code <= b3 THEN 3
+                      WHEN customer_code <= b4 THEN 4 ELSE 5 END AS bucket
+  FROM kept, b),
+per_bucket AS (
+  SELECT bucket, count(DISTINCT customer_code) AS customers, count(*) AS lines, sum(rev) AS revenue,
+         min(customer_code) AS lowest_code, max(customer_code) AS highest_code
+  FROM k GROUP BY bucket)
+SELECT CAST(bucket AS INTEGER) AS bucket, customers, lines, revenue,
+       sum(revenue) OVER (ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue,
+       lowest_code, highest_code
+FROM per_bucket"""
+
+
+def _audit(dataset: str, lines_sql: str, raw_table: str) -> str:
+    steps = PANEL_STEPS_SQL.format(lines=lines_sql)
+    return f"""SELECT * FROM (WITH {steps}
+SELECT '{dataset}' AS dataset,
+       (SELECT count(*) FROM {raw_table}) AS raw_lines,
+       (SELECT count(DISTINCT line_id) FROM {raw_table}) AS distinct_lines,
+       (SELECT count(*) FROM raw) AS complete_lines,
+       (SELECT count(*) FROM raw, q1 WHERE rev < q1.q) AS after_revenue_trim,
+       (SELECT count(*) FROM s1) AS after_positive,
+       (SELECT count(*) FROM trimmed) AS after_quantity_trim,
+       (SELECT count(*) FROM kept_c) AS kept_customers,
+       (SELECT count(DISTINCT customer_code) FROM clean) - (SELECT count(*) FROM kept_c) AS dropped_no_history,
+       (SELECT count(*) FROM panel) AS panel_rows,
+       (SELECT count(*) FROM churned) AS churned_redeemers)"""
+
+
+def _balance(dataset: str, lines_sql: str) -> str:
+    steps = PANEL_STEPS_SQL.format(lines=lines_sql)
+    return f"""SELECT * FROM (WITH {steps},
+m AS (SELECT customer_code, sum(rev) AS r, count(DISTINCT status) AS k FROM kept GROUP BY customer_code)
+SELECT '{dataset}' AS dataset, count(DISTINCT customer_code) AS customers, count(DISTINCT period_code) AS periods,
+       count(*) AS cells,
+       count(DISTINCT customer_code) * count(DISTINCT period_code) - count(DISTINCT (customer_code, period_code))
+         AS missing_cells,
+       count(*) - count(DISTINCT (customer_code, period_code)) AS duplicate_cells,
+       sum(total_revenue) - (SELECT sum(r * k) FROM m) AS revenue_gap
+FROM panel)"""
+
+
+def _layouts():
+    from basketlens.plans.panel_sql import DATASET1_LINES_SQL, DATASET2_LINES_SQL, DATASET3_LINES_SQL
+
+    return [("dataset1", DATASET1_LINES_SQL, "purchase_lines"), ("dataset2", DATASET2_LINES_SQL, "card_lines"),
+            ("dataset3", DATASET3_LINES_SQL, "basket_lines")]
+
+
+CLEANING_AUDIT_SQL = "\nUNION ALL\n".join(_audit(ds, sql, table) for ds, sql, table in _layouts())
+
+PANEL_BALANCE_CHECK_SQL = "\nUNION ALL\n".join(_balance(ds, sql) for ds, sql, _ in _layouts())
+
+LINES_STANDARDIZED_SQL = "WITH " + _ALL_LINES.split("),\nonce AS")[0] + """)
+SELECT DISTINCT ON (dataset, line_id) dataset, line_id, customer_code, period_code, date_code,
+       revenue_after_discount_incl_vat, quantity_sold, redeemer_latest_ind, ingested_at
+FROM all_lines
+WHERE line_id IS NOT NULL AND customer_code IS NOT NULL AND period_code IS NOT NULL AND date_code IS NOT NULL
+  AND revenue_after_discount_incl_vat IS NOT NULL AND NOT isnan(revenue_after_discount_incl_vat)
+  AND quantity_sold IS NOT NULL AND redeemer_latest_ind IS NOT NULL AND ingested_at IS NOT NULL
+  AND period_code BETWEEN 1 AND 4 AND try_strptime(CAST(date_code AS VARCHAR), '%Y%m%d') IS NOT NULL
+  AND redeemer_latest_ind IN (0, 1)"""
+
+CHURN_IMPUTE_SQL = "WITH clean AS (" + CHURN_CLEAN_TELCO_SQL + "),\nlong AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS category FROM clean WHERE {c} IS NOT NULL" for c in _TEXT
+) + """),
+counts AS (SELECT column_name, category, count(*) AS n FROM long GROUP BY ALL),
+modes AS (SELECT column_name, category AS mode FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category) AS r FROM counts) WHERE r = 1)
+SELECT customer_id, """ + ", ".join(
+    f"coalesce({c}, (SELECT mode FROM modes WHERE column_name = '{c}')) AS {c}" if c in _TEXT else
+    ("coalesce(total_charges, 0.0) AS total_charges" if c == "total_charges" else c)
+    for c in ["gender", "senior_citizen", "partner", "dependents", "tenure_months", "phone_service", "multiple_lines",
+              "internet_service", "online_security", "online_backup", "streaming_tv", "contract", "paperless_billing",
+              "payment_method", "monthly_charges", "total_charges", "label"]
+) + " FROM clean"

@@ -36,6 +36,13 @@ CASES = [
     (churn.churn_clean_telco, reference_sql.CHURN_CLEAN_TELCO_SQL),
     (churn.churn_profile, reference_sql.CHURN_PROFILE_SQL),
     (churn.churn_encode, reference_sql.CHURN_ENCODE_SQL),
+    (churn.churn_impute, reference_sql.CHURN_IMPUTE_SQL),
+    (reports.descriptives_report, reference_sql.DESCRIPTIVES_REPORT_SQL),
+    (reports.chart_tables_report, reference_sql.CHART_TABLES_REPORT_SQL),
+    (quality.customer_buckets_dataset1, reference_sql.CUSTOMER_BUCKETS_DATASET1_SQL),
+    (quality.cleaning_audit, reference_sql.CLEANING_AUDIT_SQL),
+    (quality.panel_balance_check, reference_sql.PANEL_BALANCE_CHECK_SQL),
+    (quality.lines_standardized, reference_sql.LINES_STANDARDIZED_SQL),
 ]
 
 
