@@ -537,3 +537,43 @@ def sdid_effects_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         fit = sdid_fit(spark, data_dir, ds)
         rows += _problem_rows(fit, lambda g, y, p, ds=ds: [(ds, g, y, p.tau if p else None, p.se if p else None)])
     return spark.createDataFrame(rows, "Dataset string, `Group` string, Dependent_variable string, tau double, se double")
+
+
+# ---------------------------------------------------------------- event study
+
+def event_study_design() -> ols.Design:
+    """Period dummies, status, and the status interaction of every period after the first."""
+    r = F.col("redeemer_latest_ind")
+    regs = {"period2": F.col("period2"), "period3": F.col("period3"), "period4": F.col("period4"), "redeemer_latest_ind": r}
+    for t in (2, 3, 4):
+        regs[f"period{t}:redeemer_latest_ind"] = F.col(f"period{t}") * r
+    return ols.Design(regs, OUTCOMES)
+
+
+def did_event_study_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-period redeemer effects relative to period 1, per segment and outcome.
+
+    The period-2 and period-3 effects precede the programme: values far from
+    zero (small p) question the parallel-trends assumption behind DiD.
+    """
+    panel = study_panel(spark, data_dir, "dataset1")
+    design = event_study_design()
+    fits = ols.fit_groups(panel, group_column(), design)
+    inside = ols.residual_sums(panel, design, fits, group_column(), "in")
+    rows = []
+    for g in GROUPS:
+        for y in OUTCOMES:
+            f = fits.get((g, y))
+            if f is not None:
+                f.rss = inside[(g, y)]["own_sse"]
+            for t in (2, 3, 4):
+                term = f"period{t}:redeemer_latest_ind"
+                est = f.estimate(term) if f is not None else None
+                if est is None:
+                    rows.append((g, y, t, None, None, None, int(t < 4)))
+                    continue
+                se = ols.standard_error(f, term)
+                p = ols.t_two_sided_p(est / se, f.n - f.k) if se else None
+                rows.append((g, y, t, est, se, p, int(t < 4)))
+    return spark.createDataFrame(rows, "`Group` string, Dependent_variable string, period_code int, estimate double, "
+                                       "se double, p double, placebo int")

@@ -93,3 +93,21 @@ def test_segments_without_treated_give_nulls(spark, sf0001):
     with_treated = {GROUP_OF_LEVEL[r[0]] for r in treated}
     for (g, y), r in rows.items():
         assert (r["tau"] is None) == (g not in with_treated)
+
+
+def test_event_study_matches_least_squares(spark, sf001):
+    got = effects.did_event_study_dataset1(spark, sf001).collect()
+    assert len(got) == 45
+    cells = effects.study_panel(spark, sf001, "dataset1").toPandas()
+    sub = cells[cells.initial_expenditure_level == 2.0]
+    r = sub.redeemer_latest_ind.to_numpy()
+    x = np.column_stack([np.ones(len(sub)), sub.period2, sub.period3, sub.period4, r,
+                         sub.period2 * r, sub.period3 * r, sub.period4 * r])
+    b, rss, *_ = np.linalg.lstsq(x, sub.frequency.to_numpy(float), rcond=None)
+    cov = rss[0] / (len(sub) - 8) * np.linalg.inv(x.T @ x)
+    for row in got:
+        if row["Group"] == "medium_" and row["Dependent_variable"] == "frequency":
+            j = 3 + row["period_code"]
+            assert math.isclose(row["estimate"], b[j], rel_tol=1e-7, abs_tol=1e-9)
+            assert math.isclose(row["se"], math.sqrt(cov[j, j]), rel_tol=1e-7)
+            assert 0 <= row["p"] <= 1 and row["placebo"] == int(row["period_code"] < 4)
