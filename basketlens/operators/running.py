@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGES = 256
+# rows per range aimed at when the data is large: the window of one range stays bounded
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 100_000
 
 
 def running_totals(df: DataFrame, part_col: str, order_col: str, value_cols: list[str], descending: bool = True,
-                   ranges: int = RANGES) -> DataFrame:
+                   ranges: int | None = None) -> DataFrame:
     """Add ``cum_<value>``: the sum of ``value`` over rows of the same part at or before each row.
 
     "Before" follows ``order_col`` (descending by default); rows with equal
@@ -25,6 +28,9 @@ def running_totals(df: DataFrame, part_col: str, order_col: str, value_cols: lis
     """
     key = F.col(order_col) * (-1.0 if descending else 1.0)
     keyed = df.withColumn("_key", key.cast("double"))
+    if ranges is None:
+        rows = keyed.count()
+        ranges = min(MAX_RANGES, max(RANGES, rows // ROWS_PER_RANGE + 1))
     probs = [i / ranges for i in range(1, ranges)]
     qs = keyed.agg(F.percentile_approx("_key", probs, 10 * ranges).alias("q")).first()["q"] or []
     splits = sorted({float(q) for q in qs})

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators.running import running_totals
+from basketlens.operators.sampling import HashSample, exact_sample
 from basketlens.session import output_root
 from basketlens.sources.layouts import table_path
 from basketlens.sources.sinks import replace_table
@@ -39,7 +40,7 @@ TELCO_SCHEMA = T.StructType(
 
 SEED = 42
 MODEL_NAMES = ("logistic", "forest")
-TRAIN_PERCENT = 80
+TRAIN_FRACTION = 0.8
 
 
 def read_telco(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +126,9 @@ def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("churn_rate", F.col("churners") / F.col("subscribers"))
 
 
-def in_train():
-    return F.pmod(F.xxhash64(F.col("customer_id"), F.lit(SEED)), F.lit(100)) < TRAIN_PERCENT
+def train_sample(data: DataFrame) -> HashSample:
+    """Exactly floor(80 %) of the subscribers, drawn by seeded hash."""
+    return exact_sample(data, "customer_id", TRAIN_FRACTION, SEED)
 
 
 def feature_pipeline(stages_after: list) -> Pipeline:
@@ -156,14 +158,17 @@ def fitted_models(spark: SparkSession, data_dir: str) -> dict:
     key = (spark.sparkContext.applicationId, table_path(data_dir, "telco_customers"))
     if key not in _MODELS:
         data = churn_impute(spark, data_dir).filter(F.col("label").isNotNull()).cache()
-        train = data.filter(in_train())
-        _MODELS[key] = ({name: feature_pipeline([stage]).fit(train) for name, stage in model_stages().items()}, data)
+        sample = train_sample(data)
+        train = data.filter(sample.contains(F.col("customer_id")))
+        models = {name: feature_pipeline([stage]).fit(train) for name, stage in model_stages().items()}
+        _MODELS[key] = (models, data, sample)
     return _MODELS[key]
 
 
 def predictions(spark: SparkSession, data_dir: str, model: str, split: str = "test") -> DataFrame:
-    models, data = fitted_models(spark, data_dir)
-    rows = data.filter(~in_train() if split == "test" else in_train())
+    models, data, sample = fitted_models(spark, data_dir)
+    in_train = sample.contains(F.col("customer_id"))
+    rows = data.filter(~in_train if split == "test" else in_train)
     scored = models[model].transform(rows)
     return scored.select("customer_id", "label", vector_to_array("probability")[1].alias("probability"))
 
@@ -175,10 +180,10 @@ def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out churn probabilities of the random forest; feature importances are written aside."""
-    models, _ = fitted_models(spark, data_dir)
+    models, data, _ = fitted_models(spark, data_dir)
     forest: PipelineModel = models["forest"]
     rf = forest.stages[-1]
-    attrs = forest.transform(fitted_models(spark, data_dir)[1].limit(1)).schema["features"].metadata
+    attrs = forest.transform(data).schema["features"].metadata
     names = {}
     for group in attrs.get("ml_attr", {}).get("attrs", {}).values():
         for a in group:
@@ -253,7 +258,7 @@ def metrics(preds: DataFrame) -> DataFrame:
 def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, encode, split, fit both models, write predictions, models and metrics."""
     root = output_root(spark)
-    models, _ = fitted_models(spark, data_dir)
+    models, _, _ = fitted_models(spark, data_dir)
     for name, model in models.items():
         model.write().overwrite().save(f"{root}/churn_models/{name}")
     preds = all_predictions(spark, data_dir)

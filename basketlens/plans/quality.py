@@ -232,7 +232,7 @@ def panel_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime) -> Data
     from basketlens.session import materialize
 
     staged = materialize(spark, dedupe_lines(lines), "lines-as-of")
-    if staged.limit(1).count() == 0:
+    if staged.isEmpty():
         from basketlens.operators.panel import panel_schema
 
         return spark.createDataFrame([], panel_schema())

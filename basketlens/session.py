@@ -11,18 +11,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Intermediate tables and stream checkpoints go below it, never to a
-    machine-local temporary folder.
+    machine-local temporary folder.  A session without that setting uses a
+    folder below its configured warehouse location instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = _warehouse(spark) + "/_basketlens_scratch"
     return root.rstrip("/")
 
 
+def _warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:"):
+        warehouse = warehouse[len("file:"):]
+        while warehouse.startswith("//"):
+            warehouse = warehouse[1:]
+    return warehouse.rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register the configured checkpoint folder with the SparkContext."""
     root = checkpoint_root(spark)
@@ -38,10 +44,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Folder for the tables the jobs write: ``<spark.sql.warehouse.dir>/basketlens``."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    return warehouse.rstrip("/") + "/basketlens"
+    return _warehouse(spark) + "/basketlens"
 
 
 def materialize(spark: SparkSession, df, name: str):
