@@ -337,14 +337,20 @@ def results_path(spark: SparkSession) -> str:
     return f"{output_root(spark)}/results"
 
 
-def write_results(spark: SparkSession, rows: list) -> None:
-    """Replace the rows of the run's datasets in the results table, atomically per dataset."""
+def write_results(spark: SparkSession, rows: list) -> list:
+    """Replace the run's rows in the results table.
+
+    The table is partitioned by Dataset and Analysis_name; dynamic partition
+    overwrite swaps exactly the partitions the run writes when its job
+    commits, so a rerun replaces its own rows, other datasets and analyses
+    stay untouched, and a run that fails midway leaves the earlier rows.
+    """
     df = results_frame(spark, rows)
     datasets = sorted({r[0] for r in rows})
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Dataset")
+        .partitionBy("Dataset", "Analysis_name")
         .parquet(results_path(spark))
     )
     return datasets
@@ -525,9 +531,8 @@ def sdid_report_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = sdid_fit(spark, data_dir, "dataset1")
     rows = _problem_rows(fit, lambda g, y, p: [_result("dataset1", "SDiD", g, y) if p is None or p.tau is None else
                                                _result("dataset1", "SDiD", g, y, in_rmse=p.fit_rmse, se=p.se, est=p.tau)])
-    path = f"{output_root(spark)}/sdid_results"
-    replace_partition(results_frame(spark, rows), path, "Dataset", "dataset1")
-    return spark.read.parquet(path).filter(F.col("Dataset") == "dataset1").select(*RESULT_COLUMNS)
+    write_results(spark, rows)
+    return read_results(spark, ["dataset1"]).filter(F.col("Analysis_name") == "SDiD")
 
 
 def sdid_effects_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
