@@ -125,10 +125,29 @@ def discrete_quantile(df: DataFrame, column: str, p, direct_limit: int = DIRECT_
     Returns ``(value, n)``; value is None when no value is present.
     """
     values = value_column(df, column)
-    n = values.count()
+    width = 2.0 / accuracy
+    # the count and the sketch bracket come from the same pass
+    stats = values.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", F.array(F.lit(max(0.0, float(p) - width)), F.lit(min(1.0, float(p) + width))),
+                            accuracy).alias("b"),
+    ).first()
+    n = stats["n"]
     if n == 0:
         return None, 0
     r = discrete_rank(p, n)
+    if n <= direct_limit:
+        return _direct_one(values, r, n), n
+    lo, hi = stats["b"]
+    counts = values.agg(
+        F.count_if(F.col("v") < F.lit(lo)).alias("below"), F.count_if(F.col("v") <= F.lit(hi)).alias("upto")
+    ).first()
+    below, upto = counts["below"], counts["upto"]
+    if below < r <= upto:
+        if lo == hi:
+            return lo, n
+        inside = values.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+        return _select(inside, upto - below, [r - below], direct_limit, accuracy)[r - below], n
     return _select(values, n, [r], direct_limit, accuracy)[r], n
 
 
@@ -193,19 +212,81 @@ def grouped_interpolated_quantiles(df: DataFrame, group_cols: list[str], column:
             .withColumn("rk", F.row_number().over(w))
         for r in ranked.join(F.broadcast(want), group_cols + ["rk"], "left_semi").collect():
             stats[tuple(r[c] for c in group_cols) + (r["rk"],)] = r["v"]
+    large = {g: n for g, n in counts.items() if n > direct_limit}
+    if large:
+        stats.update(_grouped_select(values, group_cols, large, probabilities, direct_limit, accuracy))
     for g, n in counts.items():
         positions = _type7_positions(n, probabilities)
-        if g in small:
-            got = {rk: stats[g + (rk,)] for lo, hi, _ in positions.values() for rk in (lo, hi)}
-        else:
-            cond = F.lit(True)
-            for c, val in zip(group_cols, g):
-                cond = cond & (F.col(c) == F.lit(val))
-            ranks = sorted({rk for lo, hi, _ in positions.values() for rk in (lo, hi)})
-            got = _select(values.filter(cond).select("v"), n, ranks, direct_limit, accuracy)
+        got = {rk: stats[g + (rk,)] for lo, hi, _ in positions.values() for rk in (lo, hi)}
         res = {}
         for p, (lo, hi, frac) in positions.items():
             a, b = float(got[lo]), float(got[hi])
             res[p] = a if frac == 0 or a == b else a + frac * (b - a)
         out[g] = res
     return out
+
+
+def _grouped_select(values: DataFrame, group_cols: list[str], large: dict, probabilities, direct_limit: int,
+                    accuracy: int) -> dict:
+    """Exact type-7 ranks of many large groups with the same three passes for all groups.
+
+    One grouped sketch aggregate brackets every wanted rank, one pass counts
+    the values below and inside each bracket, and one pass ranks the values
+    inside the brackets (a window per group and rank, each holding about
+    4 / accuracy of its group).  Brackets that miss their rank, or hold too
+    many values, are narrowed again group by group.
+    """
+    spark = values.sparkSession
+    width = 2.0 / accuracy
+    probes = []
+    for p in probabilities:
+        probes += [max(0.0, float(p) - width), min(1.0, float(p) + width)]
+    keys = spark.createDataFrame(list(large), values.select(*group_cols).schema)
+    sketches = values.join(F.broadcast(keys), group_cols, "left_semi").groupBy(*group_cols).agg(
+        F.percentile_approx("v", F.array(*[F.lit(x) for x in probes]), accuracy).alias("b")
+    ).collect()
+    brackets = []
+    for row in sketches:
+        g = tuple(row[c] for c in group_cols)
+        n = large[g]
+        for i, (lo_rank, hi_rank, _) in enumerate(_type7_positions(n, probabilities).values()):
+            lo, hi = row["b"][2 * i], row["b"][2 * i + 1]
+            for rk in {lo_rank, hi_rank}:
+                brackets.append(g + (rk, float(lo), float(hi)))
+    schema = values.select(*group_cols).schema.add("rk", T.IntegerType()).add("lo", T.DoubleType()).add("hi", T.DoubleType())
+    table = spark.createDataFrame(brackets, schema)
+    # one row per group and wanted rank: small, broadcast
+    joined = values.join(F.broadcast(table), group_cols)
+    counted = {
+        tuple(r[c] for c in group_cols) + (r["rk"],): (r["below"], r["upto"])
+        for r in joined.groupBy(*group_cols, "rk").agg(
+            F.count_if(F.col("v") < F.col("lo")).alias("below"),
+            F.count_if(F.col("v") <= F.col("hi")).alias("upto"),
+        ).collect()
+    }
+    out = {}
+    ready = []
+    retry = []
+    for b in brackets:
+        key = b[:-2]
+        below, upto = counted[key]
+        rk = key[-1]
+        if below < rk <= upto and upto - below <= direct_limit:
+            ready.append(key + (rk - below,))
+        else:
+            retry.append(key)
+    if ready:
+        pick = spark.createDataFrame(ready, values.select(*group_cols).schema.add("rk", T.IntegerType()).add("pos", T.IntegerType()))
+        inside = joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).join(
+            F.broadcast(pick), group_cols + ["rk"])
+        w = Window.partitionBy(*group_cols, "rk").orderBy("v")
+        ranked = inside.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == F.col("pos"))
+        for r in ranked.select(*group_cols, "rk", "v").collect():
+            out[tuple(r[c] for c in group_cols) + (r["rk"],)] = r["v"]
+    for key in retry:
+        g, rk = key[:-1], key[-1]
+        cond = F.lit(True)
+        for c, val in zip(group_cols, g):
+            cond = cond & (F.col(c) == F.lit(val))
+        out[key] = _select(values.filter(cond).select("v"), large[g], [rk], direct_limit, accuracy)[rk]
+    return out

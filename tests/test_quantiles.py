@@ -65,3 +65,18 @@ def test_strict_trim_removes_every_tie(spark):
     assert t.revenue_threshold == 5000.0
     kept = df.filter(df.revenue_after_discount_incl_vat < t.revenue_threshold).count()
     assert kept == 995
+
+
+def test_grouped_quantiles_of_large_groups_share_passes(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    for g in ("a", "b", "c"):
+        vals = np.round(rng.lognormal(3, 1, 3000), 1)  # rounded: many ties
+        rows += [(g, float(x)) for x in vals]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = (0.25, 0.5, 0.75)
+    got = q.grouped_interpolated_quantiles(df, ["g"], "v", probs, direct_limit=500, accuracy=200)
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g])
+        for p in probs:
+            assert math.isclose(got[(g,)][p], float(np.quantile(vals, p)), rel_tol=1e-12)
