@@ -142,7 +142,7 @@ def fit_groups(df: DataFrame, group: Column, design: Design) -> dict:
     return fits
 
 
-def residual_sums(df: DataFrame, design: Design, fits: dict, own_group: Column | None, label: str) -> dict:
+def residual_sums(df: DataFrame, design: Design, fits: dict, own_group: Column | None) -> dict:
     """One pass: per model, residual sums over all rows of ``df`` and over the model's own group.
 
     Returns ``{(group, outcome): {"n": rows, "sse": .., "sae": .., "own_n": .., "own_sse": ..}}``.

@@ -85,8 +85,8 @@ def ols_results(train: DataFrame, validation: DataFrame | None, design: ols.Desi
                 dataset: str, analysis: str) -> tuple[list, dict]:
     """Result rows of one model family (one row per group and outcome) and the fits."""
     fits = ols.fit_groups(train, group, design)
-    inside = ols.residual_sums(train, design, fits, group, "in")
-    outside = ols.residual_sums(validation, design, fits, None, "out") if validation is not None else {}
+    inside = ols.residual_sums(train, design, fits, group)
+    outside = ols.residual_sums(validation, design, fits, None) if validation is not None else {}
     rows = []
     for g in groups:
         for y in design.outcomes:
@@ -160,15 +160,14 @@ def ols_summary_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = study_panel(spark, data_dir, "dataset1")
     design = did_design()
     fits = ols.fit_groups(panel, group_column(), design)
-    means = {k: f for k, f in fits.items()}
-    inside = ols.residual_sums(panel, design, fits, group_column(), "in")
+    inside = ols.residual_sums(panel, design, fits, group_column())
     tss = ols.centred_sums(panel, design, fits, group_column())
     terms = ["(Intercept)"] + list(design.regressors)
     out_terms = ["intercept"] + list(design.regressors)
     rows = []
     for g in GROUPS:
         for y in design.outcomes:
-            f = means.get((g, y))
+            f = fits.get((g, y))
             ok = f is not None and f.estimate(INTERACTION) is not None
             if ok:
                 f.rss = inside[(g, y)]["own_sse"]
@@ -564,7 +563,7 @@ def did_event_study_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = study_panel(spark, data_dir, "dataset1")
     design = event_study_design()
     fits = ols.fit_groups(panel, group_column(), design)
-    inside = ols.residual_sums(panel, design, fits, group_column(), "in")
+    inside = ols.residual_sums(panel, design, fits, group_column())
     rows = []
     for g in GROUPS:
         for y in OUTCOMES:

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import date_from_code
-from basketlens.operators.cleaning import QUANTITY, REVENUE, dedupe_lines, revenue_filtered, trimmed_lines
+from basketlens.operators.cleaning import QUANTITY, REVENUE, dedupe_lines, revenue_filtered
 from basketlens.operators.panel import OUTCOMES, PANEL_COLUMNS, build_panel
 from basketlens.operators.quantiles import interpolated_quantiles
 from basketlens.plans.datasets import complete_lines, panel_build
 from basketlens.plans.panels import kept_clean_lines
 from basketlens.session import output_root
-from basketlens.sources.layouts import LAYOUTS, STANDARD_COLUMNS, read_raw, read_standard
-from basketlens.sources.sinks import replace_partition
+from basketlens.sources.layouts import STANDARD_COLUMNS, read_standard
 
 DATASETS = ("dataset1", "dataset2", "dataset3")
 

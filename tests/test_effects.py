@@ -5,7 +5,6 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketlens.operators.panel import OUTCOMES
 from basketlens.plans import effects
 from basketlens.plans.datasets import panel_build
 

@@ -22,7 +22,7 @@ def test_batched_fit_matches_lstsq_and_drops_aliased_terms(spark):
     df = spark.createDataFrame(rows, "g string, x1 double, x2 double, s double, y double")
     design = ols.Design({"x1": F.col("x1"), "x2": F.col("x2"), "s": F.col("s"), "x1:s": F.col("x1") * F.col("s")}, ["y"])
     fits = ols.fit_groups(df, F.col("g"), design)
-    res = ols.residual_sums(df, design, fits, F.col("g"), "in")
+    res = ols.residual_sums(df, design, fits, F.col("g"))
     for g in ("g1", "g2"):
         sub = [r for r in rows if r[0] == g]
         x = np.array([[1, r[1], r[2], r[3], r[1] * r[3]] for r in sub])
