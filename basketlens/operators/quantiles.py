@@ -125,29 +125,10 @@ def discrete_quantile(df: DataFrame, column: str, p, direct_limit: int = DIRECT_
     Returns ``(value, n)``; value is None when no value is present.
     """
     values = value_column(df, column)
-    width = 2.0 / accuracy
-    # the count and the sketch bracket come from the same pass
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", F.array(F.lit(max(0.0, float(p) - width)), F.lit(min(1.0, float(p) + width))),
-                            accuracy).alias("b"),
-    ).first()
-    n = stats["n"]
+    n = values.count()
     if n == 0:
         return None, 0
     r = discrete_rank(p, n)
-    if n <= direct_limit:
-        return _direct_one(values, r, n), n
-    lo, hi = stats["b"]
-    counts = values.agg(
-        F.count_if(F.col("v") < F.lit(lo)).alias("below"), F.count_if(F.col("v") <= F.lit(hi)).alias("upto")
-    ).first()
-    below, upto = counts["below"], counts["upto"]
-    if below < r <= upto:
-        if lo == hi:
-            return lo, n
-        inside = values.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        return _select(inside, upto - below, [r - below], direct_limit, accuracy)[r - below], n
     return _select(values, n, [r], direct_limit, accuracy)[r], n
 
 
