@@ -147,34 +147,61 @@ def residual_sums(df: DataFrame, design: Design, fits: dict, own_group: Column |
 
     Returns ``{(group, outcome): {"n": rows, "sse": .., "sae": .., "own_n": .., "own_sse": ..}}``.
     """
-    x = design.columns()
+    return residual_sums_many(df, [(design, fits, own_group)])[0]
+
+
+def residual_sums_many(df: DataFrame, families: list) -> list:
+    """Residual sums of several model families (design, fits, own group) in one pass over ``df``."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     keys = []
-    for idx, ((g, y), f) in enumerate(sorted(fits.items(), key=lambda kv: (str(kv[0][0]), kv[0][1]))):
-        if f.k == 0:
-            continue
-        e = F.col(y).cast("double") - f.prediction(x)
-        aggs.append(F.sum(e * e).alias(f"sse_{idx}"))
-        aggs.append(F.sum(F.abs(e)).alias(f"sae_{idx}"))
-        if own_group is not None:
-            mine = own_group == F.lit(g)
-            aggs.append(F.sum(F.when(mine, e * e)).alias(f"own_sse_{idx}"))
-            aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"own_n_{idx}"))
-        keys.append((idx, (g, y)))
+    for fam, (design, fits, own_group) in enumerate(families):
+        x = design.columns()
+        for idx, ((g, y), f) in enumerate(sorted(fits.items(), key=lambda kv: (str(kv[0][0]), kv[0][1]))):
+            if f.k == 0:
+                continue
+            e = F.col(y).cast("double") - f.prediction(x)
+            tag = f"{fam}_{idx}"
+            aggs.append(F.sum(e * e).alias(f"sse_{tag}"))
+            aggs.append(F.sum(F.abs(e)).alias(f"sae_{tag}"))
+            if own_group is not None:
+                mine = own_group == F.lit(g)
+                aggs.append(F.sum(F.when(mine, e * e)).alias(f"own_sse_{tag}"))
+                aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"own_n_{tag}"))
+            keys.append((fam, tag, (g, y), own_group is not None))
     r = df.agg(*aggs).first()
-    out = {}
-    for idx, key in keys:
-        out[key] = {
-            "n": r["rows"],
-            "sse": r[f"sse_{idx}"],
-            "sae": r[f"sae_{idx}"],
-        }
-        if own_group is not None:
-            out[key]["own_sse"] = r[f"own_sse_{idx}"]
-            out[key]["own_n"] = r[f"own_n_{idx}"]
+    out = [dict() for _ in families]
+    for fam, tag, key, own in keys:
+        entry = {"n": r["rows"], "sse": r[f"sse_{tag}"], "sae": r[f"sae_{tag}"]}
+        if own:
+            entry["own_sse"] = r[f"own_sse_{tag}"]
+            entry["own_n"] = r[f"own_n_{tag}"]
+        out[fam][key] = entry
     return out
 
 
+def sub_sums(sums: dict, columns: list[int]) -> dict:
+    """Cross products of a subset of the columns (the intercept must be kept first)."""
+    return {
+        "n": sums["n"],
+        "xtx": sums["xtx"][np.ix_(columns, columns)],
+        "xty": {y: v[columns] for y, v in sums["xty"].items()},
+        "sy": sums["sy"],
+        "yy": sums["yy"],
+    }
+
+
+def add_sums(parts: list) -> dict:
+    """Cross products of the union of disjoint row sets."""
+    first = parts[0]
+    return {
+        "n": sum(p["n"] for p in parts),
+        "xtx": sum(p["xtx"] for p in parts),
+        "xty": {y: sum(p["xty"][y] for p in parts) for y in first["xty"]},
+        "sy": {y: sum(p["sy"][y] for p in parts) for y in first["sy"]},
+        "yy": {y: sum(p["yy"][y] for p in parts) for y in first["yy"]},
+    }
+
+
 def information_criteria(n: int, k: int, rss: float):
     """Gaussian AIC and BIC with k coefficients plus the variance."""
     if not n or rss is None or rss <= 0:

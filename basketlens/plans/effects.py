@@ -87,9 +87,14 @@ def ols_results(train: DataFrame, validation: DataFrame | None, design: ols.Desi
     fits = ols.fit_groups(train, group, design)
     inside = ols.residual_sums(train, design, fits, group)
     outside = ols.residual_sums(validation, design, fits, None) if validation is not None else {}
+    return _rows_from_fits(fits, inside, outside, groups, design.outcomes, dataset, analysis), fits
+
+
+def _rows_from_fits(fits: dict, inside: dict, outside: dict, groups: list, outcomes: list, dataset: str,
+                    analysis: str) -> list:
     rows = []
     for g in groups:
-        for y in design.outcomes:
+        for y in outcomes:
             f = fits.get((g, y))
             if f is None or f.estimate(INTERACTION) is None:
                 rows.append(_result(dataset, analysis, g, y))
@@ -98,18 +103,45 @@ def ols_results(train: DataFrame, validation: DataFrame | None, design: ols.Desi
             aic, bic = ols.information_criteria(f.n, f.k, f.rss)
             ins = inside[(g, y)]
             out = outside.get((g, y))
-            rows.append(
-                _result(
-                    dataset, analysis, g, y, aic, bic,
-                    math.sqrt(ins["sse"] / ins["n"]) if ins["n"] else None,
-                    ins["sae"] / ins["n"] if ins["n"] else None,
-                    math.sqrt(out["sse"] / out["n"]) if out and out["n"] else None,
-                    out["sae"] / out["n"] if out and out["n"] else None,
-                    ols.standard_error(f, INTERACTION),
-                    f.estimate(INTERACTION),
-                )
-            )
-    return rows, fits
+            rows.append(_result(
+                dataset, analysis, g, y, aic, bic,
+                math.sqrt(ins["sse"] / ins["n"]) if ins["n"] else None,
+                ins["sae"] / ins["n"] if ins["n"] else None,
+                math.sqrt(out["sse"] / out["n"]) if out and out["n"] else None,
+                out["sae"] / out["n"] if out and out["n"] else None,
+                ols.standard_error(f, INTERACTION),
+                f.estimate(INTERACTION),
+            ))
+    return rows
+
+
+def did_and_adid_results(train: DataFrame, validation: DataFrame | None, dataset: str) -> list:
+    """Segment DiD and whole-sample ADiD from one cross-product pass and shared residual passes.
+
+    The ADiD regressors contain the DiD ones, so the per-segment cross
+    products of the ADiD design give the DiD sums as a sub-block and the
+    whole-sample ADiD sums as their total.
+    """
+    full = adid_design()
+    did = did_design()
+    names = full.names
+    did_cols = [names.index(n) for n in did.names]
+    per_segment = ols.cross_product_sums(train, group_column(), full)
+    did_fits, adid_fits = {}, {}
+    for g, sums in per_segment.items():
+        if g is None:
+            continue
+        for f in ols.solve(g, did, ols.sub_sums(sums, did_cols)):
+            did_fits[(g, f.outcome)] = f
+    parts = [s for g, s in per_segment.items()]
+    if parts:
+        for f in ols.solve("total_", full, ols.add_sums(parts)):
+            adid_fits[("total_", f.outcome)] = f
+    families = [(did, did_fits, group_column()), (full, adid_fits, F.lit("total_"))]
+    inside = ols.residual_sums_many(train, families)
+    outside = ols.residual_sums_many(validation, [(d, f, None) for d, f, _ in families]) if validation is not None else [{}, {}]
+    return (_rows_from_fits(did_fits, inside[0], outside[0], GROUPS, OUTCOMES, dataset, "DiD")
+            + _rows_from_fits(adid_fits, inside[1], outside[1], ["total_"], OUTCOMES, dataset, "ADiD"))
 
 
 def results_frame(spark: SparkSession, rows: list) -> DataFrame:
@@ -301,11 +333,7 @@ def train_subsample_dataset2(spark: SparkSession, data_dir: str, seed: int = DEF
 
 
 def out_of_sample_results(panel: DataFrame, train_flag, dataset: str) -> list:
-    train = panel.filter(train_flag)
-    validation = panel.filter(~train_flag)
-    did, _ = ols_results(train, validation, did_design(), group_column(), GROUPS, dataset, "DiD")
-    adid, _ = ols_results(train, validation, adid_design(), F.lit("total_"), ["total_"], dataset, "ADiD")
-    return did + adid
+    return did_and_adid_results(panel.filter(train_flag), panel.filter(~train_flag), dataset)
 
 
 def did_out_of_sample_dataset1(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -392,9 +420,7 @@ def run_effects(spark: SparkSession, data_dir: str, dataset: str, seed: int = DE
     in_part = in_train & part.contains(F.col("customer_code"))
     part_panel = panel.filter(in_part)
     validation = panel.filter(~in_train)
-    did, _ = ols_results(part_panel, validation, did_design(), group_column(), GROUPS, f"{dataset}_part", "DiD")
-    adid, _ = ols_results(part_panel, validation, adid_design(), F.lit("total_"), ["total_"], f"{dataset}_part", "ADiD")
-    rows += did + adid
+    rows += did_and_adid_results(part_panel, validation, f"{dataset}_part")
     rows += sdid_results(spark, part_panel, f"{dataset}_part", max_steps=min(iterations, 100))
     return rows
 

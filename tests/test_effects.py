@@ -110,3 +110,20 @@ def test_event_study_matches_least_squares(spark, sf001):
             assert math.isclose(row["estimate"], b[j], rel_tol=1e-7, abs_tol=1e-9)
             assert math.isclose(row["se"], math.sqrt(cov[j, j]), rel_tol=1e-7)
             assert 0 <= row["p"] <= 1 and row["placebo"] == int(row["period_code"] < 4)
+
+
+def test_fused_did_and_adid_equal_separate_fits(spark, sf001):
+    from pyspark.sql import functions as F
+
+    panel = effects.study_panel(spark, sf001, "dataset1")
+    split = effects.study_split(spark, sf001, "dataset1", seed=9)
+    flag = split.contains(F.col("customer_code"))
+    train, validation = panel.filter(flag), panel.filter(~flag)
+    fused = effects.did_and_adid_results(train, validation, "d")
+    did, _ = effects.ols_results(train, validation, effects.did_design(), effects.group_column(), effects.GROUPS, "d", "DiD")
+    adid, _ = effects.ols_results(train, validation, effects.adid_design(), F.lit("total_"), ["total_"], "d", "ADiD")
+    assert len(fused) == len(did + adid) == 20
+    for a, b in zip(fused, did + adid):
+        assert a[:4] == b[:4]
+        for x, y in zip(a[4:], b[4:]):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
