@@ -95,6 +95,13 @@ class PanelBuild:
             return self.panel
         return explode_panel(self.study_customers(), self.periods, self.calendar, self.q80, self.q95)
 
+    def study_units(self, group_names: list, outcomes: list, customers=None) -> DataFrame:
+        """SDiD unit matrix of the study customers (optionally only those matching ``customers``)."""
+        kept = self.study_customers()
+        if customers is not None:
+            kept = kept.filter(customers)
+        return unit_paths(kept, self.periods, self.calendar, self.q80, self.q95, group_names, outcomes)
+
     @property
     def q80(self):
         return self.thresholds.get(0.8)
@@ -165,6 +172,47 @@ def segment_level(past_revenue, q80, q95):
     )
 
 
+def cell_measures(rev, qty, n, last_day, period_last_day, m) -> dict:
+    """The measures of one customer-period cell from its line sums (``m``: lines count m times)."""
+    total_revenue = F.coalesce(rev, F.lit(0.0)) * m
+    quantity = F.coalesce(qty, F.lit(0.0)) * m
+    return {
+        "total_revenue": total_revenue,
+        "average_quantity_sold": F.when(n > 0, qty / n).otherwise(F.lit(0.0)),
+        "quantity_sold": quantity,
+        "frequency": (n * m).cast("long"),
+        "average_price": ratio_or_zero(total_revenue, quantity),
+        "recency": F.when(last_day.isNull(), F.lit(NO_PURCHASE_RECENCY)).otherwise(period_last_day - last_day).cast("int"),
+    }
+
+
+def unit_paths(kept: DataFrame, periods: list, calendar: dict, q80, q95, group_names: list, outcomes: list) -> DataFrame:
+    """Each customer's four periods of every outcome side by side, straight from the customer table.
+
+    One row per group, outcome and customer with y1..y4 and the treated flag
+    (status 1, which marks the programme-period cell as treated): the same
+    matrix that pivoting the panel gives, without regrouping its rows.
+    """
+    m = F.col("multiplicity")
+    level = segment_level(F.col("past_revenue"), q80, q95)
+    per_period = {}
+    for p in (1, 2, 3, 4):
+        if p in periods:
+            per_period[p] = cell_measures(F.col(f"rev_{p}"), F.col(f"qty_{p}"), F.col(f"n_{p}"), F.col(f"last_{p}"),
+                                          F.lit(calendar.get(p)).cast("int"), m)
+    stack = F.explode(F.array(*[
+        F.struct(F.lit(y).alias("Dependent_variable"),
+                 *[(per_period[t][y].cast("double") if t in per_period else F.lit(None).cast("double")).alias(f"y{t}")
+                   for t in (1, 2, 3, 4)])
+        for y in outcomes
+    ]))
+    group = F.element_at(F.array(*[F.lit(g) for g in group_names]), level)
+    treated = (F.col("status") == 1) & F.lit(PROGRAMME_PERIOD in periods)
+    return kept.select(group.alias("Group"), "customer_code", treated.cast("int").alias("treated"),
+                       stack.alias("s")).select(
+        "Group", "s.Dependent_variable", "customer_code", "s.y1", "s.y2", "s.y3", "s.y4", "treated")
+
+
 def explode_panel(kept: DataFrame, periods: list, calendar: dict, q80, q95) -> DataFrame:
     """One row per kept customer and observed period, with the loyalty measures."""
     cells = F.array(
@@ -189,9 +237,7 @@ def explode_panel(kept: DataFrame, periods: list, calendar: dict, q80, q95) -> D
         m,
         F.inline(cells),
     )
-    total_revenue = F.coalesce(F.col("rev"), F.lit(0.0)) * m
-    quantity = F.coalesce(F.col("qty"), F.lit(0.0)) * m
-    n = F.col("n")
+    out = cell_measures(F.col("rev"), F.col("qty"), F.col("n"), F.col("last_day"), F.col("period_last_day"), m)
     period = F.col("period_code")
     lvl = F.col("initial_expenditure_level")
     return base.select(
@@ -199,20 +245,17 @@ def explode_panel(kept: DataFrame, periods: list, calendar: dict, q80, q95) -> D
         "period_code",
         "initial_expenditure_level",
         "redeemer_latest_ind",
-        total_revenue.alias("total_revenue"),
-        F.when(n > 0, F.col("qty") / n).otherwise(F.lit(0.0)).alias("average_quantity_sold"),
-        quantity.alias("quantity_sold"),
-        (n * m).cast("long").alias("frequency"),
+        out["total_revenue"].alias("total_revenue"),
+        out["average_quantity_sold"].alias("average_quantity_sold"),
+        out["quantity_sold"].alias("quantity_sold"),
+        out["frequency"].alias("frequency"),
         F.col("last_day").cast("int").alias("recency_last_date"),
-        ratio_or_zero(total_revenue, quantity).alias("average_price"),
+        out["average_price"].alias("average_price"),
         indicator(lvl == 1).alias("light_buyer"),
         indicator(lvl == 2).alias("medium_buyer"),
         indicator(lvl == 3).alias("heavy_buyer"),
-        indicator(total_revenue == 0).alias("churner"),
-        F.when(F.col("last_day").isNull(), F.lit(NO_PURCHASE_RECENCY))
-        .otherwise(F.col("period_last_day") - F.col("last_day"))
-        .cast("int")
-        .alias("recency"),
+        indicator(out["total_revenue"] == 0).alias("churner"),
+        out["recency"].alias("recency"),
         indicator((period == PROGRAMME_PERIOD) & (F.col("redeemer_latest_ind") == 1)).alias("sdid_treatment"),
         indicator(period == 1).alias("period1"),
         indicator(period == 2).alias("period2"),

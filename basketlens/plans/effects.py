@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from basketlens.operators import ols
 from basketlens.operators.panel import OUTCOMES
 from basketlens.operators.sampling import HashSample, exact_sample, split_label
-from basketlens.operators.sdid import fit_sdid
+from basketlens.operators.sdid import fit_sdid, fit_sdid_units
 from basketlens.plans.datasets import panel_build
 from basketlens.session import output_root
 from basketlens.sources.layouts import LAYOUTS
@@ -346,7 +346,10 @@ def did_out_of_sample_dataset1(spark: SparkSession, data_dir: str, seed: int = D
 # ---------------------------------------------------------------- synthetic DiD
 
 def sdid_results(spark: SparkSession, panel: DataFrame, dataset: str, max_steps: int = 100) -> list:
-    fit = fit_sdid(spark, panel, group_column(), OUTCOMES, max_steps=max_steps)
+    return sdid_rows(fit_sdid(spark, panel, group_column(), OUTCOMES, max_steps=max_steps), dataset)
+
+
+def sdid_rows(fit, dataset: str) -> list:
     rows = []
     for g in GROUPS:
         for y in OUTCOMES:
@@ -412,7 +415,8 @@ def run_effects(spark: SparkSession, data_dir: str, dataset: str, seed: int = DE
     if dataset == "dataset1":
         record_samples(spark, dataset, build.study_customers(), split, None)
         rows = out_of_sample_results(panel, in_train, "dataset1")
-        rows += sdid_results(spark, panel.filter(in_train), "dataset1", max_steps=min(iterations, 100))
+        units = build.study_units(GROUPS, OUTCOMES, in_train)
+        rows += sdid_rows(fit_sdid_units(spark, units, max_steps=min(iterations, 100)), "dataset1")
         return rows
     part = subsample(spark, data_dir, dataset, split, seed)
     record_samples(spark, dataset, build.study_customers(), split, part)
@@ -421,7 +425,8 @@ def run_effects(spark: SparkSession, data_dir: str, dataset: str, seed: int = DE
     part_panel = panel.filter(in_part)
     validation = panel.filter(~in_train)
     rows += did_and_adid_results(part_panel, validation, f"{dataset}_part")
-    rows += sdid_results(spark, part_panel, f"{dataset}_part", max_steps=min(iterations, 100))
+    units = build.study_units(GROUPS, OUTCOMES, in_part)
+    rows += sdid_rows(fit_sdid_units(spark, units, max_steps=min(iterations, 100)), f"{dataset}_part")
     return rows
 
 
@@ -463,7 +468,7 @@ def sdid_fit(spark: SparkSession, data_dir: str, dataset: str):
     build = panel_build(spark, data_dir, dataset)
     key = id(build)
     if key not in _SDID:
-        _SDID[key] = fit_sdid(spark, build.study_panel(), group_column(), OUTCOMES)
+        _SDID[key] = fit_sdid_units(spark, build.study_units(GROUPS, OUTCOMES))
     return _SDID[key]
 
 

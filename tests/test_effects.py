@@ -127,3 +127,13 @@ def test_fused_did_and_adid_equal_separate_fits(spark, sf001):
         assert a[:4] == b[:4]
         for x, y in zip(a[4:], b[4:]):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_unit_matrix_from_customer_table_equals_pivoted_panel(spark, sf001):
+    from basketlens.operators.sdid import unit_matrix
+    from tests.compare import spark_rows
+
+    build = panel_build(spark, sf001, "dataset1")
+    direct = build.study_units(effects.GROUPS, ["total_revenue", "recency"])
+    pivoted = unit_matrix(build.study_panel(), effects.group_column(), ["total_revenue", "recency"])
+    assert spark_rows(direct) == spark_rows(pivoted)
