@@ -211,57 +211,58 @@ def _grouped_select(values: DataFrame, group_cols: list[str], large: dict, proba
                     accuracy: int) -> dict:
     """Exact type-7 ranks of many large groups with the same three passes for all groups.
 
-    One grouped sketch aggregate brackets every wanted rank, one pass counts
-    the values below and inside each bracket, and one pass ranks the values
-    inside the brackets (a window per group and rank, each holding about
-    4 / accuracy of its group).  Brackets that miss their rank, or hold too
-    many values, are narrowed again group by group.
+    One grouped sketch aggregate brackets every probability of every group;
+    the brackets travel as arrays on one broadcast row per group, so one pass
+    counts the values below and inside each bracket without multiplying rows,
+    and one pass ranks the values inside the brackets (a window per group and
+    probability, each holding about 4 / accuracy of its group).  Brackets that
+    miss their ranks, or hold too many values, are narrowed again one by one.
     """
     spark = values.sparkSession
+    probs = [float(p) for p in probabilities]
     width = 2.0 / accuracy
     probes = []
-    for p in probabilities:
-        probes += [max(0.0, float(p) - width), min(1.0, float(p) + width)]
+    for p in probs:
+        probes += [max(0.0, p - width), min(1.0, p + width)]
     keys = spark.createDataFrame(list(large), values.select(*group_cols).schema)
     sketches = values.join(F.broadcast(keys), group_cols, "left_semi").groupBy(*group_cols).agg(
         F.percentile_approx("v", F.array(*[F.lit(x) for x in probes]), accuracy).alias("b")
     ).collect()
-    brackets = []
+    bounds = {}
     for row in sketches:
         g = tuple(row[c] for c in group_cols)
-        n = large[g]
-        for i, (lo_rank, hi_rank, _) in enumerate(_type7_positions(n, probabilities).values()):
-            lo, hi = row["b"][2 * i], row["b"][2 * i + 1]
-            for rk in {lo_rank, hi_rank}:
-                brackets.append(g + (rk, float(lo), float(hi)))
-    schema = values.select(*group_cols).schema.add("rk", T.IntegerType()).add("lo", T.DoubleType()).add("hi", T.DoubleType())
-    table = spark.createDataFrame(brackets, schema)
-    # one row per group and wanted rank: small, broadcast
+        bounds[g] = ([float(row["b"][2 * i]) for i in range(len(probs))], [float(row["b"][2 * i + 1]) for i in range(len(probs))])
+    schema = values.select(*group_cols).schema.add("lo", T.ArrayType(T.DoubleType())).add("hi", T.ArrayType(T.DoubleType()))
+    # one row per large group: small, broadcast
+    table = spark.createDataFrame([g + b for g, b in bounds.items()], schema)
     joined = values.join(F.broadcast(table), group_cols)
-    counted = {
-        tuple(r[c] for c in group_cols) + (r["rk"],): (r["below"], r["upto"])
-        for r in joined.groupBy(*group_cols, "rk").agg(
-            F.count_if(F.col("v") < F.col("lo")).alias("below"),
-            F.count_if(F.col("v") <= F.col("hi")).alias("upto"),
-        ).collect()
-    }
+    aggs = []
+    for i in range(len(probs)):
+        aggs += [F.count_if(F.col("v") < F.col("lo")[i]).alias(f"below{i}"),
+                 F.count_if(F.col("v") <= F.col("hi")[i]).alias(f"upto{i}")]
+    counted = {tuple(r[c] for c in group_cols): r for r in joined.groupBy(*group_cols).agg(*aggs).collect()}
     out = {}
     ready = []
     retry = []
-    for b in brackets:
-        key = b[:-2]
-        below, upto = counted[key]
-        rk = key[-1]
-        if below < rk <= upto and upto - below <= direct_limit:
-            ready.append(key + (rk - below,))
-        else:
-            retry.append(key)
+    for g, n in large.items():
+        r = counted[g]
+        for i, (lo_rank, hi_rank, _) in enumerate(_type7_positions(n, probabilities).values()):
+            below, upto = r[f"below{i}"], r[f"upto{i}"]
+            for rk in {lo_rank, hi_rank}:
+                if below < rk <= upto and upto - below <= direct_limit:
+                    ready.append(g + (i, rk - below, rk))
+                else:
+                    retry.append(g + (rk,))
     if ready:
-        pick = spark.createDataFrame(ready, values.select(*group_cols).schema.add("rk", T.IntegerType()).add("pos", T.IntegerType()))
-        inside = joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).join(
-            F.broadcast(pick), group_cols + ["rk"])
-        w = Window.partitionBy(*group_cols, "rk").orderBy("v")
-        ranked = inside.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == F.col("pos"))
+        pick_schema = values.select(*group_cols).schema.add("p", T.IntegerType()).add("pos", T.IntegerType()).add(
+            "rk", T.IntegerType())
+        pick = spark.createDataFrame(ready, pick_schema)
+        inside = F.filter(F.sequence(F.lit(0), F.lit(len(probs) - 1)),
+                          lambda i: (F.col("v") >= F.col("lo")[i]) & (F.col("v") <= F.col("hi")[i]))
+        cands = joined.select(*group_cols, "v", F.explode(inside).alias("p")).join(
+            F.broadcast(pick.select(*group_cols, "p").distinct()), group_cols + ["p"], "left_semi")
+        w = Window.partitionBy(*group_cols, "p").orderBy("v")
+        ranked = cands.withColumn("pos", F.row_number().over(w)).join(F.broadcast(pick), group_cols + ["p", "pos"])
         for r in ranked.select(*group_cols, "rk", "v").collect():
             out[tuple(r[c] for c in group_cols) + (r["rk"],)] = r["v"]
     for key in retry:
