@@ -168,35 +168,37 @@ def _type7_positions(n: int, probabilities) -> dict:
 
 
 def grouped_interpolated_quantiles(df: DataFrame, group_cols: list[str], column: str, probabilities,
-                                   direct_limit: int = DIRECT_LIMIT, accuracy: int = SKETCH_ACCURACY) -> dict:
+                                   counts: dict | None = None, direct_limit: int = DIRECT_LIMIT,
+                                   accuracy: int = SKETCH_ACCURACY) -> dict:
     """Type-7 quantiles of ``column`` within each group: ``{group tuple: {p: value}}``.
 
-    Groups of at most ``direct_limit`` values are ranked together in one job
-    (a window partitioned by the group); larger groups are narrowed one by one.
-    Groups without a value are absent.
+    Groups of at most ``direct_limit`` values are answered together by one
+    grouped ``percentile`` aggregate (the same type-7 rule, with map-side
+    partial aggregation and no sort); its buffer is a value-to-count map, so
+    the bound on the group size bounds the memory of a task.  Larger groups
+    are narrowed by sketches and counting passes.  Groups without a value are
+    absent.  ``counts`` (group tuple to number of valid values), when the
+    caller has it already, saves the counting pass.
     """
     values = df.select(*group_cols, F.col(column).alias("v")).filter(_valid(F.col("v")))
-    counts = {tuple(r[c] for c in group_cols): r["n"] for r in values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts is None:
+        counts = {tuple(r[c] for c in group_cols): r["n"]
+                  for r in values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {g: n for g, n in counts.items() if n > 0}
     out = {}
-    small = {g: n for g, n in counts.items() if n <= direct_limit}
-    wanted = []
-    for g, n in small.items():
-        for lo, hi, _ in _type7_positions(n, probabilities).values():
-            wanted += [g + (lo,), g + (hi,)]
-    stats = {}
-    if wanted:
-        spark = df.sparkSession
-        schema = values.select(*group_cols).schema.add("rk", T.IntegerType())
-        want = spark.createDataFrame(sorted(set(wanted)), schema)
-        w = Window.partitionBy(*group_cols).orderBy("v")
-        ranked = values.join(F.broadcast(want.select(*group_cols).distinct()), group_cols, "left_semi") \
-            .withColumn("rk", F.row_number().over(w))
-        for r in ranked.join(F.broadcast(want), group_cols + ["rk"], "left_semi").collect():
-            stats[tuple(r[c] for c in group_cols) + (r["rk"],)] = r["v"]
+    small = [g for g, n in counts.items() if n <= direct_limit]
     large = {g: n for g, n in counts.items() if n > direct_limit}
-    if large:
-        stats.update(_grouped_select(values, group_cols, large, probabilities, direct_limit, accuracy))
-    for g, n in counts.items():
+    if small:
+        bounded = values
+        if large:
+            keys = df.sparkSession.createDataFrame(small, values.select(*group_cols).schema)
+            bounded = values.join(F.broadcast(keys), group_cols, "left_semi")
+        probs = F.array(*[F.lit(float(p)) for p in probabilities])
+        exact = bounded.groupBy(*group_cols).agg(F.percentile("v", probs).alias("q"))
+        for r in exact.collect():
+            out[tuple(r[c] for c in group_cols)] = {p: float(v) for p, v in zip(probabilities, r["q"])}
+    stats = _grouped_select(values, group_cols, large, probabilities, direct_limit, accuracy) if large else {}
+    for g, n in large.items():
         positions = _type7_positions(n, probabilities)
         got = {rk: stats[g + (rk,)] for lo, hi, _ in positions.values() for rk in (lo, hi)}
         res = {}

@@ -189,8 +189,10 @@ def distribution_table(spark: SparkSession, df: DataFrame, columns: list[str], g
 def distribution_from_long(spark: SparkSession, long: DataFrame, group_cols: list[str], with_missing: bool) -> DataFrame:
     """Statistics of ``x`` per group and ``column_name`` of a long table.
 
-    Quartiles are exact, interpolated at position 1 + (n - 1)p; every group
-    and column is ranked in the same job.  Null and NaN are missing values.
+    Quartiles are exact, interpolated at position 1 + (n - 1)p.  The result
+    has one row per group and column, so the basic statistics are collected
+    and their counts steer the quantile passes.  Null and NaN are missing
+    values.
     """
     keys = group_cols + ["column_name"]
     valid = F.col("x").isNotNull() & ~F.isnan("x")
@@ -201,12 +203,17 @@ def distribution_from_long(spark: SparkSession, long: DataFrame, group_cols: lis
         F.avg(F.when(valid, F.col("x"))).alias("mean"),
         F.max(F.when(valid, F.col("x"))).alias("max"),
     )
-    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75))
+    stats = basic.collect()
+    counts = {tuple(r[k] for k in keys): r["n"] for r in stats}
+    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75), counts=counts)
     schema = T.StructType(
-        [T.StructField(k, basic.schema[k].dataType) for k in keys]
+        list(basic.schema.fields)
         + [T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()), T.StructField("q3", T.DoubleType())]
     )
-    qdf = spark.createDataFrame([g + (v[0.25], v[0.5], v[0.75]) for g, v in quart.items()], schema)
-    out = basic.join(F.broadcast(qdf), keys, "left")
+    rows = []
+    for r in stats:
+        q = quart.get(tuple(r[k] for k in keys), {})
+        rows.append(tuple(r) + (q.get(0.25), q.get(0.5), q.get(0.75)))
+    out = spark.createDataFrame(rows, schema)
     first = ["n_missing"] if with_missing else ["n"]
     return out.select(*keys, *[F.col(c).cast("long") for c in first], "min", "q1", "median", "mean", "q3", "max")

@@ -80,3 +80,16 @@ def test_grouped_quantiles_of_large_groups_share_passes(spark):
         vals = np.array([v for k, v in rows if k == g])
         for p in probs:
             assert math.isclose(got[(g,)][p], float(np.quantile(vals, p)), rel_tol=1e-12)
+
+
+def test_grouped_quantiles_with_given_counts_and_ties(spark):
+    rows = [("a", float(x)) for x in [3, 1, 2, 2, 2, 9, 9]] + [("b", 5.0)] + [("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    counts = {("a",): 7, ("b",): 1, ("c",): 0}
+    probs = (0.1, 0.5, 0.9)
+    got = q.grouped_interpolated_quantiles(df, ["g"], "v", probs, counts=counts)
+    assert set(got) == {("a",), ("b",)}
+    vals = np.array([3, 1, 2, 2, 2, 9, 9], dtype=float)
+    for p in probs:
+        assert math.isclose(got[("a",)][p], float(np.quantile(vals, p)), rel_tol=1e-12)
+        assert got[("b",)][p] == 5.0
