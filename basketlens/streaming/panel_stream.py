@@ -10,10 +10,14 @@ Each micro-batch (``foreachBatch``):
 1. keeps its new line_ids only -- copies inside the batch are removed, and
    line_ids stored by earlier batches are removed with an anti join -- and
    writes them to the line store under its batch id;
-2. recomputes the exact trim thresholds over the store (two columns read);
+2. appends its upper-tail lines to the tail table and takes the exact trim
+   thresholds from the tail and from counts carried over from the earlier
+   batches (``tail_trims``); the store is scanned only when the tail no
+   longer reaches a threshold's rank, and the tail is then rebuilt;
 3. finds the customers whose clean lines can have changed: those with new
    lines, and those with a line whose revenue or quantity lies between the
-   previous and the new threshold (a pushed-down range filter);
+   previous and the new threshold -- such lines all lie in the tail while its
+   bounds stay the same;
 4. re-aggregates only those customers and merges them into the previous
    version of the per-customer table, written as a new version;
 5. merges the period calendar (minimum and maximum are mergeable), recomputes
@@ -32,9 +36,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.cleaning import QUANTITY, REVENUE, TrimResult, period_calendar, trim_thresholds
+from basketlens.functions.columns import date_from_code, day_number
+from basketlens.operators.cleaning import QUANTITY, REVENUE, TrimResult
 from basketlens.operators.panel import PANEL_COLUMNS, clean_lines, customer_periods, panel_from_customers
 from basketlens.sources.layouts import STANDARD_COLUMNS
+from basketlens.streaming.tail_trims import (TailCounts, count_columns, counts_of, in_tail, rebuild_bounds,
+                                              thresholds_from_tail)
 
 # key lists up to this many rows are broadcast; larger ones use a shuffled join
 BROADCAST_ROWS = 2_000_000
@@ -97,9 +104,48 @@ def _read_meta(spark: SparkSession, meta_path: str, batch_id: int):
         "domain": list(r["domain"]),
         "calendar": {int(k): v for k, v in json.loads(r["calendar"]).items()},
         "first": {int(k): v for k, v in json.loads(r["first_days"]).items()},
+        "bounds": (r["revenue_bound"], r["quantity_bound"]),
+        "counts": TailCounts(r["revenue_valid"], r["positive_with_quantity"], r["tail_revenue"]),
+        "tail_from": r["tail_from"],
     }
 
 
+TAIL_COLUMNS = ["customer_code", REVENUE, QUANTITY]
+# explicit, so that a tail without any line (no valid revenue yet) still reads as an empty table
+TAIL_SCHEMA = f"customer_code bigint, {REVENUE} double, {QUANTITY} double, batch_id int"
+
+
+def batch_summary(new_lines: DataFrame, revenue_bound):
+    """Per-period first and last purchase day of the batch and its additive tail counts, in one pass."""
+    d = date_from_code(F.col("date_code"))
+    rows = new_lines.groupBy("period_code").agg(
+        day_number(F.min(d)).alias("first_day"), day_number(F.max(d)).alias("last_day_number"),
+        *count_columns(revenue_bound),
+    ).collect()
+    return [r for r in rows if r["period_code"] is not None], counts_of(rows)
+
+
+def batch_trims(spark: SparkSession, batch_id: int, root: str, lines: DataFrame, new_lines: DataFrame, prev,
+                new_counts: TailCounts):
+    """Exact trims after ``batch_id`` and the tail state to carry on: ``(trims, tail, state, rebuilt)``."""
+    tail_path = f"{root}/tail"
+    if prev is not None:
+        revenue_bound, quantity_bound = prev["bounds"]
+        counts = prev["counts"] + new_counts
+        _write_version(new_lines.filter(in_tail(revenue_bound, quantity_bound)).select(*TAIL_COLUMNS), tail_path,
+                       batch_id)
+        tail = spark.read.schema(TAIL_SCHEMA).parquet(tail_path).filter(
+            F.col("batch_id").between(prev["tail_from"], batch_id))
+        trims = thresholds_from_tail(tail, counts, revenue_bound, quantity_bound)
+        if trims is not None:
+            return trims, tail, (revenue_bound, quantity_bound, counts, prev["tail_from"]), False
+    trims, revenue_bound, quantity_bound, counts = rebuild_bounds(lines)
+    _write_version(lines.filter(in_tail(revenue_bound, quantity_bound)).select(*TAIL_COLUMNS), tail_path, batch_id)
+    tail = spark.read.schema(TAIL_SCHEMA).parquet(tail_path).filter(F.col("batch_id") == batch_id)
+    counts.tail_revenue = tail.filter(in_tail(revenue_bound, None)).count()
+    return trims, tail, (revenue_bound, quantity_bound, counts, batch_id), True
+
+
 def update_panel(spark: SparkSession, batch_id: int, root: str, panel_path: str) -> None:
     """Bring the customer table and the panel up to date with the store after ``batch_id``."""
     store, versions, meta_path = f"{root}/store", f"{root}/customers", f"{root}/meta"
@@ -107,8 +153,7 @@ def update_panel(spark: SparkSession, batch_id: int, root: str, panel_path: str)
     new_lines = spark.read.parquet(store).filter(F.col("batch_id") == batch_id).select(*STANDARD_COLUMNS)
     prev = _read_meta(spark, meta_path, batch_id)
 
-    cal_new = period_calendar(new_lines).select(
-        "period_code", F.unix_date("first_date").alias("first_day"), "last_day_number").collect()
+    cal_new, new_counts = batch_summary(new_lines, prev["bounds"][0] if prev else None)
     calendar = dict(prev["calendar"]) if prev else {}
     first = dict(prev["first"]) if prev else {}
     for r in cal_new:
@@ -119,14 +164,19 @@ def update_panel(spark: SparkSession, batch_id: int, root: str, panel_path: str)
             first[p] = min(first.get(p, r["first_day"]), r["first_day"])
     domain = sorted(set(prev["domain"] if prev else []) | {r["period_code"] for r in cal_new})
 
-    trims = trim_thresholds(lines)
+    trims, tail, tail_state, rebuilt = batch_trims(spark, batch_id, root, lines, new_lines, prev, new_counts)
     affected = None
     previous_version = f"{versions}/batch={prev['batch_id']}" if prev else None
     if prev is None or domain != prev["domain"] or not _exists(spark, previous_version):
         customers = customer_periods(clean_lines(lines, trims), domain)
     else:
         base = spark.read.parquet(previous_version)
-        affected = changed_customers(lines, new_lines, prev["trims"], trims).cache()
+        old = prev["trims"]
+        known = None not in (old.revenue_threshold, old.quantity_threshold, trims.revenue_threshold,
+                             trims.quantity_threshold)
+        # with unchanged bounds, every line between an old and a new threshold is in the tail
+        searched = tail if known and not rebuilt else lines
+        affected = changed_customers(searched, new_lines, old, trims).cache()
         n_affected = affected.count()
         touched = _semi(lines, affected, n_affected, "left_semi")
         recomputed = customer_periods(clean_lines(touched, trims), domain)
@@ -136,10 +186,14 @@ def update_panel(spark: SparkSession, batch_id: int, root: str, panel_path: str)
     customers.write.mode("overwrite").parquet(version)
     customers = spark.read.parquet(version)
 
+    revenue_bound, quantity_bound, counts, tail_from = tail_state
     meta = spark.createDataFrame(
         [(trims.revenue_threshold, trims.revenue_lines, trims.quantity_threshold, trims.quantity_lines, domain,
-          json.dumps(calendar), json.dumps(first))],
-        "q1 double, n1 bigint, q2 double, n2 bigint, domain array<int>, calendar string, first_days string",
+          json.dumps(calendar), json.dumps(first), revenue_bound, quantity_bound, counts.revenue_valid,
+          counts.positive_with_quantity, counts.tail_revenue, tail_from)],
+        "q1 double, n1 bigint, q2 double, n2 bigint, domain array<int>, calendar string, first_days string, "
+        "revenue_bound double, quantity_bound double, revenue_valid bigint, positive_with_quantity bigint, "
+        "tail_revenue bigint, tail_from bigint",
     )
     _write_version(meta, meta_path, batch_id)
 
