@@ -118,6 +118,34 @@ def clean_lines(lines: DataFrame, trims: TrimResult) -> DataFrame:
 
 def customer_periods(clean: DataFrame, periods: list) -> DataFrame:
     """One row per customer: per-period revenue, quantity, line count and last day, statuses."""
+    return finish_customers(customer_sums(clean, periods), periods)
+
+
+def sum_columns(periods: list) -> list[str]:
+    """The mergeable columns of ``customer_sums``, after the customer code."""
+    cols = ["has0", "has1", "other_lo", "other_hi"]
+    for p in periods:
+        cols += [f"rev_{p}", f"qty_{p}", f"n_{p}", f"last_{p}"]
+    return cols
+
+
+def merge_customer_sums(sums: DataFrame, periods: list) -> DataFrame:
+    """Combine several rows of ``customer_sums`` per customer into one.
+
+    Flags and last days merge by maximum, other statuses by minimum and
+    maximum, sums and counts by addition, so the sums of two disjoint sets of
+    lines merge into the sums of their union.
+    """
+    aggs = [F.max("has0").alias("has0"), F.max("has1").alias("has1"),
+            F.min("other_lo").alias("other_lo"), F.max("other_hi").alias("other_hi")]
+    for p in periods:
+        aggs += [F.sum(f"rev_{p}").alias(f"rev_{p}"), F.sum(f"qty_{p}").alias(f"qty_{p}"),
+                 F.sum(f"n_{p}").alias(f"n_{p}"), F.max(f"last_{p}").alias(f"last_{p}")]
+    return sums.groupBy("customer_code").agg(*aggs)
+
+
+def customer_sums(clean: DataFrame, periods: list) -> DataFrame:
+    """Per customer: status flags and extremes, per-period sums, line counts and last days."""
     day = day_number(date_from_code(F.col("date_code")))
     s = F.col("redeemer_latest_ind")
     other = F.when(~s.isin(0, 1), s.cast("double"))
@@ -137,6 +165,11 @@ def customer_periods(clean: DataFrame, periods: list) -> DataFrame:
             F.count(F.when(in_p, F.lit(1))).alias(f"n_{p}"),
             F.max(F.when(in_p, day)).alias(f"last_{p}"),
         ]
+    return clean.groupBy("customer_code").agg(*aggs)
+
+
+def finish_customers(sums: DataFrame, periods: list) -> DataFrame:
+    """Add status, line multiplicity, history flag and past revenue to ``customer_sums``."""
     past = [p for p in periods if p in PAST_PERIODS]
     others = F.when(F.col("other_lo").isNull(), 0).when(F.col("other_lo") == F.col("other_hi"), 1).otherwise(2)
     multiplicity = (F.coalesce(F.col("has0"), F.lit(0)) + F.coalesce(F.col("has1"), F.lit(0)) + others).cast("double")
@@ -153,8 +186,7 @@ def customer_periods(clean: DataFrame, periods: list) -> DataFrame:
         if p != PROGRAMME_PERIOD:
             past_revenue = past_revenue + F.coalesce(F.col(f"rev_{p}"), F.lit(0.0))
     return (
-        clean.groupBy("customer_code")
-        .agg(*aggs)
+        sums
         .withColumn("multiplicity", multiplicity)
         .withColumn("status", status_sum / multiplicity)
         .withColumn("has_history", history)

@@ -14,12 +14,13 @@ Each micro-batch (``foreachBatch``):
    thresholds from the tail and from counts carried over from the earlier
    batches (``tail_trims``); the store is scanned only when the tail no
    longer reaches a threshold's rank, and the tail is then rebuilt;
-3. finds the customers whose clean lines can have changed: those with new
-   lines, and those with a line whose revenue or quantity lies between the
-   previous and the new threshold -- such lines all lie in the tail while its
-   bounds stay the same;
-4. re-aggregates only those customers and merges them into the previous
-   version of the per-customer table, written as a new version;
+3. finds the customers who can lose clean lines: those with a line whose
+   revenue or quantity lies between the previous and the new threshold --
+   such lines all lie in the tail while its bounds stay the same;
+4. re-aggregates only those customers from their stored lines, merges the
+   sums of the batch's clean lines into the previous rows of everyone else
+   (sums add, extremes take the larger), and writes the per-customer table
+   as a new version;
 5. merges the period calendar (minimum and maximum are mergeable), recomputes
    the segment bounds over the customer table and rewrites the panel.
 
@@ -38,7 +39,8 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import date_from_code, day_number
 from basketlens.operators.cleaning import QUANTITY, REVENUE, TrimResult
-from basketlens.operators.panel import PANEL_COLUMNS, clean_lines, customer_periods, panel_from_customers
+from basketlens.operators.panel import (PANEL_COLUMNS, clean_lines, customer_periods, customer_sums, finish_customers,
+                                       merge_customer_sums, panel_from_customers, sum_columns)
 from basketlens.sources.layouts import STANDARD_COLUMNS
 from basketlens.streaming.tail_trims import (TailCounts, count_columns, counts_of, in_tail, rebuild_bounds,
                                               thresholds_from_tail)
@@ -81,14 +83,31 @@ def _band(column: str, old, new):
     return F.col(column).between(F.lit(lo), F.lit(hi))
 
 
-def changed_customers(lines: DataFrame, new_lines: DataFrame, old: TrimResult, new: TrimResult) -> DataFrame:
-    """Customers whose set of clean lines may differ between the two threshold pairs."""
+def band_customers(lines: DataFrame, old: TrimResult, new: TrimResult) -> DataFrame:
+    """Customers with a stored line that can be clean under one threshold pair and not the other."""
     rev = F.col(REVENUE)
     crossing = _band(REVENUE, old.revenue_threshold, new.revenue_threshold) | (
         (rev > 0) & _band(QUANTITY, old.quantity_threshold, new.quantity_threshold)
     )
-    moved = lines.filter(crossing).select("customer_code")
-    return moved.unionByName(new_lines.select("customer_code")).distinct()
+    return lines.filter(crossing).select("customer_code").distinct()
+
+
+def updated_customers(base: DataFrame, lines: DataFrame, new_lines: DataFrame, band: DataFrame, trims: TrimResult,
+                      domain: list):
+    """The customer table after a batch, from the previous version ``base``.
+
+    Customers in ``band`` can lose clean lines, so they are recomputed from
+    all their stored lines.  Everyone else only gains the batch's clean
+    lines: their sums merge with the previous row.  The rest of the table is
+    carried over as it is.  Returns the table and the cached band keys.
+    """
+    band = band.cache()
+    n_band = band.count()
+    recomputed = customer_periods(clean_lines(_semi(lines, band, n_band, "left_semi"), trims), domain)
+    added = customer_sums(_semi(clean_lines(new_lines, trims), band, n_band, "left_anti"), domain)
+    kept = _semi(base, band, n_band, "left_anti").select("customer_code", *sum_columns(domain))
+    merged = finish_customers(merge_customer_sums(kept.unionByName(added), domain), domain)
+    return merged.unionByName(recomputed), band
 
 
 def _read_meta(spark: SparkSession, meta_path: str, batch_id: int):
@@ -176,11 +195,8 @@ def update_panel(spark: SparkSession, batch_id: int, root: str, panel_path: str)
                              trims.quantity_threshold)
         # with unchanged bounds, every line between an old and a new threshold is in the tail
         searched = tail if known and not rebuilt else lines
-        affected = changed_customers(searched, new_lines, old, trims).cache()
-        n_affected = affected.count()
-        touched = _semi(lines, affected, n_affected, "left_semi")
-        recomputed = customer_periods(clean_lines(touched, trims), domain)
-        customers = _semi(base, affected, n_affected, "left_anti").unionByName(recomputed)
+        customers, affected = updated_customers(base, lines, new_lines, band_customers(searched, old, trims), trims,
+                                                domain)
     # one folder per version: the period columns can grow from one version to the next
     version = f"{versions}/batch={batch_id}"
     customers.write.mode("overwrite").parquet(version)
