@@ -61,11 +61,29 @@ def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str) -> None:
-    """Append the batch's new line_ids to the store under ``batch_id`` (idempotent)."""
+    """Append the batch's new line_ids to the store under ``batch_id`` (idempotent).
+
+    The batch's ids look themselves up in the store: the id range is pushed
+    into the Parquet scan (row groups outside it are skipped), the ids are
+    broadcast when their count allows, so the store is filtered map-side and
+    never shuffled; only the copies found are shuffled otherwise.
+    """
     new = batch.select(*STANDARD_COLUMNS).dropDuplicates(["line_id"])
     if _exists(spark, store_path):
-        earlier = spark.read.parquet(store_path).filter(F.col("batch_id") < batch_id).select("line_id")
-        new = new.join(earlier, "line_id", "left_anti")
+        new = new.cache()
+        r = new.agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
+        if r["n"] > 0:
+            ids = new.select("line_id")
+            earlier = spark.read.parquet(store_path).filter(
+                (F.col("batch_id") < batch_id) & F.col("line_id").between(r["lo"], r["hi"])).select("line_id")
+            # the copies found are a subset of the batch's ids, so the same bound covers them
+            seen = earlier.join(F.broadcast(ids) if r["n"] <= BROADCAST_ROWS else ids, "line_id", "left_semi")
+            seen = F.broadcast(seen) if r["n"] <= BROADCAST_ROWS else seen
+            _write_version(new.join(seen, "line_id", "left_anti"), store_path, batch_id)
+        else:
+            _write_version(new, store_path, batch_id)
+        new.unpersist()
+        return
     _write_version(new, store_path, batch_id)
 
 
