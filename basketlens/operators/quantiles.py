@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 DIRECT_LIMIT = 1_000_000
 # relative rank error of the sketch used to bracket a rank
 SKETCH_ACCURACY = 10_000
+# groups with at most this many distinct values (estimated) use the built-in percentile aggregate:
+# its buffer is a value-to-count map, and a task holds up to 128 such buffers before sorting instead
+MAP_LIMIT = 100_000
 
 
 def _valid(column: Column) -> Column:
@@ -168,37 +171,60 @@ def _type7_positions(n: int, probabilities) -> dict:
 
 
 def grouped_interpolated_quantiles(df: DataFrame, group_cols: list[str], column: str, probabilities,
-                                   counts: dict | None = None, direct_limit: int = DIRECT_LIMIT,
-                                   accuracy: int = SKETCH_ACCURACY) -> dict:
+                                   counts: dict | None = None, distinct: dict | None = None,
+                                   direct_limit: int = DIRECT_LIMIT, accuracy: int = SKETCH_ACCURACY,
+                                   map_limit: int = MAP_LIMIT) -> dict:
     """Type-7 quantiles of ``column`` within each group: ``{group tuple: {p: value}}``.
 
-    Groups of at most ``direct_limit`` values are answered together by one
-    grouped ``percentile`` aggregate (the same type-7 rule, with map-side
-    partial aggregation and no sort); its buffer is a value-to-count map, so
-    the bound on the group size bounds the memory of a task.  Larger groups
-    are narrowed by sketches and counting passes.  Groups without a value are
-    absent.  ``counts`` (group tuple to number of valid values), when the
-    caller has it already, saves the counting pass.
+    Groups of at most ``direct_limit`` values are answered exactly in one job
+    for all of them: those with at most ``map_limit`` distinct values by the
+    grouped ``percentile`` aggregate (the same type-7 rule, map-side partial
+    aggregation, no sort), the others by ranking in a window per group, which
+    sorts and can spill.  Larger groups are narrowed by sketches and counting
+    passes.  Groups without a value are absent.  ``counts`` (group tuple to
+    number of valid values) and ``distinct`` (to an estimate of distinct
+    values), when the caller has them, save the counting pass.
     """
     values = df.select(*group_cols, F.col(column).alias("v")).filter(_valid(F.col("v")))
-    if counts is None:
-        counts = {tuple(r[c] for c in group_cols): r["n"]
-                  for r in values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts is None or distinct is None:
+        rows = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
+                                               F.approx_count_distinct("v").alias("d")).collect()
+        counts = {tuple(r[c] for c in group_cols): r["n"] for r in rows}
+        distinct = {tuple(r[c] for c in group_cols): r["d"] for r in rows}
     counts = {g: n for g, n in counts.items() if n > 0}
+    spark = df.sparkSession
+    key_schema = values.select(*group_cols).schema
+
+    def only(groups):
+        if len(groups) == len(counts):
+            return values
+        keys = spark.createDataFrame(groups, key_schema)
+        return values.join(F.broadcast(keys), group_cols, "left_semi")
+
     out = {}
-    small = [g for g, n in counts.items() if n <= direct_limit]
-    large = {g: n for g, n in counts.items() if n > direct_limit}
-    if small:
-        bounded = values
-        if large:
-            keys = df.sparkSession.createDataFrame(small, values.select(*group_cols).schema)
-            bounded = values.join(F.broadcast(keys), group_cols, "left_semi")
+    mapped = [g for g, n in counts.items() if n <= direct_limit and distinct.get(g, n) <= map_limit]
+    if mapped:
         probs = F.array(*[F.lit(float(p)) for p in probabilities])
-        exact = bounded.groupBy(*group_cols).agg(F.percentile("v", probs).alias("q"))
-        for r in exact.collect():
+        for r in only(mapped).groupBy(*group_cols).agg(F.percentile("v", probs).alias("q")).collect():
             out[tuple(r[c] for c in group_cols)] = {p: float(v) for p, v in zip(probabilities, r["q"])}
-    stats = _grouped_select(values, group_cols, large, probabilities, direct_limit, accuracy) if large else {}
-    for g, n in large.items():
+    ranked_groups = {g: n for g, n in counts.items() if n <= direct_limit and g not in out}
+    stats = {}
+    if ranked_groups:
+        wanted = []
+        for g, n in ranked_groups.items():
+            for lo, hi, _ in _type7_positions(n, probabilities).values():
+                wanted += [g + (lo,), g + (hi,)]
+        want = spark.createDataFrame(sorted(set(wanted)), key_schema.add("rk", T.IntegerType()))
+        w = Window.partitionBy(*group_cols).orderBy("v")
+        ranked = only(list(ranked_groups)).withColumn("rk", F.row_number().over(w))
+        for r in ranked.join(F.broadcast(want), group_cols + ["rk"], "left_semi").collect():
+            stats[tuple(r[c] for c in group_cols) + (r["rk"],)] = r["v"]
+    large = {g: n for g, n in counts.items() if n > direct_limit}
+    if large:
+        stats.update(_grouped_select(values, group_cols, large, probabilities, direct_limit, accuracy))
+    for g, n in counts.items():
+        if g in out:
+            continue
         positions = _type7_positions(n, probabilities)
         got = {rk: stats[g + (rk,)] for lo, hi, _ in positions.values() for rk in (lo, hi)}
         res = {}

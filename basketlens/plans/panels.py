@@ -202,18 +202,20 @@ def distribution_from_long(spark: SparkSession, long: DataFrame, group_cols: lis
         F.min(F.when(valid, F.col("x"))).alias("min"),
         F.avg(F.when(valid, F.col("x"))).alias("mean"),
         F.max(F.when(valid, F.col("x"))).alias("max"),
+        F.approx_count_distinct(F.when(valid, F.col("x"))).alias("distinct"),
     )
     stats = basic.collect()
     counts = {tuple(r[k] for k in keys): r["n"] for r in stats}
-    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75), counts=counts)
+    distinct = {tuple(r[k] for k in keys): r["distinct"] for r in stats}
+    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75), counts=counts, distinct=distinct)
     schema = T.StructType(
-        list(basic.schema.fields)
+        [f for f in basic.schema.fields if f.name != "distinct"]
         + [T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()), T.StructField("q3", T.DoubleType())]
     )
     rows = []
     for r in stats:
         q = quart.get(tuple(r[k] for k in keys), {})
-        rows.append(tuple(r) + (q.get(0.25), q.get(0.5), q.get(0.75)))
+        rows.append(tuple(r[f.name] for f in schema.fields[:-3]) + (q.get(0.25), q.get(0.5), q.get(0.75)))
     out = spark.createDataFrame(rows, schema)
     first = ["n_missing"] if with_missing else ["n"]
     return out.select(*keys, *[F.col(c).cast("long") for c in first], "min", "q1", "median", "mean", "q3", "max")

@@ -93,3 +93,19 @@ def test_grouped_quantiles_with_given_counts_and_ties(spark):
     for p in probs:
         assert math.isclose(got[("a",)][p], float(np.quantile(vals, p)), rel_tol=1e-12)
         assert got[("b",)][p] == 5.0
+
+
+def test_grouped_quantiles_by_window_when_distinct_values_exceed_the_map_bound(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, float(x)) for g in ("a", "b") for x in np.round(rng.normal(10, 3, 700), 2)]
+    rows += [("a", float("nan")), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = (0.25, 0.5, 0.75)
+    by_window = q.grouped_interpolated_quantiles(df, ["g"], "v", probs, map_limit=0)
+    counts = {("a",): 700, ("b",): 700}
+    by_map = q.grouped_interpolated_quantiles(df, ["g"], "v", probs, counts=counts, distinct={("a",): 650, ("b",): 650})
+    for g in ("a", "b"):
+        vals = np.array([v for k, v in rows if k == g and v is not None and not np.isnan(v)])
+        for p in probs:
+            assert math.isclose(by_window[(g,)][p], float(np.quantile(vals, p)), rel_tol=1e-12)
+            assert math.isclose(by_map[(g,)][p], float(np.quantile(vals, p)), rel_tol=1e-12)
