@@ -15,7 +15,7 @@ from basketlens.llm.rows import table
 from basketlens.llm.words import LETTERS_DIGITS, text_slices, words_of
 
 #: Most labelled documents the classifiers are fitted on, and most documents without a label they exchange.
-LABELLED, POOL = 6000, 3000
+LABELLED, POOL = 5000, 2000
 ROUNDS, CONFIDENT = 2, 0.97
 #: Features are counted in this many slots: words and their beginnings, or facts about the page.
 SLOTS = 1 << 17

@@ -15,7 +15,7 @@ from basketlens.llm.words import BETWEEN_SPACES, Words, hash_filter, passes, tex
 from basketlens.session import materialize
 
 #: Words are counted by the last bits of their hash: that orders them by rarity well enough, in a table of fixed size.
-COUNT_BITS = 18
+COUNT_BITS = 20
 EPSILON = 1e-9
 
 
@@ -74,7 +74,7 @@ def _sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     """The distinct words of each line, the rarest first: their index in ``words``, where lines begin, and digests of the sets."""
     line, _ = _lines(words)
     hashes = words.hash.view(np.uint64)
-    order = np.argsort((line.astype(np.uint64) << np.uint64(40)) | (rarity[words.hash & ((1 << COUNT_BITS) - 1)] << np.uint64(34)) | hashes >> np.uint64(30), kind="stable")
+    order = np.argsort((line.astype(np.uint64) << np.uint64(40)) | (rarity[words.hash & ((1 << COUNT_BITS) - 1)] << np.uint64(32)) | hashes >> np.uint64(32), kind="stable")
     line, hashes = line[order], hashes[order]
     new = np.ones(len(order), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
@@ -98,7 +98,7 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
 
     found = texts.select("text").mapInArrow(count, "part bigint, n bigint").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.uint64)
-    counts[found["part"].to_numpy()] = np.minimum(63, 1 + np.log2(found["n"].to_numpy())).astype(np.uint64)
+    counts[found["part"].to_numpy()] = np.minimum(255, 1 + 6 * np.log2(found["n"].to_numpy())).astype(np.uint64)
     return counts
 
 

@@ -34,7 +34,7 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def text_slices(batch: pa.RecordBatch, most: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, most: int = BLOCK) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``most`` bytes of text; a longer text is a slice of its own."""
     ends = np.cumsum(np.array(pc.binary_length(batch.column("text")).fill_null(0), np.int64))
     start = 0
