@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.rows import packed, same_document, table, with_text
@@ -49,14 +49,15 @@ def joined_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8)
     counts = spark.sparkContext.broadcast(_word_counts(texts))
     classes = materialize(spark, _classes(texts, counts, similarity), "lines")
     postings = classes.select("class", "size", F.posexplode("prefix").alias("place", "word"))
-    first = postings.groupBy("word").agg(F.count("*").alias("n"), F.min(F.struct("class", "size", "place")).alias("first")).where("n > 1")
-    shared = materialize(spark, postings.join(first.drop("n"), "word"), "shared")
+    same_word = Window.partitionBy("word")
+    shared = postings.select("*", F.count("*").over(same_word).alias("n"), F.min(F.struct("class", "size", "place")).over(same_word).alias("first"))
+    shared = materialize(spark, shared.where("n > 1").drop("n"), "shared")
 
     # Comparing with the first line of each word settles large groups of similar lines without listing their pairs.
     other = shared.select("*", F.col("first.class").alias("class2"), F.col("first.size").alias("size2"), F.col("first.place").alias("place2"))
     similar = _similar(spark, texts, classes, _candidates(other, similarity), similarity)
     earlier = shared.select("word", F.col("class").alias("class2"), F.col("size").alias("size2"), F.col("place").alias("place2"))
-    open_ = shared.join(similar, "class", "left_anti").join(earlier, "word")
+    open_ = shared.drop("first").join(similar, "class", "left_anti").join(earlier, "word")
     similar = similar.union(_similar(spark, texts, classes, _candidates(open_, similarity), similarity))
 
     kept = classes.join(similar, "class", "left_anti").groupBy("at.doc_id", "at.digest").agg(F.collect_list("at.line").alias("kept"))
@@ -138,8 +139,10 @@ def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
         pairs.where("class2 < class")
         .where((F.least("size", "size2") >= similarity * F.greatest("size", "size2") - EPSILON)
                & (F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2")) + F.least("place", "place2") >= needed))
-        .groupBy("class", "class2", "size", "size2").agg(F.count("*").alias("n"))
-        .where(F.col("n") + F.greatest(F.col("size") - behind[0], F.col("size2") - behind[1]) >= needed)
+        .groupBy("class", "class2", "size", "size2").agg(F.count("*").alias("n"), F.max("place").alias("last"), F.max("place2").alias("last2"))
+        # Words in common are those counted and at most all that follow the last of them.
+        .where(F.col("n") + F.least(F.greatest(F.col("size") - behind[0], F.col("size2") - behind[1]),
+                                    F.col("size") - F.col("last") - 1, F.col("size2") - F.col("last2") - 1) >= needed)
         .select("class", "class2")
     )
 
