@@ -34,3 +34,8 @@ def status_label(status: Column) -> Column:
         .when(status == 0, F.lit("Non-redeemer"))
         .when(status == 1, F.lit("Redeemer"))
     )
+
+
+def trimmed(column: str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(column, r"^\s+|\s+$", "")

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.functions.columns import trimmed
 from basketlens.operators.running import running_totals
 from basketlens.operators.sampling import HashSample, exact_sample
+from basketlens.plans.datasets import file_signature
 from basketlens.session import output_root
 from basketlens.sources.layouts import table_path
 from basketlens.sources.sinks import replace_table
@@ -54,16 +56,16 @@ def read_telco(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_telco(telco: DataFrame) -> DataFrame:
     """Trimmed text, numeric total charges (blank -> null), 0/1 label instead of churn."""
-    churn = F.lower(F.trim("churn"))
+    churn = F.lower(trimmed("churn"))
     cols = []
     for f in TELCO_SCHEMA.fields:
         if f.name == "churn":
             continue
         if f.name == "total_charges":
-            text = F.trim("total_charges")
+            text = trimmed("total_charges")
             cols.append(F.when(text == "", F.lit(None)).otherwise(text).try_cast("double").alias("total_charges"))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(F.trim(f.name).alias(f.name))
+            cols.append(trimmed(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name))
     label = F.when(churn == "yes", F.lit(1)).when(churn == "no", F.lit(0))
@@ -131,12 +133,19 @@ def train_sample(data: DataFrame) -> HashSample:
     return exact_sample(data, "customer_id", TRAIN_FRACTION, SEED)
 
 
-def feature_pipeline(stages_after: list) -> Pipeline:
+def category_indexer(data: DataFrame):
+    """Indices of all categories in ``data``, as churn_encode lists them: most frequent 0, ties alphabetical."""
+    return StringIndexer(inputCols=TEXT_COLUMNS, outputCols=[c + "_idx" for c in TEXT_COLUMNS],
+                         stringOrderType="frequencyDesc", handleInvalid="error").fit(data)
+
+
+def feature_pipeline(indexer, stages_after: list) -> Pipeline:
+    """Features with one 0/1 column per category but the last of each text column."""
     idx = [c + "_idx" for c in TEXT_COLUMNS]
     vec = [c + "_vec" for c in TEXT_COLUMNS]
     return Pipeline(stages=[
-        StringIndexer(inputCols=TEXT_COLUMNS, outputCols=idx, stringOrderType="frequencyDesc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+        indexer,
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=NUMERIC_COLUMNS + vec, outputCol="features"),
         *stages_after,
     ])
@@ -155,12 +164,14 @@ _MODELS: dict = {}
 
 def fitted_models(spark: SparkSession, data_dir: str) -> dict:
     """Both pipelines fitted on the training subscribers, once per session and input."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "telco_customers"))
+    path = table_path(data_dir, "telco_customers")
+    key = (spark.sparkContext.applicationId, path, file_signature(spark, path))
     if key not in _MODELS:
         data = churn_impute(spark, data_dir).filter(F.col("label").isNotNull()).cache()
         sample = train_sample(data)
         train = data.filter(sample.contains(F.col("customer_id")))
-        models = {name: feature_pipeline([stage]).fit(train) for name, stage in model_stages().items()}
+        indexer = category_indexer(data)
+        models = {name: feature_pipeline(indexer, [stage]).fit(train) for name, stage in model_stages().items()}
         _MODELS[key] = (models, data, sample)
     return _MODELS[key]
 
@@ -219,7 +230,8 @@ def roc(preds: DataFrame) -> DataFrame:
     per_score = preds.groupBy("model", "probability").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     cum = running_totals(per_score, "model", "probability", ["pos", "neg"], descending=True)
-    totals = per_score.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    # as doubles: the product of two counts can exceed a bigint
+    totals = per_score.groupBy("model").agg(F.sum("pos").cast("double").alias("P"), F.sum("neg").cast("double").alias("N"))
     pts = cum.join(F.broadcast(totals), "model")
     # area: each churner beats the non-churners scored below it, ties count half
     auc = pts.groupBy("model").agg(

@@ -20,7 +20,7 @@ _STAGED: dict = {}
 _BUILDS: dict = {}
 
 
-def _signature(spark: SparkSession, path: str):
+def file_signature(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,7 +31,7 @@ def _signature(spark: SparkSession, path: str):
 
 def _key(spark: SparkSession, data_dir: str, dataset: str, extra=()):
     path = table_path(data_dir, LAYOUTS[dataset].table)
-    return (spark.sparkContext.applicationId, path, _signature(spark, path), dataset, extra)
+    return (spark.sparkContext.applicationId, path, file_signature(spark, path), dataset, extra)
 
 
 def complete_lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -367,27 +367,28 @@ def results_path(spark: SparkSession) -> str:
     return f"{output_root(spark)}/results"
 
 
-def write_results(spark: SparkSession, rows: list) -> list:
+def write_results(spark: SparkSession, rows: list, sample: str = "study") -> list:
     """Replace the run's rows in the results table.
 
-    The table is partitioned by Dataset and Analysis_name; dynamic partition
+    ``sample`` keeps fits of the study's samples apart from those of full panels.
+    The table is partitioned by it, Dataset and Analysis_name; dynamic partition
     overwrite swaps exactly the partitions the run writes when its job
     commits, so a rerun replaces its own rows, other datasets and analyses
     stay untouched, and a run that fails midway leaves the earlier rows.
     """
-    df = results_frame(spark, rows)
+    df = results_frame(spark, rows).withColumn("Sample", F.lit(sample))
     datasets = sorted({r[0] for r in rows})
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Dataset", "Analysis_name")
+        .partitionBy("Sample", "Dataset", "Analysis_name")
         .parquet(results_path(spark))
     )
     return datasets
 
 
-def read_results(spark: SparkSession, datasets=None) -> DataFrame:
-    df = spark.read.parquet(results_path(spark)).select(*RESULT_COLUMNS)
+def read_results(spark: SparkSession, datasets=None, sample: str = "study") -> DataFrame:
+    df = spark.read.parquet(results_path(spark)).filter(F.col("Sample") == sample).select(*RESULT_COLUMNS)
     if datasets is not None:
         df = df.filter(F.col("Dataset").isin(list(datasets)))
     return df
@@ -561,8 +562,8 @@ def sdid_report_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = sdid_fit(spark, data_dir, "dataset1")
     rows = _problem_rows(fit, lambda g, y, p: [_result("dataset1", "SDiD", g, y) if p is None or p.tau is None else
                                                _result("dataset1", "SDiD", g, y, in_rmse=p.fit_rmse, se=p.se, est=p.tau)])
-    write_results(spark, rows)
-    return read_results(spark, ["dataset1"]).filter(F.col("Analysis_name") == "SDiD")
+    write_results(spark, rows, "full_panel")
+    return read_results(spark, ["dataset1"], "full_panel").filter(F.col("Analysis_name") == "SDiD")
 
 
 def sdid_effects_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from basketlens.operators.panel import OUTCOMES, PANEL_COLUMNS, build_panel
 from basketlens.operators.quantiles import interpolated_quantiles
 from basketlens.plans.datasets import complete_lines, panel_build
 from basketlens.plans.panels import kept_clean_lines
-from basketlens.session import output_root
-from basketlens.sources.layouts import STANDARD_COLUMNS, read_standard
+from basketlens.session import materialize, output_root
+from basketlens.sources.layouts import LAYOUTS, STANDARD_COLUMNS, read_standard
+from basketlens.sources.sinks import replace_partition
 
 DATASETS = ("dataset1", "dataset2", "dataset3")
 
@@ -54,8 +55,9 @@ def lines_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = all_standard(spark, data_dir).withColumn("reason", invalid_reason())
     root = output_root(spark)
     quarantine = tagged.filter(F.col("reason").isNotNull()).select("dataset", "line_id", "reason").distinct()
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset").parquet(f"{root}/quarantine_lines"))
+    quarantine = materialize(spark, quarantine, "quarantine")
+    for dataset in LAYOUTS:
+        replace_partition(quarantine.filter(F.col("dataset") == dataset), f"{root}/quarantine_lines", "dataset", dataset)
     valid = tagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(["dataset", "line_id"])
     (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset").parquet(f"{root}/standard_lines"))
@@ -228,8 +230,6 @@ def panel_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime) -> Data
     lines = complete_lines(spark, data_dir, "dataset1").filter(
         F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz")
     )
-    from basketlens.session import materialize
-
     staged = materialize(spark, dedupe_lines(lines), "lines-as-of")
     if staged.isEmpty():
         from basketlens.operators.panel import panel_schema
@@ -238,9 +238,9 @@ def panel_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime) -> Data
     return build_panel(spark, staged).panel.select(*PANEL_COLUMNS)
 
 
-def panel_as_of_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first-layout panel as known at the end of March 2024 (arrival time)."""
-    return panel_as_of(spark, data_dir, DEFAULT_AS_OF)
+def panel_as_of_dataset1(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The first-layout panel as known at ``cutoff`` (arrival time), by default the end of March 2024."""
+    return panel_as_of(spark, data_dir, cutoff)
 
 
 def outcomes_long_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:

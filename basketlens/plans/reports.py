@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.columns import status_label
+from basketlens.functions.columns import status_label, trimmed
 from basketlens.operators.cleaning import QUANTITY, REVENUE, revenue_filtered
 from basketlens.plans.datasets import panel_build
 from basketlens.plans.panels import distribution_from_long, long_values
@@ -220,15 +220,15 @@ def read_summary_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalized_sheet(sheet: DataFrame) -> DataFrame:
-    key = F.lower(F.trim(F.col("Control_variable")))
+    key = F.lower(trimmed("Control_variable"))
     canon = None
     facet = None
     for i, name in enumerate(CONTROL_VARIABLES, start=1):
         canon = (F.when(key == name.lower(), F.lit(name)) if canon is None else canon.when(key == name.lower(), F.lit(name)))
         facet = (F.when(key == name.lower(), F.lit(i)) if facet is None else facet.when(key == name.lower(), F.lit(i)))
     return sheet.select(
-        F.trim("Dataset").alias("Dataset"),
-        F.trim("Control_variable").alias("raw_variable"),
+        trimmed("Dataset").alias("Dataset"),
+        trimmed("Control_variable").alias("raw_variable"),
         canon.alias("Control_variable"),
         facet.alias("facet"),
         "y",

@@ -11,7 +11,12 @@ def replace_partition(df: DataFrame, path: str, partition_col: str, value) -> No
     Dynamic partition overwrite replaces that partition's folder only; rows of
     other partitions stay untouched.  The folder is swapped when the job
     commits, so a run that fails midway leaves the earlier rows in place.
+    Without rows there is nothing to swap in, so an empty file with the schema
+    takes the place of the earlier ones.
     """
+    if df.isEmpty():
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
