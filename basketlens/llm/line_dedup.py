@@ -48,15 +48,16 @@ def joined_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8)
     texts = rows.select("doc_id", "digest", "text")
     counts = spark.sparkContext.broadcast(_word_counts(texts))
     classes = materialize(spark, _classes(texts, counts, similarity), "lines")
-    postings = classes.select("class", "size", F.posexplode("prefix").alias("place", "word"))
+    postings = classes.select("class", "size", "parity", F.posexplode("prefix").alias("place", "word"))
     same_word = Window.partitionBy("word")
-    shared = postings.select("*", F.count("*").over(same_word).alias("n"), F.min(F.struct("class", "size", "place")).over(same_word).alias("first"))
+    first = F.min(F.struct("class", "size", "parity", "place")).over(same_word)
+    shared = postings.select("*", F.count("*").over(same_word).alias("n"), first.alias("first"))
     shared = materialize(spark, shared.where("n > 1").drop("n"), "shared")
 
     # Comparing with the first line of each word settles large groups of similar lines without listing their pairs.
-    other = shared.select("*", F.col("first.class").alias("class2"), F.col("first.size").alias("size2"), F.col("first.place").alias("place2"))
+    other = shared.select("*", *[F.col("first")[c].alias(f"{c}2") for c in ("class", "size", "parity", "place")])
     similar = _similar(spark, texts, classes, _candidates(other, similarity), similarity)
-    earlier = shared.select("word", F.col("class").alias("class2"), F.col("size").alias("size2"), F.col("place").alias("place2"))
+    earlier = shared.select("word", *[F.col(c).alias(f"{c}2") for c in ("class", "size", "parity", "place")])
     open_ = shared.drop("first").join(similar, "class", "left_anti").join(earlier, "word")
     similar = similar.union(_similar(spark, texts, classes, _candidates(open_, similarity), similarity))
 
@@ -71,8 +72,11 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return before + words.row, before - np.searchsorted(breaks, words.offsets[words.row])
 
 
-def _sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of each line, the rarest first: their index in ``words``, where lines begin, and digests of the sets."""
+def _sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of each line, the rarest first: their index in ``words``, where lines begin, digests and parities.
+
+    A parity has 64 bits; every word of the set flips one.  Two parities differ in no more bits than their sets in words.
+    """
     line, _ = _lines(words)
     hashes = words.hash.view(np.uint64)
     order = np.argsort((line.astype(np.uint64) << np.uint64(40)) | (rarity[words.hash & ((1 << COUNT_BITS) - 1)] << np.uint64(32)) | hashes >> np.uint64(32), kind="stable")
@@ -82,8 +86,10 @@ def _sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     order, line, hashes = order[new], line[new], hashes[new]
     begins = np.flatnonzero(np.diff(line, prepend=-1))
     mixed = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
-    digests = np.add.reduceat(mixed ^ mixed >> np.uint64(29), begins) if len(begins) else hashes[:0]
-    return order, begins, digests.view(np.int64)
+    flips = np.uint64(1) << (mixed >> np.uint64(58))
+    digests, parities = (f.reduceat(x, begins) if len(begins) else hashes[:0]
+                         for f, x in ((np.add, mixed ^ mixed >> np.uint64(29)), (np.bitwise_xor, flips)))
+    return order, begins, digests.view(np.int64), parities.view(np.int64)
 
 
 def _word_counts(texts: DataFrame) -> np.ndarray:
@@ -104,7 +110,7 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def _classes(texts: DataFrame, counts, similarity: float) -> DataFrame:
-    """A row for each distinct set of words that is a line: its first place ``at``, its size and its rarest words.
+    """A row for each distinct set of words that is a line: its first place ``at``, its size, parity and rarest words.
 
     ``class`` numbers the sets in the order of their first places.  Two similar sets share one of the words in ``prefix``.
     """
@@ -112,7 +118,7 @@ def _classes(texts: DataFrame, counts, similarity: float) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 words = words_of(part.column("text"), BETWEEN_SPACES)
-                order, begins, digests = _sets(words, counts.value)
+                order, begins, digests, parities = _sets(words, counts.value)
                 size = np.diff(begins, append=len(order))
                 length = size - np.ceil(similarity * size - EPSILON).astype(np.int64) + 1
                 place = np.arange(len(order)) - np.repeat(begins, size)
@@ -122,12 +128,13 @@ def _classes(texts: DataFrame, counts, similarity: float) -> DataFrame:
                 row, line = words.row[order[begins]], _lines(words)[1][order[begins]]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), part.column("digest").take(pa.array(row)), pa.array(line.astype(np.int32)),
-                     pa.array(digests), pa.array(size.astype(np.int32)), prefix], ["doc_id", "digest", "line", "words", "size", "prefix"])
+                     pa.array(digests), pa.array(size.astype(np.int32)), pa.array(parities), prefix],
+                    ["doc_id", "digest", "line", "words", "size", "parity", "prefix"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    lines = texts.mapInArrow(find, f"doc_id {kind}, digest bigint, line int, words bigint, size int, prefix array<int>")
+    lines = texts.mapInArrow(find, f"doc_id {kind}, digest bigint, line int, words bigint, size int, parity bigint, prefix array<int>")
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest", "line")
-    first = lines.groupBy("words").agg(F.min(F.struct(place.alias("at"), "size", "prefix")).alias("first"))
+    first = lines.groupBy("words").agg(F.min(F.struct(place.alias("at"), "size", "parity", "prefix")).alias("first"))
     return first.select("words", "first.*").orderBy("at").withColumn("class", F.monotonically_increasing_id())
 
 
@@ -137,6 +144,8 @@ def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
     behind = [F.col(s) - F.ceil(similarity * F.col(s) - EPSILON) + 1 for s in ("size", "size2")]
     return (
         pairs.where("class2 < class")
+        # Sets differ in at most this share of their words, and in at least as many as their parities in bits.
+        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("size2")) + EPSILON)
         .where((F.least("size", "size2") >= similarity * F.greatest("size", "size2") - EPSILON)
                & (F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2")) + F.least("place", "place2") >= needed))
         .groupBy("class", "class2", "size", "size2").agg(F.count("*").alias("n"), F.max("place").alias("last"), F.max("place2").alias("last2"))
@@ -151,22 +160,23 @@ def _similar(spark: SparkSession, texts: DataFrame, classes: DataFrame, candidat
     """The ``class`` of candidates whose whole sets are similar; the texts are read again for these sets."""
     candidates = materialize(spark, candidates, "candidates")
     wanted = candidates.select("class").union(candidates.select("class2")).distinct()
-    wanted = materialize(spark, classes.select("class", "words").join(wanted, "class"), "wanted")
-    bits = spark.sparkContext.broadcast(hash_filter(wanted.select("words")))
+    wanted = materialize(spark, classes.select("class", "words", "at.digest").join(wanted, "class"), "wanted")
+    bits = spark.sparkContext.broadcast((hash_filter(wanted.select("digest")), hash_filter(wanted.select("words"))))
     even = np.zeros(1 << COUNT_BITS, np.uint64)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_texts, in_lines = bits.value
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch.filter(pa.array(passes(in_texts, batch.column("digest").to_numpy())))):
                 words = words_of(part.column("text"), BETWEEN_SPACES)
-                order, begins, digests = _sets(words, even)
-                size, keep = np.diff(begins, append=len(order)), passes(bits.value, digests)
+                order, begins, digests, _ = _sets(words, even)
+                size, keep = np.diff(begins, append=len(order)), passes(in_lines, digests)
                 ends = pa.array(np.append(0, np.cumsum(size[keep])), pa.int32())
                 sets = pa.ListArray.from_arrays(ends, pa.array(words.hash[order[np.repeat(keep, size)]]))
                 once = pd.Series(digests[keep]).drop_duplicates().index.to_numpy()
                 yield pa.RecordBatch.from_arrays([pa.array(digests[keep][once]), sets.take(pa.array(once))], ["words", "set"])
 
-    sets = texts.select("text").mapInArrow(find, "words bigint, set array<bigint>").groupBy("words").agg(F.first("set").alias("set"))
+    sets = texts.select("digest", "text").mapInArrow(find, "words bigint, set array<bigint>").groupBy("words").agg(F.first("set").alias("set"))
     sets = materialize(spark, wanted.join(sets, "words").select("class", "set"), "sets")
     both = candidates.join(sets, "class").join(sets.select(F.col("class").alias("class2"), F.col("set").alias("set2")), "class2")
     common = F.size(F.array_intersect("set", "set2"))
