@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.rows import packed, same_document, table, with_text
 from basketlens.llm.words import BETWEEN_SPACES, Words, hash_filter, passes, text_slices, words_of
-from basketlens.session import materialize
+from basketlens.session import materialize, scratch_path
 
 #: Words are counted by the last bits of their hash: that orders them by rarity well enough, in a table of fixed size.
 COUNT_BITS = 20
 EPSILON = 1e-9
+#: What is known of a set wherever one of its words is listed.
+KNOWN = ["class", "size", "parity", "more_parity", "place"]
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,16 +51,16 @@ def joined_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8)
     texts = rows.select("doc_id", "digest", "text")
     counts = spark.sparkContext.broadcast(_word_counts(texts))
     classes = materialize(spark, _classes(texts, counts, similarity), "lines")
-    postings = classes.select("class", "size", "parity", F.posexplode("prefix").alias("place", "word"))
+    postings = classes.select("class", "size", "parity", "more_parity", F.posexplode("prefix").alias("place", "word"))
     same_word = Window.partitionBy("word")
-    first = F.min(F.struct("class", "size", "parity", "place")).over(same_word)
+    first = F.min(F.struct(*KNOWN)).over(same_word)
     shared = postings.select("*", F.count("*").over(same_word).alias("n"), first.alias("first"))
-    shared = materialize(spark, shared.where("n > 1").drop("n"), "shared")
+    shared = _by_word(spark, shared.where("n > 1").drop("n"))
 
     # Comparing with the first line of each word settles large groups of similar lines without listing their pairs.
-    other = shared.select("*", *[F.col("first")[c].alias(f"{c}2") for c in ("class", "size", "parity", "place")])
+    other = shared.select("*", *[F.col("first")[c].alias(f"{c}2") for c in KNOWN])
     similar = _similar(spark, texts, classes, _candidates(other, similarity), similarity)
-    earlier = shared.select("word", *[F.col(c).alias(f"{c}2") for c in ("class", "size", "parity", "place")])
+    earlier = shared.select("word", *[F.col(c).alias(f"{c}2") for c in KNOWN])
     open_ = shared.drop("first").join(similar, "class", "left_anti").join(earlier, "word")
     similar = similar.union(_similar(spark, texts, classes, _candidates(open_, similarity), similarity))
 
@@ -65,6 +68,16 @@ def joined_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8)
     return rows.join(kept, same_document(rows, kept), "left").select(rows["row"], rows["doc_id"], rows["text"], "kept")
 
 
+def _by_word(spark: SparkSession, shared: DataFrame) -> DataFrame:
+    """``shared`` written in buckets of words, so that joining it with itself by word needs no shuffle."""
+    name = f"shared_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared.write.bucketBy(buckets, "word").option("path", scratch_path(spark, "shared")).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # The files stay, as the table has a path of its own.
+    return found
+
+
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each word, a number of its line that grows through the batch, and the line's number in its text."""
     breaks = np.flatnonzero(words.data == 10)
@@ -72,10 +85,10 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return before + words.row, before - np.searchsorted(breaks, words.offsets[words.row])
 
 
-def _sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct words of each line, the rarest first: their index in ``words``, where lines begin, digests and parities.
 
-    A parity has 64 bits; every word of the set flips one.  Two parities differ in no more bits than their sets in words.
+    Parities have 128 bits in two halves; every word of the set flips one.  They differ in no more bits than sets in words.
     """
     line, _ = _lines(words)
     hashes = words.hash.view(np.uint64)
@@ -87,9 +100,10 @@ def _sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     begins = np.flatnonzero(np.diff(line, prepend=-1))
     mixed = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
     flips = np.uint64(1) << (mixed >> np.uint64(58))
-    digests, parities = (f.reduceat(x, begins) if len(begins) else hashes[:0]
-                         for f, x in ((np.add, mixed ^ mixed >> np.uint64(29)), (np.bitwise_xor, flips)))
-    return order, begins, digests.view(np.int64), parities.view(np.int64)
+    upper = (mixed >> np.uint64(57) & np.uint64(1)).astype(bool)
+    digests, *parities = (f.reduceat(x, begins).view(np.int64) if len(begins) else np.zeros(0, np.int64) for f, x in (
+        (np.add, mixed ^ mixed >> np.uint64(29)), (np.bitwise_xor, flips * upper), (np.bitwise_xor, flips * ~upper)))
+    return order, begins, digests, parities
 
 
 def _word_counts(texts: DataFrame) -> np.ndarray:
@@ -110,7 +124,7 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def _classes(texts: DataFrame, counts, similarity: float) -> DataFrame:
-    """A row for each distinct set of words that is a line: its first place ``at``, its size, parity and rarest words.
+    """A row for each distinct set of words that is a line: its first place ``at``, its size, parities and rarest words.
 
     ``class`` numbers the sets in the order of their first places.  Two similar sets share one of the words in ``prefix``.
     """
@@ -128,24 +142,25 @@ def _classes(texts: DataFrame, counts, similarity: float) -> DataFrame:
                 row, line = words.row[order[begins]], _lines(words)[1][order[begins]]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), part.column("digest").take(pa.array(row)), pa.array(line.astype(np.int32)),
-                     pa.array(digests), pa.array(size.astype(np.int32)), pa.array(parities), prefix],
-                    ["doc_id", "digest", "line", "words", "size", "parity", "prefix"])
+                     pa.array(digests), pa.array(size.astype(np.int32)), *map(pa.array, parities), prefix],
+                    ["doc_id", "digest", "line", "words", "size", "parity", "more_parity", "prefix"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    lines = texts.mapInArrow(find, f"doc_id {kind}, digest bigint, line int, words bigint, size int, parity bigint, prefix array<int>")
+    lines = texts.mapInArrow(find, f"doc_id {kind}, digest bigint, line int, words bigint, size int, parity bigint, more_parity bigint, prefix array<int>")
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest", "line")
-    first = lines.groupBy("words").agg(F.min(F.struct(place.alias("at"), "size", "parity", "prefix")).alias("first"))
+    first = lines.groupBy("words").agg(F.min(F.struct(place.alias("at"), "size", "parity", "more_parity", "prefix")).alias("first"))
     return first.select("words", "first.*").orderBy("at").withColumn("class", F.monotonically_increasing_id())
 
 
 def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
     """Of rows for words shared by ``class`` and an earlier ``class2``, the pairs that can be similar."""
-    needed = similarity / (1 + similarity) * (F.col("size") + F.col("size2")) - EPSILON
+    both = F.col("size") + F.col("size2")
+    needed = similarity / (1 + similarity) * both - EPSILON
     behind = [F.col(s) - F.ceil(similarity * F.col(s) - EPSILON) + 1 for s in ("size", "size2")]
     return (
         pairs.where("class2 < class")
         # Sets differ in at most this share of their words, and in at least as many as their parities in bits.
-        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("size2")) + EPSILON)
+        .where(sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}2"))) for p in ("parity", "more_parity")) <= (1 - similarity) / (1 + similarity) * both + EPSILON)
         .where((F.least("size", "size2") >= similarity * F.greatest("size", "size2") - EPSILON)
                & (F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2")) + F.least("place", "place2") >= needed))
         .groupBy("class", "class2", "size", "size2").agg(F.count("*").alias("n"), F.max("place").alias("last"), F.max("place2").alias("last2"))
