@@ -1,119 +1,143 @@
-"""Exact order statistics and quantiles that scale.
-
-Spark's exact ``percentile`` keeps a value-to-count map and merges it in one
-task, which does not hold for billions of distinct values.  Here an exact
-order statistic is found by narrowing: an approximate quantile sketch gives a
-value bracket around the wanted rank, one counting pass checks that the rank
-lies inside the bracket, and only the values inside it are kept.  Each round
-shrinks the candidates by a factor of about ``accuracy / 4``; once few enough
-remain, a bounded top-k picks the exact value.  Only scalars reach the driver.
+"""Exact order statistics and quantiles, by one method at every size.
+
+A rank is found by narrowing the gap between two values that it lies in.  Each
+round takes a quantile sketch of the values inside the gap, picks the few
+sketch values next to the rank, and counts exactly how many values lie below
+each of them and how many equal it.  Either one of them is the answer, however
+many values equal it, or the gap shrinks about ``GRID``-fold.  The smallest and
+largest value in the gap are always among those counted, so every round gets
+closer.  A trillion values take four rounds.  All groups and ranks share the
+passes, and only the sketch values and their counts reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from itertools import accumulate
+from operator import add, and_, or_
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# candidates at or below this count are resolved by a bounded top-k sort
-DIRECT_LIMIT = 1_000_000
-# relative rank error of the sketch used to bracket a rank
-SKETCH_ACCURACY = 10_000
-# groups with at most this many distinct values (estimated) use the built-in percentile aggregate:
-# its buffer is a value-to-count map, and a task holds up to 128 such buffers before sorting instead
-MAP_LIMIT = 100_000
+#: Evenly spaced ranks that a sketch is asked for; its rank error is a tenth of their distance.
+GRID = 2000
+
+
+class Gap(NamedTuple):
+    """The values between two others (None: no bound), and how many there are below and inside."""
+
+    low: Any
+    high: Any
+    below: int
+    inside: int
 
 
 def _valid(column: Column) -> Column:
     return column.isNotNull() & ~F.isnan(column.cast("double"))
 
 
-def value_column(df: DataFrame, column: str) -> DataFrame:
-    """One column ``v`` of the non-null, non-NaN values of ``column``."""
-    c = F.col(column)
-    return df.select(c.alias("v")).filter(_valid(F.col("v")))
-
-
-def _direct_many(values: DataFrame, ranks: list[int], count: int | None = None) -> dict:
-    """Exact values at several ranks of at most ``DIRECT_LIMIT`` values, in one job."""
-    if len(ranks) == 1:
-        return {ranks[0]: _direct_one(values, ranks[0], count)}
-    top = max(ranks)
-    # bounded: only the ``top`` smallest values (at most DIRECT_LIMIT) are ranked
-    ranked = values.orderBy("v").limit(top).withColumn("rk", F.row_number().over(Window.orderBy("v")))
-    rows = ranked.filter(F.col("rk").isin(ranks)).collect()
-    return {r["rk"]: r["v"] for r in rows}
-
-
-def _direct_one(values: DataFrame, rank: int, n: int | None = None):
-    """One rank by a bounded top-k taken from the nearer end of the order."""
-    if n is not None and rank > n - rank + 1:
-        row = values.orderBy(F.col("v").desc()).offset(n - rank).limit(1).collect()
-    else:
-        row = values.orderBy("v").offset(rank - 1).limit(1).collect()
-    return row[0]["v"] if row else None
-
-
-def _direct(values: DataFrame, rank: int, count: int | None = None):
-    return _direct_many(values, [rank], count)[rank]
-
-
-def _select(values: DataFrame, count: int, ranks: list[int], direct_limit: int, accuracy: int, depth: int = 0) -> dict:
-    """Values of the given 1-based ascending ranks among ``count`` values."""
-    if count <= direct_limit or depth > 6:
-        return _direct_many(values, sorted(set(ranks)), count)
-    width = 2.0 / accuracy
-    out = {}
-    pending = sorted(set(ranks))
-    for attempt in range(3):
-        if not pending:
-            break
-        probes = []
-        for r in pending:
-            p = r / count
-            probes += [max(0.0, p - width), min(1.0, p + width)]
-        bounds = values.agg(F.percentile_approx("v", F.array(*[F.lit(x) for x in probes]), accuracy).alias("b")).first()["b"]
-        brackets = {r: (bounds[2 * i], bounds[2 * i + 1]) for i, r in enumerate(pending)}
-        aggs = []
-        for i, r in enumerate(pending):
-            lo, hi = brackets[r]
-            aggs += [
-                F.count_if(F.col("v") < F.lit(lo)).alias(f"lt{i}"),
-                F.count_if(F.col("v") <= F.lit(hi)).alias(f"le{i}"),
-            ]
-        counts = values.agg(*aggs).first()
-        still = []
-        for i, r in enumerate(pending):
-            lo, hi = brackets[r]
-            below, upto = counts[f"lt{i}"], counts[f"le{i}"]
-            if not (below < r <= upto):
-                still.append(r)
-                continue
-            if lo == hi:
-                out[r] = lo
-                continue
-            inside = values.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            out[r] = _select(inside, upto - below, [r - below], direct_limit, accuracy, depth + 1)[r - below]
-        pending = still
-        width *= 4
-    for r in pending:
-        out[r] = _direct(values, r, count)
-    return out
-
-
-def order_statistics(df: DataFrame, column: str, ranks: list[int], count: int | None = None,
-                     direct_limit: int = DIRECT_LIMIT, accuracy: int = SKETCH_ACCURACY) -> dict:
-    """Exact values at 1-based ascending ranks of the non-null values of ``column``."""
+def value_column(df: DataFrame, column: str, group_cols: list[str] | None = None) -> DataFrame:
+    """The group columns and ``v``, the non-null, non-NaN values of ``column``."""
+    return df.select(*(group_cols or []), F.col(column).alias("v")).filter(_valid(F.col("v")))
+
+
+def _beside(values: DataFrame, group_cols: list[str], names: list[str], arrays: dict[tuple, tuple]) -> DataFrame:
+    """``values`` of the groups in ``arrays`` with their group's arrays as columns (one broadcast row per group)."""
+    kind = values.schema["v"].dataType
+    if not group_cols:
+        literals = [F.array(*[F.lit(x).cast(kind) for x in a]) for a in arrays[()]]
+        return values.select("v", *[a.alias(n) for n, a in zip(names, literals, strict=True)])
+    keys = [f"{c}_of_arrays" for c in group_cols]
+    schema = T.StructType([T.StructField(k, values.schema[c].dataType) for k, c in zip(keys, group_cols, strict=True)]
+                          + [T.StructField(n, T.ArrayType(kind)) for n in names])
+    table = values.sparkSession.createDataFrame([(*g, *a) for g, a in arrays.items()], schema)
+    same = reduce(and_, [values[c].eqNullSafe(table[k]) for k, c in zip(keys, group_cols, strict=True)])
+    return values.join(F.broadcast(table), same).drop(*keys)
+
+
+def _by_group(df: DataFrame, group_cols: list[str], aggs: list[Column]) -> dict:
+    return {tuple(r[c] for c in group_cols): r for r in df.groupBy(*group_cols).agg(*aggs).collect()}
+
+
+def _sketches(values: DataFrame, group_cols: list[str], gaps: dict[tuple, list[Gap]], grid: int) -> dict[tuple, list[tuple]]:
+    """Smallest value, largest value and ``grid`` + 1 evenly spaced values of every gap."""
+    ends = {g: ([gap.low for gap in of_group], [gap.high for gap in of_group]) for g, of_group in gaps.items()}
+    bounded = _beside(values, group_cols, ["low", "high"], ends)
+    steps = F.expr(f"array({', '.join(f'{i / grid!r}D' for i in range(grid + 1))})")
+    aggs, in_gaps = [], []
+    for i in range(max(map(len, gaps.values()))):
+        low, high = F.get("low", F.lit(i)), F.get("high", F.lit(i))
+        inside = (F.size("low") > i) & (low.isNull() | (F.col("v") > low)) & (high.isNull() | (F.col("v") < high))
+        x = F.when(inside, F.col("v"))
+        in_gaps.append(inside)
+        aggs += [F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), F.percentile_approx(x, steps, 10 * grid).alias(f"grid{i}")]
+    rows = _by_group(bounded.where(reduce(or_, in_gaps)), group_cols, aggs)
+    return {g: [(rows[g][f"min{i}"], rows[g][f"max{i}"], rows[g][f"grid{i}"]) for i in range(len(gaps[g]))] for g in gaps}
+
+
+def _counted(values: DataFrame, group_cols: list[str], probes: dict[tuple, list]) -> dict[tuple, list[tuple]]:
+    """For each probe of a group: the probe, the number of values below it, and of those not above it."""
+    beside = _beside(values, group_cols, ["probe"], {g: (p,) for g, p in probes.items()})
+    # Between probes i - 1 and i the place is 2i, at probe i it is 2i + 1.
+    most = max(map(len, probes.values()))
+    reached = [F.when(c, 1).otherwise(0) for i in range(most) for p in [F.get("probe", F.lit(i))] for c in (F.col("v") >= p, F.col("v") > p)]
+    places = {g: [0] * (2 * most + 1) for g in probes}
+    for r in beside.groupBy(*group_cols, reduce(add, reached).alias("place")).agg(F.count("*").alias("n")).collect():
+        places[tuple(r[c] for c in group_cols)][r["place"]] = r["n"]
+    upto = {g: list(accumulate(n)) for g, n in places.items()}
+    return {g: [(p, upto[g][2 * i], upto[g][2 * i + 1]) for i, p in enumerate(probes[g])] for g in probes}
+
+
+def _narrowed(rank: int, gap: Gap, counted: list[tuple]) -> tuple[Any, Gap | None]:
+    """The value at ``rank`` and no gap, or no value and a smaller gap; probes are in ascending order."""
+    low, high, below, upto = gap.low, gap.high, gap.below, gap.below + gap.inside
+    for probe, n_below, n_upto in counted:
+        if n_below < rank <= n_upto:
+            return probe, None
+        if n_upto < rank and n_upto >= below:
+            low, below = probe, n_upto
+        elif n_below >= rank and n_below < upto:
+            high, upto = probe, n_below
+    return None, Gap(low, high, below, upto - below)
+
+
+def _select(values: DataFrame, group_cols: list[str], ranks: dict[tuple, set[int]], counts: dict[tuple, int], grid: int) -> dict[tuple, dict]:
+    """The values at 1-based ascending ranks of every group."""
+    found: dict[tuple, dict] = {g: {} for g in ranks}
+    open_ = {g: {r: Gap(None, None, 0, counts[g]) for r in wanted} for g, wanted in ranks.items() if wanted}
+    while open_:
+        gaps = {g: list(dict.fromkeys(of_group.values())) for g, of_group in open_.items()}
+        sketches = _sketches(values, group_cols, gaps, grid)
+        probes = {}
+        for g, of_group in open_.items():
+            near = set()
+            for rank, gap in of_group.items():
+                lowest, highest, steps = sketches[g][gaps[g].index(gap)]
+                at = (rank - gap.below) * grid // gap.inside
+                near |= {lowest, highest, *steps[max(0, at - 1):at + 3]}
+            probes[g] = sorted(near)
+        counted = _counted(values, group_cols, probes)
+        still: dict[tuple, dict] = {}
+        for g, of_group in open_.items():
+            for rank, gap in of_group.items():
+                value, smaller = _narrowed(rank, gap, counted[g])
+                if smaller is None:
+                    found[g][rank] = value
+                else:
+                    still.setdefault(g, {})[rank] = smaller
+        open_ = still
+    return found
+
+
+def order_statistics(df: DataFrame, column: str, ranks: list[int], count: int | None = None, grid: int = GRID) -> dict:
+    """Exact values at 1-based ascending ranks of the non-null values of ``column``; ranks beyond them are left out."""
     values = value_column(df, column)
-    if count is None:
-        count = values.count()
-    ranks = [r for r in ranks if 1 <= r <= count]
-    if not ranks:
-        return {}
-    return _select(values, count, ranks, direct_limit, accuracy)
+    n = values.count() if count is None else count
+    return _select(values, [], {(): {r for r in ranks if 1 <= r <= n}}, {(): n}, grid)[()]
 
 
 def discrete_rank(p, n: int) -> int:
@@ -121,182 +145,46 @@ def discrete_rank(p, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-def discrete_quantile(df: DataFrame, column: str, p, direct_limit: int = DIRECT_LIMIT,
-                      accuracy: int = SKETCH_ACCURACY):
+def discrete_quantile(df: DataFrame, column: str, p, grid: int = GRID):
     """Type-1 quantile: the smallest value v with at least p of the values <= v.
 
     Returns ``(value, n)``; value is None when no value is present.
     """
-    values = value_column(df, column)
-    n = values.count()
+    n = value_column(df, column).count()
     if n == 0:
         return None, 0
-    r = discrete_rank(p, n)
-    return _select(values, n, [r], direct_limit, accuracy)[r], n
+    rank = discrete_rank(p, n)
+    return order_statistics(df, column, [rank], n, grid)[rank], n
 
 
-def interpolated_quantiles(df: DataFrame, column: str, probabilities, count: int | None = None,
-                           direct_limit: int = DIRECT_LIMIT, accuracy: int = SKETCH_ACCURACY) -> dict:
+def interpolated_quantiles(df: DataFrame, column: str, probabilities, count: int | None = None, grid: int = GRID) -> dict:
     """Type-7 quantiles: position 1 + (n - 1)p of the sorted values, interpolated linearly.
 
     Returns ``{p: value}``, values None when the column has no value.
     """
-    values = value_column(df, column)
-    n = values.count() if count is None else count
-    if n == 0:
-        return {p: None for p in probabilities}
-    positions = {}
-    ranks = set()
-    for p in probabilities:
-        h = (n - 1) * Fraction(str(p))
-        lo = math.floor(h)
-        hi = math.ceil(h)
-        positions[p] = (lo + 1, hi + 1, float(h - lo))
-        ranks.update([lo + 1, hi + 1])
-    stats = _select(values, n, sorted(ranks), direct_limit, accuracy)
-    out = {}
-    for p, (lo, hi, frac) in positions.items():
-        a, b = float(stats[lo]), float(stats[hi])
-        out[p] = a if frac == 0 or a == b else a + frac * (b - a)
-    return out
-
-
-def _type7_positions(n: int, probabilities) -> dict:
-    out = {}
-    for p in probabilities:
-        h = (n - 1) * Fraction(str(p))
-        lo = math.floor(h)
-        out[p] = (lo + 1, math.ceil(h) + 1, float(h - lo))
-    return out
+    counts = None if count is None else {(): count}
+    found = grouped_interpolated_quantiles(df, [], column, probabilities, counts, grid)
+    return found.get((), dict.fromkeys(probabilities))
 
 
 def grouped_interpolated_quantiles(df: DataFrame, group_cols: list[str], column: str, probabilities,
-                                   counts: dict | None = None, distinct: dict | None = None,
-                                   direct_limit: int = DIRECT_LIMIT, accuracy: int = SKETCH_ACCURACY,
-                                   map_limit: int = MAP_LIMIT) -> dict:
+                                   counts: dict | None = None, grid: int = GRID) -> dict:
     """Type-7 quantiles of ``column`` within each group: ``{group tuple: {p: value}}``.
 
-    Groups of at most ``direct_limit`` values are answered exactly in one job
-    for all of them: those with at most ``map_limit`` distinct values by the
-    grouped ``percentile`` aggregate (the same type-7 rule, map-side partial
-    aggregation, no sort), the others by ranking in a window per group, which
-    sorts and can spill.  Larger groups are narrowed by sketches and counting
-    passes.  Groups without a value are absent.  ``counts`` (group tuple to
-    number of valid values) and ``distinct`` (to an estimate of distinct
-    values), when the caller has them, save the counting pass.
-    """
-    values = df.select(*group_cols, F.col(column).alias("v")).filter(_valid(F.col("v")))
-    if counts is None or distinct is None:
-        rows = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
-                                               F.approx_count_distinct("v").alias("d")).collect()
-        counts = {tuple(r[c] for c in group_cols): r["n"] for r in rows}
-        distinct = {tuple(r[c] for c in group_cols): r["d"] for r in rows}
-    counts = {g: n for g, n in counts.items() if n > 0}
-    spark = df.sparkSession
-    key_schema = values.select(*group_cols).schema
-
-    def only(groups):
-        if len(groups) == len(counts):
-            return values
-        keys = spark.createDataFrame(groups, key_schema)
-        return values.join(F.broadcast(keys), group_cols, "left_semi")
-
-    out = {}
-    mapped = [g for g, n in counts.items() if n <= direct_limit and distinct.get(g, n) <= map_limit]
-    if mapped:
-        probs = F.array(*[F.lit(float(p)) for p in probabilities])
-        for r in only(mapped).groupBy(*group_cols).agg(F.percentile("v", probs).alias("q")).collect():
-            out[tuple(r[c] for c in group_cols)] = {p: float(v) for p, v in zip(probabilities, r["q"])}
-    ranked_groups = {g: n for g, n in counts.items() if n <= direct_limit and g not in out}
-    stats = {}
-    if ranked_groups:
-        wanted = []
-        for g, n in ranked_groups.items():
-            for lo, hi, _ in _type7_positions(n, probabilities).values():
-                wanted += [g + (lo,), g + (hi,)]
-        want = spark.createDataFrame(sorted(set(wanted)), key_schema.add("rk", T.IntegerType()))
-        w = Window.partitionBy(*group_cols).orderBy("v")
-        ranked = only(list(ranked_groups)).withColumn("rk", F.row_number().over(w))
-        for r in ranked.join(F.broadcast(want), group_cols + ["rk"], "left_semi").collect():
-            stats[tuple(r[c] for c in group_cols) + (r["rk"],)] = r["v"]
-    large = {g: n for g, n in counts.items() if n > direct_limit}
-    if large:
-        stats.update(_grouped_select(values, group_cols, large, probabilities, direct_limit, accuracy))
-    for g, n in counts.items():
-        if g in out:
-            continue
-        positions = _type7_positions(n, probabilities)
-        got = {rk: stats[g + (rk,)] for lo, hi, _ in positions.values() for rk in (lo, hi)}
-        res = {}
-        for p, (lo, hi, frac) in positions.items():
-            a, b = float(got[lo]), float(got[hi])
-            res[p] = a if frac == 0 or a == b else a + frac * (b - a)
-        out[g] = res
-    return out
-
-
-def _grouped_select(values: DataFrame, group_cols: list[str], large: dict, probabilities, direct_limit: int,
-                    accuracy: int) -> dict:
-    """Exact type-7 ranks of many large groups with the same three passes for all groups.
-
-    One grouped sketch aggregate brackets every probability of every group;
-    the brackets travel as arrays on one broadcast row per group, so one pass
-    counts the values below and inside each bracket without multiplying rows,
-    and one pass ranks the values inside the brackets (a window per group and
-    probability, each holding about 4 / accuracy of its group).  Brackets that
-    miss their ranks, or hold too many values, are narrowed again one by one.
+    Meant for few groups, such as the columns of a table: each has a row of
+    sketch values on the driver.  Groups without a value are absent.
+    ``counts`` (group tuple to number of valid values), when the caller has
+    them, save the counting pass.
     """
-    spark = values.sparkSession
-    probs = [float(p) for p in probabilities]
-    width = 2.0 / accuracy
-    probes = []
-    for p in probs:
-        probes += [max(0.0, p - width), min(1.0, p + width)]
-    keys = spark.createDataFrame(list(large), values.select(*group_cols).schema)
-    sketches = values.join(F.broadcast(keys), group_cols, "left_semi").groupBy(*group_cols).agg(
-        F.percentile_approx("v", F.array(*[F.lit(x) for x in probes]), accuracy).alias("b")
-    ).collect()
-    bounds = {}
-    for row in sketches:
-        g = tuple(row[c] for c in group_cols)
-        bounds[g] = ([float(row["b"][2 * i]) for i in range(len(probs))], [float(row["b"][2 * i + 1]) for i in range(len(probs))])
-    schema = values.select(*group_cols).schema.add("lo", T.ArrayType(T.DoubleType())).add("hi", T.ArrayType(T.DoubleType()))
-    # one row per large group: small, broadcast
-    table = spark.createDataFrame([g + b for g, b in bounds.items()], schema)
-    joined = values.join(F.broadcast(table), group_cols)
-    aggs = []
-    for i in range(len(probs)):
-        aggs += [F.count_if(F.col("v") < F.col("lo")[i]).alias(f"below{i}"),
-                 F.count_if(F.col("v") <= F.col("hi")[i]).alias(f"upto{i}")]
-    counted = {tuple(r[c] for c in group_cols): r for r in joined.groupBy(*group_cols).agg(*aggs).collect()}
-    out = {}
-    ready = []
-    retry = []
-    for g, n in large.items():
-        r = counted[g]
-        for i, (lo_rank, hi_rank, _) in enumerate(_type7_positions(n, probabilities).values()):
-            below, upto = r[f"below{i}"], r[f"upto{i}"]
-            for rk in {lo_rank, hi_rank}:
-                if below < rk <= upto and upto - below <= direct_limit:
-                    ready.append(g + (i, rk - below, rk))
-                else:
-                    retry.append(g + (rk,))
-    if ready:
-        pick_schema = values.select(*group_cols).schema.add("p", T.IntegerType()).add("pos", T.IntegerType()).add(
-            "rk", T.IntegerType())
-        pick = spark.createDataFrame(ready, pick_schema)
-        inside = F.filter(F.sequence(F.lit(0), F.lit(len(probs) - 1)),
-                          lambda i: (F.col("v") >= F.col("lo")[i]) & (F.col("v") <= F.col("hi")[i]))
-        cands = joined.select(*group_cols, "v", F.explode(inside).alias("p")).join(
-            F.broadcast(pick.select(*group_cols, "p").distinct()), group_cols + ["p"], "left_semi")
-        w = Window.partitionBy(*group_cols, "p").orderBy("v")
-        ranked = cands.withColumn("pos", F.row_number().over(w)).join(F.broadcast(pick), group_cols + ["p", "pos"])
-        for r in ranked.select(*group_cols, "rk", "v").collect():
-            out[tuple(r[c] for c in group_cols) + (r["rk"],)] = r["v"]
-    for key in retry:
-        g, rk = key[:-1], key[-1]
-        cond = F.lit(True)
-        for c, val in zip(group_cols, g):
-            cond = cond & (F.col(c) == F.lit(val))
-        out[key] = _select(values.filter(cond).select("v"), large[g], [rk], direct_limit, accuracy)[rk]
-    return out
+    values = value_column(df, column, group_cols)
+    if counts is None:
+        counts = {g: r["n"] for g, r in _by_group(values, group_cols, [F.count("*").alias("n")]).items()}
+    places = {g: {p: (n - 1) * Fraction(str(p)) + 1 for p in probabilities} for g, n in counts.items() if n > 0}
+    ranks = {g: {r for place in of_group.values() for r in (math.floor(place), math.ceil(place))} for g, of_group in places.items()}
+    found = _select(values, group_cols, ranks, counts, grid)
+
+    def between(at: dict, place: Fraction) -> float:
+        low, high = float(at[math.floor(place)]), float(at[math.ceil(place)])
+        return low if low == high else low + float(place - math.floor(place)) * (high - low)
+
+    return {g: {p: between(found[g], place) for p, place in of_group.items()} for g, of_group in places.items()}

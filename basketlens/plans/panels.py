@@ -202,14 +202,12 @@ def distribution_from_long(spark: SparkSession, long: DataFrame, group_cols: lis
         F.min(F.when(valid, F.col("x"))).alias("min"),
         F.avg(F.when(valid, F.col("x"))).alias("mean"),
         F.max(F.when(valid, F.col("x"))).alias("max"),
-        F.approx_count_distinct(F.when(valid, F.col("x"))).alias("distinct"),
     )
     stats = basic.collect()
     counts = {tuple(r[k] for k in keys): r["n"] for r in stats}
-    distinct = {tuple(r[k] for k in keys): r["distinct"] for r in stats}
-    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75), counts=counts, distinct=distinct)
+    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75), counts=counts)
     schema = T.StructType(
-        [f for f in basic.schema.fields if f.name != "distinct"]
+        basic.schema.fields
         + [T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()), T.StructField("q3", T.DoubleType())]
     )
     rows = []
