@@ -32,17 +32,18 @@ def without_repeats(spark: SparkSession, docs: DataFrame, shortest: int = SHORTE
     ``shortest`` bytes were (first byte and length in UTF-8) and the doc_id that has them first.
 
     Chunk borders depend on the bytes around them only, so a passage has the same chunks wherever it stands.  The first
-    of equal chunks stays: that of the smallest doc_id (null last), then by place.  Null texts stay null.  Chunks
-    are compared by 64-bit digests.
+    of equal chunks stays: that of the smallest doc_id (null last), then by place.  Rows with the same doc_id and text
+    count as one document, and all of them keep what it keeps.  Null texts stay null.  Chunks are compared by 64-bit digests.
     """
     rows = packed(docs)
-    index = materialize(spark, _chunks(rows.select("doc_id", "digest", "text")).withColumn("row", F.monotonically_increasing_id()), "chunks")
-    chunks = index.select("doc_id", "row", F.posexplode("chunks").alias("i", "chunk"))
-    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row", "i")
-    first = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("chunk", "first")
-    again = chunks.join(first, "chunk").where("row != first.row or i != first.i")
-    again = again.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("i", F.col("first.doc_id").alias("of")))).alias("again"))
-    again = materialize(spark, index.drop("chunks").join(again, "row").dropDuplicates(["doc_id", "digest"]), "repeated")
+    document = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest").alias("document")
+    index = materialize(spark, _chunks(rows.select("doc_id", "digest", "text")).select(document, "ends", "chunks"), "chunks")
+    chunks = index.select("document", F.posexplode("chunks").alias("i", "chunk"))
+    first = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("document", "i")).alias("first")).where("n > 1").select("chunk", "first")
+    again = chunks.join(first, "chunk").where("document != first.document or i != first.i")
+    again = again.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("i", F.col("first.document.doc_id").alias("of")))).alias("again"))
+    again = index.drop("chunks").join(again, "document").dropDuplicates(["document"])
+    again = materialize(spark, again.select("document.doc_id", "document.digest", "ends", "again"), "repeated")
     cut = _cut(docs.schema["doc_id"].dataType.simpleString(), shortest)
     found = rows.join(again, same_document(rows, again), "left").select(rows["doc_id"], cut("text", "ends", "again").alias("cut"))
     return found.select("doc_id", "cut.*")

@@ -172,6 +172,9 @@ def test_repeated_passages(spark):
     assert by_id[9].n_removed > 150 and {r.doc_id for r in by_id[9].repeats} == {3} and fresh[2] in by_id[9].text
     for r in by_id[9].repeats:
         assert texts[1][1].encode()[r.start:r.start + r.length].decode() in texts[0][1]
+    assert [r.text for r in got if r.doc_id is None] == [fresh[5]] * 2
+    twice = chunk_dedup.without_repeats(spark, documents(spark, texts + texts)).collect()
+    assert sorted(map(str, twice)) == sorted(map(str, got + got))
     data = passage.encode()
     alone, moved = chunk_dedup.borders([data])[0], chunk_dedup.borders([b"", b"x" * 101 + data + b"y"])[1] - 101
     assert set(alone[(alone > 40) & (alone < len(data) - 40)]) == set(moved[(moved > 40) & (moved < len(data) - 40)])
