@@ -53,21 +53,29 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
 
 def replaced(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and their number."""
-    n = 0
-
-    def change(match: re.Match) -> str:
-        nonlocal n
+    n, at, parts = 0, 0, []
+    match = ANY.search(text) if "@" in text or DIGITS.search(text) else None
+    while match:
+        end = match.end()
         new = KINDS[match.lastgroup](match[0], key)
-        n += new is not None
-        return match[0] if new is None else new
+        if new is None and match.lastgroup == "card" and (later := _card_inside(text, match)):
+            end, match, new = later.end(), later, _card(later[0], key)
+        if new is not None:
+            parts += [text[at:match.start()], new]
+            n, at = n + 1, end
+        match = ANY.search(text, end)
+    return "".join([*parts, text[at:]]), n
+
 
-    if "@" in text or DIGITS.search(text):
-        text = ANY.sub(change, text)
-    return text, n
+def _card_inside(text: str, match: re.Match) -> re.Match | None:
+    """The first valid card number that begins within the match, as when another number stands right before it."""
+    found = (CARD.match(text, i) for i in range(match.start() + 1, match.end()))
+    return next((m for m in found if m and luhn(re.sub(r"\D", "", m[0]))), None)
 
 
 DIGITS = re.compile(r"\d[\d ().+/-]*\d|[0-9a-f]{16}")
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+CARD = re.compile(PATTERNS["card"])
 
 
 def permuted(value: int, size: int, key: bytes, kind: str, valid: Callable[[int], bool] = lambda _: True) -> int:
@@ -102,10 +110,9 @@ def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
-def _card(text: str, key: bytes) -> str:
-    """Numbers with a right check digit become such numbers, others become others; the first digit, the network's, stays."""
-    right = luhn(re.sub(r"\D", "", text))
-    return _digits(text, key, "card", lambda d: luhn(d) == right, keep=1)
+def _card(text: str, key: bytes) -> str | None:
+    """Card numbers become such numbers, and their first digit, the network's, stays; with a wrong check digit, it is no card."""
+    return _digits(text, key, "card", luhn, keep=1) if luhn(re.sub(r"\D", "", text)) else None
 
 
 def _phone(text: str, key: bytes) -> str:

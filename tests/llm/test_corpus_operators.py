@@ -190,8 +190,10 @@ def test_pseudonyms_keep_formats_and_links(spark):
         assert re.sub(r"\d", "9", re.sub("[a-z]", "a", new)) == re.sub(r"\d", "9", re.sub("[a-z]", "a", value)) or kind == "ip"
         assert pseudonyms.replaced(f"see {value}, then", b"other key")[0] != text
     assert pseudonyms.luhn(re.sub(r"\D", "", pseudonyms.replaced(samples["card"], key)[0]))
-    for text in ["version 2021-02-30", "1999 was 12.5 times", "no data", "call 12"]:
+    for text in ["version 2021-02-30", "1999 was 12.5 times", "no data", "call 12", "order 4111111111111112", "order 4111 1111 1111 1112."]:
         assert pseudonyms.replaced(text, key) == (text, 0)
+    card = pseudonyms.replaced(samples["card"], key)[0]
+    assert pseudonyms.replaced(f"order 2345 {samples['card']}, 2021-02-30", key) == (f"order 2345 {card}, 2021-02-30", 1)
     assert sorted(pseudonyms.permuted(i, 100, key, "x") for i in range(100)) == list(range(100))
     docs = documents(spark, [(1, "a 4111111111111111"), (2, None), (None, ""), (1, "a 4111111111111111")], row="r", new="s")
     got = pseudonyms.pseudonymised(docs, key).collect()
