@@ -20,7 +20,7 @@ FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # until 2099-12-
 #: Kinds of personal data, in the order in which they are looked for.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<![0-9A-Za-z])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{16,}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{16,}(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\d/-]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
@@ -73,7 +73,7 @@ def _card_inside(text: str, match: re.Match) -> re.Match | None:
     return next((m for m in found if m and luhn(re.sub(r"\D", "", m[0]))), None)
 
 
-DIGITS = re.compile(r"\d[\d ().+/-]*\d|[0-9a-f]{16}")
+DIGITS = re.compile(r"\d[\d ().+/-]*\d|[0-9A-Fa-f]{16}")
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 CARD = re.compile(PATTERNS["card"])
 
@@ -154,7 +154,9 @@ def _ip(text: str, key: bytes) -> str:
 
 
 def _secret(text: str, key: bytes) -> str:
-    return f"{permuted(int(text, 16), 16 ** len(text), key, f'hex{len(text)}'):0{len(text)}x}"
+    """The same number has the same pseudonym in capitals and in small letters."""
+    new = f"{permuted(int(text, 16), 16 ** len(text), key, f'hex{len(text)}'):0{len(text)}x}"
+    return new.upper() if text.isupper() else new
 
 
 def _email(text: str, key: bytes) -> str:

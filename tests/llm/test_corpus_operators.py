@@ -195,6 +195,9 @@ def test_pseudonyms_keep_formats_and_links(spark):
     card = pseudonyms.replaced(samples["card"], key)[0]
     assert pseudonyms.replaced(f"order 2345 {samples['card']}, 2021-02-30", key) == (f"order 2345 {card}, 2021-02-30", 1)
     assert sorted(pseudonyms.permuted(i, 100, key, "x") for i in range(100)) == list(range(100))
+    # A secret made up for this test.
+    (small, n), (capital, m) = pseudonyms.replaced("token = 00c0ffee00c0ffee00", key), pseudonyms.replaced("TOKEN = 00C0FFEE00C0FFEE00", key)
+    assert n == m == 1 and small != "token = 00c0ffee00c0ffee00" and capital == small.upper()
     docs = documents(spark, [(1, "a 4111111111111111"), (2, None), (None, ""), (1, "a 4111111111111111")], row="r", new="s")
     got = pseudonyms.pseudonymised(docs, key).collect()
     assert [r.n_replaced for r in got] == [1, 0, 0, 1] and got[0] == got[3] and got[1].text is None and got[0].new == "s"
