@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.rows import table
 from basketlens.llm.words import LETTERS_DIGITS, text_slices, words_of
 
-#: Most labelled documents the classifiers are fitted on, and most documents without a label they exchange.
-LABELLED, POOL = 5000, 2000
+#: Most labelled documents the classifiers are fitted on.
+LABELLED = 5000
 ROUNDS, CONFIDENT = 2, 0.97
 #: Features are counted in this many slots: words and their beginnings, or facts about the page.
 SLOTS = 1 << 17
@@ -50,22 +51,30 @@ def good_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
 FACTS = ("doc_id", "text", "source", "lang")
 
 
-def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, pool: int = POOL) -> DataFrame:
+def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> DataFrame:
     """``docs`` without ``text``, with ``text_score``, ``page_score``, ``score`` (0 to 1) and ``keep``.
 
     A document is good if all its labels say quality 1 and toxic 0.  Both classifiers are fitted on up to ``labelled``
-    labelled documents and exchange confident labels for up to ``pool`` others, drawn by a hash of doc_id; a quarter of
-    the labelled ones only serve to calibrate and combine them.  All documents are scored.  Null and empty texts have no
+    labelled documents, drawn by a hash of doc_id, and exchange confident labels for all documents without one; a quarter
+    of the labelled ones only serve to calibrate and combine them.  All documents are scored.  Null and empty texts have no
     words and are judged by their metadata; without labels of both kinds, scores are null and every document is kept.
     """
     drawn = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min(F.when(F.coalesce("toxic", F.lit(0)) == 0, F.col("quality")).otherwise(0)).alias("good"))
     some = known.orderBy(drawn, "doc_id").limit(labelled)
-    others = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(pool)
-    others = others.join(known, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
-    sample = docs.select(*FACTS).join(F.broadcast(some.union(others)), "doc_id")
-    model = spark.sparkContext.broadcast(_fit(sample.mapInArrow(_featurised, "doc_id long, good int, words array<int>, page array<int>").toArrow()))
+    others = docs.select(*FACTS).join(known, "doc_id", "left_anti")
+
+    def exchange(model: Model) -> np.ndarray:
+        found = others.mapInArrow(_confident(spark.sparkContext.broadcast(model)), "place long, n long, n_good long")
+        found = found.groupBy("place").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good")).toArrow()
+        sums = np.zeros((2, 2 * (SLOTS + 1)))
+        sums[:, found["place"].to_numpy()] = found["n"].to_numpy(), found["n_good"].to_numpy()
+        return sums.reshape(2, 2, -1).swapaxes(0, 1)
+
+    sample = docs.select(*FACTS).join(F.broadcast(some), "doc_id")
+    sample = sample.mapInArrow(_featurised, "doc_id long, good int, words array<int>, page array<int>").toArrow()
+    model = spark.sparkContext.broadcast(_fit(sample, exchange))
     kept = [c for c in docs.columns if c != "text"]
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +102,29 @@ def _featurised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("good"), *lists], ["doc_id", "good", "words", "page"])
 
 
+def _confident(model: Broadcast[Model]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts, for each view, the features of documents that the other view is sure about, and of those it finds good.
+
+    The last place of each view counts the documents themselves, so the result has a fixed size.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 2, SLOTS + 1), np.int64)
+        for batch in batches:
+            for part in text_slices(batch):
+                views = _words(part), _page(part)
+                by_view, _ = _scores(model.value, views)
+                for i, view in enumerate(views):
+                    p = _probability(by_view[1 - i])
+                    for total, sure in zip(sums[i], ((p >= CONFIDENT) | (p <= 1 - CONFIDENT), p >= CONFIDENT), strict=True):
+                        total[:-1] += np.bincount(view.slots[np.repeat(sure, np.diff(view.ends))], minlength=SLOTS)
+                        total[-1] += sure.sum()
+        n, n_good = sums.swapaxes(0, 1).reshape(2, -1)
+        place = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n[place]), pa.array(n_good[place])], ["place", "n", "n_good"])
+
+    return count
+
+
 def _words(batch: pa.RecordBatch) -> Features:
     """Which words a text has, and which beginnings of words, so that unseen forms of a word count too."""
     words = words_of(batch.column("text"), LETTERS_DIGITS)
@@ -131,8 +163,11 @@ def _page(batch: pa.RecordBatch) -> Features:
     return Features(np.stack(facts, 1).ravel(), np.arange(len(batch) + 1) * len(facts))
 
 
-def _fit(sample: pa.Table) -> Model | None:
-    """Co-train the two classifiers, then calibrate and combine them on labelled documents that neither has seen."""
+def _fit(sample: pa.Table, exchange: Callable[[Model], np.ndarray]) -> Model | None:
+    """Co-train the two classifiers; calibrate and combine them on labelled documents that neither has seen.
+
+    ``exchange`` tells what each view learns from the other about documents without a label, as ``_confident`` counts it.
+    """
     order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
     sample = sample.take(pa.array(order))
     good = sample["good"].to_pandas().to_numpy(float)
@@ -141,19 +176,15 @@ def _fit(sample: pa.Table) -> Model | None:
         lists = sample[name].combine_chunks()
         lists = lists if isinstance(lists, pa.ListArray) else lists.chunk(0)
         views.append(Features(lists.flatten().to_numpy(), np.append(0, np.cumsum(np.diff(lists.offsets.to_numpy())))))
-    known = ~np.isnan(good)
-    apart = known & (np.arange(len(good)) % 4 == 0)
-    taught = [np.where(known & ~apart, good, np.nan) for _ in views]
-    if any(len(np.unique(good[part])) < 2 for part in (apart, known & ~apart)):
+    apart = np.arange(len(good)) % 4 == 0
+    if any(len(np.unique(good[part])) < 2 for part in (apart, ~apart)):
         return None
+    taught = np.zeros((2, 2, SLOTS + 1))
     for left in range(ROUNDS, -1, -1):
-        weights = tuple(_logistic(view, labels) for view, labels in zip(views, taught, strict=True))
+        weights = tuple(_logistic(view, np.where(apart, np.nan, good), sums) for view, sums in zip(views, taught, strict=True))
+        scales = tuple(_line(np.stack([_sums(view, weight)[apart]], 1), good[apart]) for view, weight in zip(views, weights, strict=True))
         if left:
-            for view, weight, other in zip(views, weights, (1, 0), strict=True):
-                sure = _probability(_sums(view, weight))
-                new = ~known & np.isnan(taught[other]) & (np.abs(sure - 0.5) >= CONFIDENT - 0.5)
-                taught[other][new] = sure[new] > 0.5
-    scales = tuple(_line(np.stack([_sums(view, weight)[apart]], 1), good[apart]) for view, weight in zip(views, weights, strict=True))
+            taught = exchange(Model(weights, scales, np.zeros(4)))
     by_view, _ = _scores(Model(weights, scales, np.zeros(4)), views)
     return Model(weights, scales, _line(_with_lower(by_view)[apart], good[apart]))
 
@@ -176,31 +207,37 @@ def _probability(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def _logistic(features: Features, labels: np.ndarray, steps: int = 60) -> np.ndarray:
+def _logistic(features: Features, labels: np.ndarray, taught: np.ndarray, steps: int = 60) -> np.ndarray:
     """Weights of a logistic regression on features scaled by their log-odds ratio; the last one is the constant.
 
-    Features of fewer than four labelled documents are left out, and those that tell the two kinds no better than chance.
+    The ratios are those of the labelled documents and of the ``taught`` ones, which together weigh no more than the
+    labelled ones.  All features start from one common weight, and those of taught documents only keep it.  Features of
+    fewer than four documents are left out, and those that tell the two kinds no better than chance.
     """
     row = np.repeat(np.arange(len(labels)), np.diff(features.ends))
     use = ~np.isnan(labels[row])
     row, slots = row[use], features.slots[use]
     target = np.nan_to_num(labels)
     seen = ~np.isnan(labels)
-    n = np.bincount(slots, minlength=SLOTS)
-    n_good = np.bincount(slots, weights=target[row], minlength=SLOTS)
-    rate = target[seen].mean()
+    n_labelled = np.bincount(slots, minlength=SLOTS)
+    more = taught * min(1, seen.sum() / max(1, taught[0, -1]))
+    n = n_labelled + more[0, :-1]
+    n_good = np.bincount(slots, weights=target[row], minlength=SLOTS) + more[1, :-1]
+    rate = (target[seen].sum() + more[1, -1]) / (seen.sum() + more[0, -1])
     ratio = np.log((n_good + rate) / rate) - np.log((n - n_good + 1 - rate) / (1 - rate))
     ratio[(n < 4) | (np.abs(n_good - n * rate) < 2 * np.sqrt(n * rate * (1 - rate)))] = 0
     keep = ratio[slots] != 0
     row, slots = row[keep], slots[keep]
-    names, slots = np.unique(slots, return_inverse=True)
+    names = np.flatnonzero(ratio)
+    slots = np.searchsorted(names, slots)
     value = ratio[names][slots]
-    weight, speed, constant = np.zeros(len(names)), np.zeros(len(names)), np.log(rate / (1 - rate))
+    common, constant = _line(np.bincount(row, weights=value, minlength=len(labels))[seen, None], target[seen])
+    weight, speed = np.full(len(names), common), np.zeros(len(names))
     rate_of_change = 4 / max(1e-9, np.bincount(row, weights=value * value).max() if len(row) else 1)
     for _ in range(steps):
         ahead = weight + 0.9 * speed
         error = seen * (target - _probability(np.bincount(row, weights=ahead[slots] * value, minlength=len(labels)) + constant))
-        change = np.bincount(slots, weights=error[row] * value, minlength=len(names)) / np.sqrt(n[names]) - 1e-3 * ahead
+        change = np.bincount(slots, weights=error[row] * value, minlength=len(names)) / np.sqrt(np.maximum(n_labelled[names], 1)) - 1e-3 * (ahead - common)
         speed = 0.9 * speed + rate_of_change * change
         weight = weight + speed
         constant += error.sum() / seen.sum()

@@ -220,3 +220,14 @@ def test_quality_of_held_out_documents(spark):
     assert len(got) == len(rows) and sum(unseen) / len(unseen) >= 0.95
     kept = cotraining.good_documents(spark, docs, labels.limit(0))
     assert kept.columns == docs.columns and kept.count() == len(rows)
+
+
+def test_every_document_without_a_label_teaches_the_classifiers(spark):
+    rng = random.Random(13)
+    rows = [(i, sentence(rng, 9) + (" clear" if i % 2 else " murky"), "ab"[i % 2], "en") for i in range(12000)]
+    labels = [(i, i % 2, 0) for i in range(11976)]
+    rows = [(i, text + " zonk" if i >= len(labels) and i % 2 == 0 else text, *page) for i, text, *page in rows]
+    docs = spark.createDataFrame([*rows, (20001, "river zonk", None, None), (20002, "river plum", None, None)], "doc_id bigint, text string, source string, lang string")
+    scored = cotraining.score(spark, docs, spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"))
+    scores = {r.doc_id: r.text_score for r in scored.where("doc_id > 20000").collect()}
+    assert scores[20001] < scores[20002]
