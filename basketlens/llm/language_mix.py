@@ -57,13 +57,14 @@ def languages(spark: SparkSession, docs: DataFrame, examples: DataFrame) -> Data
         find, f"{schema}, lang_pred string, score double, languages map<string, double>")
 
 
-def _groups(data: np.ndarray) -> np.ndarray:
-    """For each byte, the group of the three bytes from there on; what is no letter counts as a space."""
+def _groups(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte, the group of the three bytes from there on; what is no letter or beyond the text's end counts as a space."""
     low = LOWER[data]
     low = np.where(LETTERS_DIGITS[low] & ((low < 48) | (low > 57)), low, np.uint8(32)).astype(np.uint32)
-    three = low.copy()
-    three[:-1] |= low[1:] << 8
-    three[:-2] |= low[2:] << 16
+    second, third = np.roll(low, -1), np.roll(low, -2)
+    ends = offsets[1:][np.diff(offsets) > 0]
+    second[ends - 1] = third[ends - 1] = third[ends - 2] = 32
+    three = low | second << 8 | third << 16
     return (three * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
@@ -81,7 +82,7 @@ def _learn(spark: SparkSession, examples: DataFrame) -> tuple[list[str], np.ndar
         for batch in batches:
             for part in text_slices(batch):
                 data, offsets = _buffer(part.column("text"))
-                groups = _groups(data)
+                groups = _groups(data, offsets)
                 for i, lang in enumerate(part.column("lang").to_pylist()):
                     if len(found := groups[offsets[i]:offsets[i + 1]]):
                         n = counts.setdefault(lang, np.zeros(GROUPS, np.int64))
@@ -119,7 +120,7 @@ def _shares(texts: pa.Array, likelihoods: np.ndarray) -> np.ndarray:
     if not len(row):
         return shares
     # Neighbouring sequences overlap, so each counts a third.
-    fit = np.add.reduceat(likelihoods[_groups(data)], starts, 0, np.float64) / 3
+    fit = np.add.reduceat(likelihoods[_groups(data, offsets)], starts, 0, np.float64) / 3
     top = fit.max(1, keepdims=True)
     fit = np.exp(fit - top)
     used = np.flatnonzero(per_text)
@@ -142,7 +143,5 @@ def _shares(texts: pa.Array, likelihoods: np.ndarray) -> np.ndarray:
         likelihood -= PENALTY * k * np.log(1 + per_text[used])
         better = likelihood > highest
         best[better], highest[better] = share[better], likelihood[better]
-        if not better.any():
-            break
     shares[used] = np.where(best < 1e-6, 0, best)
     return shares

@@ -5,6 +5,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,6 +163,19 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_mix.languages(spark, docs, examples.limit(0)).collect()} == {"und"}
 
 
+def test_languages_do_not_depend_on_neighbours():
+    rng = np.random.default_rng(10)
+    likelihoods = rng.normal(-9, 3, (language_mix.GROUPS, 4)).astype(np.float32)
+    texts = [*"abcdefghijklmnopqrst", "", "uv", "w"]
+    together = language_mix._shares(pa.array(texts), likelihoods)
+    assert all((language_mix._shares(pa.array([t]), likelihoods)[0] == s).all() for t, s in zip(texts, together, strict=True))
+    # The second language explains no more than the first, but the third does.
+    likelihoods = np.full((language_mix.GROUPS, 3), -9, np.float32)
+    a, c = (language_mix._groups(np.frombuffer(t, np.uint8), np.array([0, 3]))[0] for t in (b"aaa", b"ccc"))
+    likelihoods[a], likelihoods[c] = (-1, -1.001, -9), (-9, -9, -1)
+    assert language_mix._shares(pa.array(["a" * 480 + "c" * 96]), likelihoods)[0, 2] > 0.1
+
+
 def test_repeated_passages(spark):
     rng = random.Random(11)
     passage = sentence(rng, 60)
