@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 #: Upper-case ASCII letters become lower-case ones, other bytes stay.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 #: Words between white space; words of digits, letters and bytes above ASCII.
 BETWEEN_SPACES = np.ones(256, bool)
 BETWEEN_SPACES[[9, 10, 11, 12, 13, 32]] = False
@@ -45,8 +46,8 @@ def text_slices(batch: pa.RecordBatch, most: int = BLOCK) -> Iterator[pa.RecordB
         start = stop
 
 
-def words_of(texts: pa.Array, inside: np.ndarray) -> Words:
-    """The words of lower-cased texts (null: none); ``inside`` tells which bytes belong to words."""
+def words_of(texts: pa.Array, inside: np.ndarray, case: np.ndarray = LOWER) -> Words:
+    """The words of lower-cased texts (null: none); ``inside`` tells which bytes belong to words, ``case`` what each byte counts as."""
     texts = pa.concat_arrays([texts.cast(pa.large_binary()).fill_null(b"")])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(texts) else np.zeros(0, np.uint8)
@@ -54,7 +55,7 @@ def words_of(texts: pa.Array, inside: np.ndarray) -> Words:
     starts, hashes, low = [], [], 0
     while low < len(data):
         high = _end_of_word(data, offsets, inside, low + BLOCK)
-        block = LOWER[data[low:high]]
+        block = case[data[low:high]]
         word = inside[block]
         first = word.copy()
         first[1:] &= ~word[:-1]
