@@ -47,7 +47,7 @@ def customer_ranges(build: PanelBuild, n: int = 20) -> DataFrame:
     """Kept customers with the number (1..n) of their quantile range of customer code."""
     kept = build.customers.filter("has_history")
     probs = [i / n for i in range(1, n)]
-    q = interpolated_quantiles(kept, "customer_code", probs, count=build.kept_customers)
+    q = interpolated_quantiles(kept, "customer_code", probs)
     code = F.col("customer_code")
     bucket = F.lit(n)
     for i in range(n - 1, 0, -1):
@@ -75,10 +75,9 @@ def adid(spark: SparkSession, train: DataFrame, validation: DataFrame | None = N
     return results_frame(spark, rows)
 
 
-def sdid(spark: SparkSession, train: DataFrame, outcomes=OUTCOMES, dataset: str = "dataset",
-         max_steps: int = 100) -> DataFrame:
+def sdid(spark: SparkSession, train: DataFrame, outcomes=OUTCOMES, dataset: str = "dataset") -> DataFrame:
     """Synthetic DiD of each segment and outcome: effect, jackknife SE and fit error."""
-    rows = sdid_results(spark, train, dataset, max_steps=max_steps)
+    rows = sdid_results(spark, train, dataset)
     return results_frame(spark, [r for r in rows if r[3] in set(outcomes)])
 
 

@@ -317,7 +317,7 @@ def panel_from_customers(spark: SparkSession, lines: DataFrame, calendar: dict,
     n_kept = present["customers"]
     # a period is observed only if a kept customer bought in it
     periods = [p for p in periods if (present[f"max_{p}"] or 0) > 0]
-    thresholds = interpolated_quantiles(kept, "past_revenue", SEGMENT_PROBABILITIES, count=n_kept)
+    thresholds = interpolated_quantiles(kept, "past_revenue", SEGMENT_PROBABILITIES)
     build = PanelBuild(lines, calendar, trims, periods, customers, n_kept, thresholds)
     if n_kept == 0:
         build.panel = spark.createDataFrame([], panel_schema())

@@ -1,22 +1,20 @@
 """Exact order statistics and quantiles, by one method at every size.
 
-A rank is found by narrowing the gap between two values that it lies in.  Each
-round takes a quantile sketch of the values inside the gap, picks the few
-sketch values next to the rank, and counts exactly how many values lie below
-each of them and how many equal it.  Either one of them is the answer, however
-many values equal it, or the gap shrinks about ``GRID``-fold.  The smallest and
-largest value in the gap are always among those counted, so every round gets
-closer.  A trillion values take four rounds.  All groups and ranks share the
-passes, and only the sketch values and their counts reach the driver.
+A rank is found by narrowing the interval that it lies in.  Each pass over the data
+counts exactly how many values lie below, at and inside an interval, and takes a quantile
+sketch of those inside.  The sketch names two values close around the rank, about
+``GRID``-fold fewer values apart, and the next pass counts these.  A sketch of few values holds
+each of them, so the search ends there.  A million values take two passes, a trillion four.  All
+groups and ranks share the passes, and only the sketch values and counts reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
-from operator import add, and_, or_
+from operator import and_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +23,27 @@ from pyspark.sql import types as T
 
 #: Evenly spaced ranks that a sketch is asked for; its rank error is a tenth of their distance.
 GRID = 2000
+#: Sketches work with doubles, which hold whole numbers up to this one exactly.
+EXACT_DOUBLES = 2 ** 53
 
 
-class Gap(NamedTuple):
-    """The values between two others (None: no bound), and how many there are below and inside."""
+class Interval(NamedTuple):
+    """The values between two others (None: no bound)."""
+
+    low: Any = None
+    high: Any = None
+
+
+class Counts(NamedTuple):
+    """Numbers of values below an interval's lower bound, at it, inside the interval and at its upper bound, and a sketch of those inside."""
 
-    low: Any
-    high: Any
     below: int
+    at_low: int
     inside: int
+    at_high: int
+    lowest: Any
+    highest: Any
+    steps: list
 
 
 def _valid(column: Column) -> Column:
@@ -59,85 +69,84 @@ def _beside(values: DataFrame, group_cols: list[str], names: list[str], arrays:
     return values.join(F.broadcast(table), same).drop(*keys)
 
 
-def _by_group(df: DataFrame, group_cols: list[str], aggs: list[Column]) -> dict:
-    return {tuple(r[c] for c in group_cols): r for r in df.groupBy(*group_cols).agg(*aggs).collect()}
-
-
-def _sketches(values: DataFrame, group_cols: list[str], gaps: dict[tuple, list[Gap]], grid: int) -> dict[tuple, list[tuple]]:
-    """Smallest value, largest value and ``grid`` + 1 evenly spaced values of every gap."""
-    ends = {g: ([gap.low for gap in of_group], [gap.high for gap in of_group]) for g, of_group in gaps.items()}
-    bounded = _beside(values, group_cols, ["low", "high"], ends)
+def _counted(values: DataFrame, group_cols: list[str], intervals: dict[tuple, list[Interval]] | None, grid: int) -> dict[tuple, list[Counts]]:
+    """Count and sketch the intervals of every group in one pass; None: all values of every group."""
+    if intervals is None:
+        most, bounded = 1, values.withColumns({end: F.array(F.lit(None).cast(values.schema["v"].dataType)) for end in ("low", "high")})
+    else:
+        most = max(map(len, intervals.values()))
+        bounded = _beside(values, group_cols, ["low", "high"], {g: ([i.low for i in of], [i.high for i in of]) for g, of in intervals.items()})
     steps = F.expr(f"array({', '.join(f'{i / grid!r}D' for i in range(grid + 1))})")
-    aggs, in_gaps = [], []
-    for i in range(max(map(len, gaps.values()))):
+    v, aggs = F.col("v"), []
+    for i in range(most):
         low, high = F.get("low", F.lit(i)), F.get("high", F.lit(i))
-        inside = (F.size("low") > i) & (low.isNull() | (F.col("v") > low)) & (high.isNull() | (F.col("v") < high))
-        x = F.when(inside, F.col("v"))
-        in_gaps.append(inside)
-        aggs += [F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), F.percentile_approx(x, steps, 10 * grid).alias(f"grid{i}")]
-    rows = _by_group(bounded.where(reduce(or_, in_gaps)), group_cols, aggs)
-    return {g: [(rows[g][f"min{i}"], rows[g][f"max{i}"], rows[g][f"grid{i}"]) for i in range(len(gaps[g]))] for g in gaps}
-
-
-def _counted(values: DataFrame, group_cols: list[str], probes: dict[tuple, list]) -> dict[tuple, list[tuple]]:
-    """For each probe of a group: the probe, the number of values below it, and of those not above it."""
-    beside = _beside(values, group_cols, ["probe"], {g: (p,) for g, p in probes.items()})
-    # Between probes i - 1 and i the place is 2i, at probe i it is 2i + 1.
-    most = max(map(len, probes.values()))
-    reached = [F.when(c, 1).otherwise(0) for i in range(most) for p in [F.get("probe", F.lit(i))] for c in (F.col("v") >= p, F.col("v") > p)]
-    places = {g: [0] * (2 * most + 1) for g in probes}
-    for r in beside.groupBy(*group_cols, reduce(add, reached).alias("place")).agg(F.count("*").alias("n")).collect():
-        places[tuple(r[c] for c in group_cols)][r["place"]] = r["n"]
-    upto = {g: list(accumulate(n)) for g, n in places.items()}
-    return {g: [(p, upto[g][2 * i], upto[g][2 * i + 1]) for i, p in enumerate(probes[g])] for g in probes}
-
-
-def _narrowed(rank: int, gap: Gap, counted: list[tuple]) -> tuple[Any, Gap | None]:
-    """The value at ``rank`` and no gap, or no value and a smaller gap; probes are in ascending order."""
-    low, high, below, upto = gap.low, gap.high, gap.below, gap.below + gap.inside
-    for probe, n_below, n_upto in counted:
-        if n_below < rank <= n_upto:
-            return probe, None
-        if n_upto < rank and n_upto >= below:
-            low, below = probe, n_upto
-        elif n_below >= rank and n_below < upto:
-            high, upto = probe, n_below
-    return None, Gap(low, high, below, upto - below)
-
-
-def _select(values: DataFrame, group_cols: list[str], ranks: dict[tuple, set[int]], counts: dict[tuple, int], grid: int) -> dict[tuple, dict]:
-    """The values at 1-based ascending ranks of every group."""
-    found: dict[tuple, dict] = {g: {} for g in ranks}
-    open_ = {g: {r: Gap(None, None, 0, counts[g]) for r in wanted} for g, wanted in ranks.items() if wanted}
-    while open_:
-        gaps = {g: list(dict.fromkeys(of_group.values())) for g, of_group in open_.items()}
-        sketches = _sketches(values, group_cols, gaps, grid)
-        probes = {}
-        for g, of_group in open_.items():
-            near = set()
-            for rank, gap in of_group.items():
-                lowest, highest, steps = sketches[g][gaps[g].index(gap)]
-                at = (rank - gap.below) * grid // gap.inside
-                near |= {lowest, highest, *steps[max(0, at - 1):at + 3]}
-            probes[g] = sorted(near)
-        counted = _counted(values, group_cols, probes)
+        x = F.when((F.size("low") > i) & (low.isNull() | (v > low)) & (high.isNull() | (v < high)), v)
+        found = [F.count_if(v < low), F.count_if(v == low), F.count(x), F.count_if((v == high) & (low.isNull() | (v > low))), F.min(x), F.max(x),
+                 F.percentile_approx(x, steps, 10 * grid)]
+        aggs += [f.alias(f"{name}{i}") for f, name in zip(found, Counts._fields, strict=True)]
+    rows = bounded.groupBy(*group_cols).agg(*aggs).collect()
+    return {tuple(r[c] for c in group_cols): [Counts(*[r[f"{name}{i}"] for name in Counts._fields])
+                                              for i in range(1 if intervals is None else len(intervals[tuple(r[c] for c in group_cols)]))] for r in rows}
+
+
+class Search(NamedTuple):
+    """A rank's value lies in ``outer``; ``inner`` is the part of it that is counted next."""
+
+    outer: Interval
+    inner: Interval
+
+
+def _narrowed(rank: int, search: Search, counts: Counts, grid: int) -> tuple[Any, Search | None]:
+    """The value at ``rank`` and None, or None and a search among fewer values."""
+    low, high = search.inner
+    upto = counts.below + counts.at_low
+    if rank <= counts.below:
+        return None, Search(*[Interval(search.outer.low, low)] * 2)
+    if rank <= upto:
+        return low, None
+    if rank > upto + counts.inside + counts.at_high:
+        return None, Search(*[Interval(high, search.outer.high)] * 2)
+    if rank > upto + counts.inside:
+        return high, None
+    place = rank - upto
+    if place in (1, counts.inside):
+        return counts.lowest if place == 1 else counts.highest, None
+    if 2 * counts.inside <= grid and (isinstance(counts.lowest, float) or max(-counts.lowest, counts.highest) <= EXACT_DOUBLES):
+        # every value has two steps at least: the one asked for is well inside the rank
+        return counts.steps[round((place - 0.5) * grid / counts.inside)], None
+    at = place * grid // counts.inside
+    # whole numbers beyond the doubles' may be rounded out of the interval
+    near = [min(max(counts.steps[i], counts.lowest), counts.highest) for i in (max(0, at - 1), min(at + 2, grid))]
+    return None, Search(search.inner, Interval(*near))
+
+
+def _select(values: DataFrame, group_cols: list[str], ranks: Callable[[int], set[int]], grid: int) -> tuple[dict[tuple, dict], dict[tuple, int]]:
+    """The values of every group at the 1-based ascending ranks that ``ranks`` names for its number of values, and that number."""
+    counted = _counted(values, group_cols, None, grid)
+    sizes = {g: of[0].inside for g, of in counted.items() if of[0].inside}
+    everything = Search(Interval(), Interval())
+    intervals = {g: [everything.inner] for g in sizes}
+    open_ = {g: {r: everything for r in ranks(n) if 1 <= r <= n} for g, n in sizes.items()}
+    found: dict[tuple, dict] = {g: {} for g in sizes}
+    while True:
         still: dict[tuple, dict] = {}
-        for g, of_group in open_.items():
-            for rank, gap in of_group.items():
-                value, smaller = _narrowed(rank, gap, counted[g])
-                if smaller is None:
+        for g, searches in open_.items():
+            for rank, search in searches.items():
+                value, narrower = _narrowed(rank, search, counted[g][intervals[g].index(search.inner)], grid)
+                if narrower is None:
                     found[g][rank] = value
                 else:
-                    still.setdefault(g, {})[rank] = smaller
+                    still.setdefault(g, {})[rank] = narrower
+        if not still:
+            return found, sizes
         open_ = still
-    return found
+        intervals = {g: list(dict.fromkeys(search.inner for search in searches.values())) for g, searches in open_.items()}
+        counted = _counted(values, group_cols, intervals, grid)
 
 
-def order_statistics(df: DataFrame, column: str, ranks: list[int], count: int | None = None, grid: int = GRID) -> dict:
+def order_statistics(df: DataFrame, column: str, ranks: list[int], grid: int = GRID) -> dict:
     """Exact values at 1-based ascending ranks of the non-null values of ``column``; ranks beyond them are left out."""
-    values = value_column(df, column)
-    n = values.count() if count is None else count
-    return _select(values, [], {(): {r for r in ranks if 1 <= r <= n}}, {(): n}, grid)[()]
+    return _select(value_column(df, column), [], lambda n: set(ranks), grid)[0].get((), {})
 
 
 def discrete_rank(p, n: int) -> int:
@@ -150,41 +159,32 @@ def discrete_quantile(df: DataFrame, column: str, p, grid: int = GRID):
 
     Returns ``(value, n)``; value is None when no value is present.
     """
-    n = value_column(df, column).count()
-    if n == 0:
-        return None, 0
-    rank = discrete_rank(p, n)
-    return order_statistics(df, column, [rank], n, grid)[rank], n
+    found, sizes = _select(value_column(df, column), [], lambda n: {discrete_rank(p, n)}, grid)
+    return (*found[()].values(), sizes[()]) if sizes else (None, 0)
 
 
-def interpolated_quantiles(df: DataFrame, column: str, probabilities, count: int | None = None, grid: int = GRID) -> dict:
+def interpolated_quantiles(df: DataFrame, column: str, probabilities, grid: int = GRID) -> dict:
     """Type-7 quantiles: position 1 + (n - 1)p of the sorted values, interpolated linearly.
 
     Returns ``{p: value}``, values None when the column has no value.
     """
-    counts = None if count is None else {(): count}
-    found = grouped_interpolated_quantiles(df, [], column, probabilities, counts, grid)
-    return found.get((), dict.fromkeys(probabilities))
+    return grouped_interpolated_quantiles(df, [], column, probabilities, grid).get((), dict.fromkeys(probabilities))
 
 
-def grouped_interpolated_quantiles(df: DataFrame, group_cols: list[str], column: str, probabilities,
-                                   counts: dict | None = None, grid: int = GRID) -> dict:
+def grouped_interpolated_quantiles(df: DataFrame, group_cols: list[str], column: str, probabilities, grid: int = GRID) -> dict:
     """Type-7 quantiles of ``column`` within each group: ``{group tuple: {p: value}}``.
 
     Meant for few groups, such as the columns of a table: each has a row of
     sketch values on the driver.  Groups without a value are absent.
-    ``counts`` (group tuple to number of valid values), when the caller has
-    them, save the counting pass.
     """
-    values = value_column(df, column, group_cols)
-    if counts is None:
-        counts = {g: r["n"] for g, r in _by_group(values, group_cols, [F.count("*").alias("n")]).items()}
-    places = {g: {p: (n - 1) * Fraction(str(p)) + 1 for p in probabilities} for g, n in counts.items() if n > 0}
-    ranks = {g: {r for place in of_group.values() for r in (math.floor(place), math.ceil(place))} for g, of_group in places.items()}
-    found = _select(values, group_cols, ranks, counts, grid)
+    def places(n: int) -> dict:
+        return {p: (n - 1) * Fraction(str(p)) + 1 for p in probabilities}
+
+    found, sizes = _select(value_column(df, column, group_cols), group_cols,
+                           lambda n: {r for place in places(n).values() for r in (math.floor(place), math.ceil(place))}, grid)
 
     def between(at: dict, place: Fraction) -> float:
         low, high = float(at[math.floor(place)]), float(at[math.ceil(place)])
         return low if low == high else low + float(place - math.floor(place)) * (high - low)
 
-    return {g: {p: between(found[g], place) for p, place in of_group.items()} for g, of_group in places.items()}
+    return {g: {p: between(found[g], place) for p, place in places(n).items()} for g, n in sizes.items()}

@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 RANGES = 256
 # rows per range aimed at when the data is large: the window of one range stays bounded
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 100_000
+
+
+def with_ranges(df: DataFrame, key: str, name: str, ranges: int | None = None) -> DataFrame:
+    """Add ``name``, the number of the range that the numeric column ``key`` lies in; later ranges have larger keys."""
+    if ranges is None:
+        ranges = max(RANGES, df.count() // ROWS_PER_RANGE + 1)
+    probs = [i / ranges for i in range(1, ranges)]
+    qs = df.agg(F.percentile_approx(key, probs, 10 * ranges).alias("q")).first()["q"] or []
+    # ranges are closed on the left: a key equal to a split starts the next range
+    splits = [-float("inf"), *sorted({float(q) for q in qs}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=key, outputCol=name, handleInvalid="keep").transform(df)
 
 
 def running_totals(df: DataFrame, part_col: str, order_col: str, value_cols: list[str], descending: bool = True,
@@ -27,16 +37,7 @@ def running_totals(df: DataFrame, part_col: str, order_col: str, value_cols: lis
     order values must already be aggregated into one row.
     """
     key = F.col(order_col) * (-1.0 if descending else 1.0)
-    keyed = df.withColumn("_key", key.cast("double"))
-    if ranges is None:
-        rows = keyed.count()
-        ranges = min(MAX_RANGES, max(RANGES, rows // ROWS_PER_RANGE + 1))
-    probs = [i / ranges for i in range(1, ranges)]
-    qs = keyed.agg(F.percentile_approx("_key", probs, 10 * ranges).alias("q")).first()["q"] or []
-    splits = sorted({float(q) for q in qs})
-    splits = [-float("inf")] + splits + [float("inf")]
-    # ranges are closed on the left: a key equal to a split starts the next range
-    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep").transform(keyed)
+    ranged = with_ranges(df.withColumn("_key", key.cast("double")), "_key", "_range", ranges)
     totals = ranged.groupBy(part_col, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.partitionBy(part_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -48,7 +48,7 @@ def exact_sample(customers: DataFrame, code_col: str, fraction, seed: int) -> Ha
     k = math.floor(Fraction(str(fraction)) * n)
     if k == 0:
         return HashSample(seed, 0, None, None)
-    bound = order_statistics(keyed, "h", [k], count=n)[k]
+    bound = order_statistics(keyed, "h", [k])[k]
     below = keyed.filter(F.col("h") < F.lit(bound)).count()
     ties = keyed.filter(F.col("h") == F.lit(bound))
     code_bound = order_statistics(ties, "code", [k - below])[k - below]

@@ -21,8 +21,8 @@ from basketlens.operators.sampling import HashSample, exact_sample, split_label
 from basketlens.operators.sdid import fit_sdid, fit_sdid_units
 from basketlens.plans.datasets import panel_build
 from basketlens.session import output_root
-from basketlens.sources.layouts import LAYOUTS
 from basketlens.sources.sinks import replace_partition
+from basketlens.sources.versions import publish, published
 
 GROUPS = ["light_", "medium_", "heavy_"]
 INTERACTION = "period4:redeemer_latest_ind"
@@ -345,8 +345,8 @@ def did_out_of_sample_dataset1(spark: SparkSession, data_dir: str, seed: int = D
 
 # ---------------------------------------------------------------- synthetic DiD
 
-def sdid_results(spark: SparkSession, panel: DataFrame, dataset: str, max_steps: int = 100) -> list:
-    return sdid_rows(fit_sdid(spark, panel, group_column(), OUTCOMES, max_steps=max_steps), dataset)
+def sdid_results(spark: SparkSession, panel: DataFrame, dataset: str) -> list:
+    return sdid_rows(fit_sdid(spark, panel, group_column(), OUTCOMES), dataset)
 
 
 def sdid_rows(fit, dataset: str) -> list:
@@ -363,35 +363,24 @@ def sdid_rows(fit, dataset: str) -> list:
 
 # ---------------------------------------------------------------- effect reports and the results table
 
-def results_path(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/results"
+def results_path(spark: SparkSession, sample: str) -> str:
+    return f"{output_root(spark)}/results-{sample}"
 
 
 def write_results(spark: SparkSession, rows: list, sample: str = "study") -> list:
-    """Replace the run's rows in the results table.
+    """Replace the results of the run's datasets, all in one step.
 
-    ``sample`` keeps fits of the study's samples apart from those of full panels.
-    The table is partitioned by it, Dataset and Analysis_name; dynamic partition
-    overwrite swaps exactly the partitions the run writes when its job
-    commits, so a rerun replaces its own rows, other datasets and analyses
-    stay untouched, and a run that fails midway leaves the earlier rows.
+    ``sample`` keeps fits of the study's samples apart from those of full panels.  The table is partitioned by
+    Dataset.  Rows of other datasets stay, and a run that stops midway leaves all earlier rows.
     """
-    df = results_frame(spark, rows).withColumn("Sample", F.lit(sample))
     datasets = sorted({r[0] for r in rows})
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Sample", "Dataset", "Analysis_name")
-        .parquet(results_path(spark))
-    )
+    publish(results_frame(spark, rows), results_path(spark, sample), "Dataset", datasets)
     return datasets
 
 
 def read_results(spark: SparkSession, datasets=None, sample: str = "study") -> DataFrame:
-    df = spark.read.parquet(results_path(spark)).filter(F.col("Sample") == sample).select(*RESULT_COLUMNS)
-    if datasets is not None:
-        df = df.filter(F.col("Dataset").isin(list(datasets)))
-    return df
+    df = published(spark, results_path(spark, sample), "Dataset", RESULT_SCHEMA)
+    return df if datasets is None else df.filter(F.col("Dataset").isin(list(datasets)))
 
 
 def record_samples(spark: SparkSession, dataset: str, customers: DataFrame, split: HashSample,
@@ -412,12 +401,11 @@ def run_effects(spark: SparkSession, data_dir: str, dataset: str, seed: int = DE
     panel = build.study_panel()
     split = study_split(spark, data_dir, dataset, seed)
     in_train = split.contains(F.col("customer_code"))
-    iterations = LAYOUTS[dataset].sdid_iterations
     if dataset == "dataset1":
         record_samples(spark, dataset, build.study_customers(), split, None)
         rows = out_of_sample_results(panel, in_train, "dataset1")
         units = build.study_units(GROUPS, OUTCOMES, in_train)
-        rows += sdid_rows(fit_sdid_units(spark, units, max_steps=min(iterations, 100)), "dataset1")
+        rows += sdid_rows(fit_sdid_units(spark, units), "dataset1")
         return rows
     part = subsample(spark, data_dir, dataset, split, seed)
     record_samples(spark, dataset, build.study_customers(), split, part)
@@ -427,7 +415,7 @@ def run_effects(spark: SparkSession, data_dir: str, dataset: str, seed: int = DE
     validation = panel.filter(~in_train)
     rows += did_and_adid_results(part_panel, validation, f"{dataset}_part")
     units = build.study_units(GROUPS, OUTCOMES, in_part)
-    rows += sdid_rows(fit_sdid_units(spark, units, max_steps=min(iterations, 100)), f"{dataset}_part")
+    rows += sdid_rows(fit_sdid_units(spark, units), f"{dataset}_part")
     return rows
 
 

@@ -190,9 +190,8 @@ def distribution_from_long(spark: SparkSession, long: DataFrame, group_cols: lis
     """Statistics of ``x`` per group and ``column_name`` of a long table.
 
     Quartiles are exact, interpolated at position 1 + (n - 1)p.  The result
-    has one row per group and column, so the basic statistics are collected
-    and their counts steer the quantile passes.  Null and NaN are missing
-    values.
+    has one row per group and column, so the basic statistics are collected.
+    Null and NaN are missing values.
     """
     keys = group_cols + ["column_name"]
     valid = F.col("x").isNotNull() & ~F.isnan("x")
@@ -204,8 +203,7 @@ def distribution_from_long(spark: SparkSession, long: DataFrame, group_cols: lis
         F.max(F.when(valid, F.col("x"))).alias("max"),
     )
     stats = basic.collect()
-    counts = {tuple(r[k] for k in keys): r["n"] for r in stats}
-    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75), counts=counts)
+    quart = grouped_interpolated_quantiles(long, keys, "x", (0.25, 0.5, 0.75))
     schema = T.StructType(
         basic.schema.fields
         + [T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()), T.StructField("q3", T.DoubleType())]

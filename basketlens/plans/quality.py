@@ -15,9 +15,11 @@ from basketlens.operators.panel import OUTCOMES, PANEL_COLUMNS, build_panel
 from basketlens.operators.quantiles import interpolated_quantiles
 from basketlens.plans.datasets import complete_lines, panel_build
 from basketlens.plans.panels import kept_clean_lines
-from basketlens.session import materialize, output_root
+from basketlens.session import materialize, output_root, scratch_path
 from basketlens.sources.layouts import LAYOUTS, STANDARD_COLUMNS, read_standard
-from basketlens.sources.sinks import replace_partition
+from basketlens.sources.sinks import replace_partition, replace_table
+from basketlens.sources.versions import publish, published
+from basketlens.streaming.panel_store import stored_panel, take_in
 
 DATASETS = ("dataset1", "dataset2", "dataset3")
 
@@ -49,8 +51,8 @@ def invalid_reason():
 def lines_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard line table for all layouts; invalid lines go to a quarantine table.
 
-    Both tables are written per dataset with dynamic partition overwrite, so a
-    rerun after a stop replaces its partitions instead of adding lines twice.
+    Both tables are partitioned by dataset.  A rerun, also after a stop, replaces
+    the lines of all datasets, also of one that no longer has a valid line.
     """
     tagged = all_standard(spark, data_dir).withColumn("reason", invalid_reason())
     root = output_root(spark)
@@ -59,9 +61,8 @@ def lines_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     for dataset in LAYOUTS:
         replace_partition(quarantine.filter(F.col("dataset") == dataset), f"{root}/quarantine_lines", "dataset", dataset)
     valid = tagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(["dataset", "line_id"])
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset").parquet(f"{root}/standard_lines"))
-    return spark.read.parquet(f"{root}/standard_lines").select("dataset", *STANDARD_COLUMNS)
+    publish(valid, f"{root}/standard_lines", "dataset", LAYOUTS)
+    return published(spark, f"{root}/standard_lines", "dataset", valid.schema).select("dataset", *STANDARD_COLUMNS)
 
 
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,7 @@ def approx_segment_bounds_dataset1(spark: SparkSession, data_dir: str) -> DataFr
     return spark.createDataFrame([("q80", values[0]), ("q95", values[1])], "bound string, value double")
 
 
-EXACT_BELOW = 1000
+EXACT_BELOW = 200
 
 
 def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +244,24 @@ def panel_as_of_dataset1(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     return panel_as_of(spark, data_dir, cutoff)
 
 
+DEFAULT_REFRESH_FROM = dt.datetime(2024, 7, 15, 0, 0, 0)
+
+
+def panel_incremental_dataset1(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_REFRESH_FROM) -> DataFrame:
+    """The first-layout panel known at ``cutoff``, stored and then brought up to date with the lines that arrived later.
+
+    Equals the panel built from all lines at once.  The table ``panel_refreshes`` says for both steps how many
+    customers were recomputed and what else moved.
+    """
+    root = scratch_path(spark, "panel-store")
+    lines = complete_lines(spark, data_dir, "dataset1")
+    early = F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    steps = [take_in(spark, lines.filter(part), number, root) for number, part in enumerate((early, ~early))]
+    report = [(name, s["recomputed"], ",".join(s["moved"])) for name, s in zip(("stored", "refreshed"), steps, strict=True)]
+    replace_table(spark.createDataFrame(report, "step string, customers_recomputed bigint, moved string"), f"{output_root(spark)}/panel_refreshes")
+    return stored_panel(spark, root)
+
+
 def outcomes_long_dataset1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five outcomes of every panel cell in long form."""
     panel = panel_build(spark, data_dir, "dataset1").panel
@@ -258,7 +277,7 @@ def customer_buckets(spark: SparkSession, data_dir: str, dataset: str, n: int) -
     build = panel_build(spark, data_dir, dataset)
     kept = build.customers.filter("has_history")
     probs = [i / n for i in range(1, n)]
-    q = interpolated_quantiles(kept, "customer_code", probs, count=build.kept_customers)
+    q = interpolated_quantiles(kept, "customer_code", probs)
     code = F.col("customer_code")
     bucket = F.lit(n)
     for i in range(n - 1, 0, -1):

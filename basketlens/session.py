@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,14 +29,6 @@ def _warehouse(spark: SparkSession) -> str:
     return warehouse.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the configured checkpoint folder with the SparkContext."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -47,6 +39,12 @@ def output_root(spark: SparkSession) -> str:
     return _warehouse(spark) + "/basketlens"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, in place of what was there, and read back; its schema is known, so no file is opened for it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 
@@ -54,6 +52,4 @@ def materialize(spark: SparkSession, df, name: str):
     re-running the shuffles) and lets later passes prune columns and push
     filters into the scan.
     """
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return written(df, scratch_path(spark, name))

@@ -54,11 +54,10 @@ class Layout:
     period_recode: dict = field(default_factory=dict)
     drop_incomplete: bool = True
     bucket_count: int = 5
-    sdid_iterations: int = 5000
 
 
-# dataset label, table name, renames, period recoding, whether incomplete lines are dropped,
-# number of customer ranges and the SDiD iteration cap of each source.
+# dataset label, table name, renames, period recoding, whether incomplete lines are dropped
+# and number of customer ranges of each source.
 LAYOUTS = {
     "dataset1": Layout(
         dataset="dataset1",
@@ -66,7 +65,6 @@ LAYOUTS = {
         schema=_line_schema("customer_code", "redeemer_latest_ind"),
         drop_incomplete=False,
         bucket_count=5,
-        sdid_iterations=5000,
     ),
     "dataset2": Layout(
         dataset="dataset2",
@@ -75,7 +73,6 @@ LAYOUTS = {
         renames={"customer_card_number": "customer_code", "Redeemer_ind": "redeemer_latest_ind"},
         period_recode={0: 3},
         bucket_count=20,
-        sdid_iterations=3000,
     ),
     "dataset3": Layout(
         dataset="dataset3",
@@ -83,7 +80,6 @@ LAYOUTS = {
         schema=_line_schema("customer_card_number", "redeemer_latest_ind"),
         renames={"customer_card_number": "customer_code"},
         bucket_count=40,
-        sdid_iterations=2000,
     ),
 }
 

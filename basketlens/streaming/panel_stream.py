@@ -1,261 +1,32 @@
 """Keep the first-layout panel current while purchase lines arrive as a stream.
 
-Lines arrive in warehouse order, up to months after the purchase, and some
-arrive twice.  Nothing is dropped for lateness: the trims, segment bounds and
-recency calendar are global, so a late line can change any cell, and a
-watermark would discard exactly the lines the panel must include.
-
-Each micro-batch (``foreachBatch``):
-
-1. keeps its new line_ids only -- copies inside the batch are removed, and
-   line_ids stored by earlier batches are removed with an anti join -- and
-   writes them to the line store under its batch id;
-2. appends its upper-tail lines to the tail table and takes the exact trim
-   thresholds from the tail and from counts carried over from the earlier
-   batches (``tail_trims``); the store is scanned only when the tail no
-   longer reaches a threshold's rank, and the tail is then rebuilt;
-3. finds the customers who can lose clean lines: those with a line whose
-   revenue or quantity lies between the previous and the new threshold --
-   such lines all lie in the tail while its bounds stay the same;
-4. re-aggregates only those customers from their stored lines, merges the
-   sums of the batch's clean lines into the previous rows of everyone else
-   (sums add, extremes take the larger), and writes the per-customer table
-   as a new version;
-5. merges the period calendar (minimum and maximum are mergeable), recomputes
-   the segment bounds over the customer table and rewrites the panel.
-
-Every write is keyed by the batch id with dynamic partition overwrite, and a
-batch reads only versions of earlier batches, so a batch replayed after a
-restart recomputes the same result: a stop at any point and a restart give the
-same final panel as one uninterrupted run.
+Every micro-batch is a delivery to the stored panel (``panel_store``), which says how lines that arrive late or twice
+are handled.  Without a watermark none of them is left out.  A batch that is replayed after a stop was either taken in
+already, and changes nothing, or is taken in from the start: the final panel is that of one uninterrupted run.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from basketlens.functions.columns import date_from_code, day_number
-from basketlens.operators.cleaning import QUANTITY, REVENUE, TrimResult
-from basketlens.operators.panel import (PANEL_COLUMNS, clean_lines, customer_periods, customer_sums, finish_customers,
-                                       merge_customer_sums, panel_from_customers, sum_columns)
-from basketlens.sources.layouts import STANDARD_COLUMNS
-from basketlens.streaming.tail_trims import (TailCounts, count_columns, counts_of, in_tail, rebuild_bounds,
-                                              thresholds_from_tail)
-
-# key lists up to this many rows are broadcast; larger ones use a shuffled join
-BROADCAST_ROWS = 2_000_000
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str) -> None:
-    """Append the batch's new line_ids to the store under ``batch_id`` (idempotent).
-
-    The batch's ids look themselves up in the store: the id range is pushed
-    into the Parquet scan (row groups outside it are skipped), the ids are
-    broadcast when their count allows, so the store is filtered map-side and
-    never shuffled; only the copies found are shuffled otherwise.
-    """
-    new = batch.select(*STANDARD_COLUMNS).dropDuplicates(["line_id"])
-    if _exists(spark, store_path):
-        new = new.cache()
-        r = new.agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
-        if r["n"] > 0:
-            ids = new.select("line_id")
-            earlier = spark.read.parquet(store_path).filter(
-                (F.col("batch_id") < batch_id) & F.col("line_id").between(r["lo"], r["hi"])).select("line_id")
-            # the copies found are a subset of the batch's ids, so the same bound covers them
-            seen = earlier.join(F.broadcast(ids) if r["n"] <= BROADCAST_ROWS else ids, "line_id", "left_semi")
-            seen = F.broadcast(seen) if r["n"] <= BROADCAST_ROWS else seen
-            _write_version(new.join(seen, "line_id", "left_anti"), store_path, batch_id)
-        else:
-            _write_version(new, store_path, batch_id)
-        new.unpersist()
-        return
-    _write_version(new, store_path, batch_id)
-
-
-def _semi(df: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
-    keys = F.broadcast(keys) if n_keys <= BROADCAST_ROWS else keys
-    return df.join(keys, "customer_code", how)
-
-
-def _band(column: str, old, new):
-    if old is None or new is None:
-        return F.lit(True)
-    if old == new:
-        return F.lit(False)
-    lo, hi = min(old, new), max(old, new)
-    return F.col(column).between(F.lit(lo), F.lit(hi))
-
-
-def band_customers(lines: DataFrame, old: TrimResult, new: TrimResult) -> DataFrame:
-    """Customers with a stored line that can be clean under one threshold pair and not the other."""
-    rev = F.col(REVENUE)
-    crossing = _band(REVENUE, old.revenue_threshold, new.revenue_threshold) | (
-        (rev > 0) & _band(QUANTITY, old.quantity_threshold, new.quantity_threshold)
-    )
-    return lines.filter(crossing).select("customer_code").distinct()
-
-
-def updated_customers(base: DataFrame, lines: DataFrame, new_lines: DataFrame, band: DataFrame, trims: TrimResult,
-                      domain: list):
-    """The customer table after a batch, from the previous version ``base``.
-
-    Customers in ``band`` can lose clean lines, so they are recomputed from
-    all their stored lines.  Everyone else only gains the batch's clean
-    lines: their sums merge with the previous row.  The rest of the table is
-    carried over as it is.  Returns the table and the cached band keys.
-    """
-    band = band.cache()
-    n_band = band.count()
-    recomputed = customer_periods(clean_lines(_semi(lines, band, n_band, "left_semi"), trims), domain)
-    added = customer_sums(_semi(clean_lines(new_lines, trims), band, n_band, "left_anti"), domain)
-    kept = _semi(base, band, n_band, "left_anti").select("customer_code", *sum_columns(domain))
-    merged = finish_customers(merge_customer_sums(kept.unionByName(added), domain), domain)
-    return merged.unionByName(recomputed), band
-
-
-def _read_meta(spark: SparkSession, meta_path: str, batch_id: int):
-    if not _exists(spark, meta_path):
-        return None
-    rows = spark.read.parquet(meta_path).filter(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
-    if not rows:
-        return None
-    r = rows[0]
-    return {
-        "batch_id": r["batch_id"],
-        "trims": TrimResult(r["q1"], r["n1"], r["q2"], r["n2"]),
-        "domain": list(r["domain"]),
-        "calendar": {int(k): v for k, v in json.loads(r["calendar"]).items()},
-        "first": {int(k): v for k, v in json.loads(r["first_days"]).items()},
-        "bounds": (r["revenue_bound"], r["quantity_bound"]),
-        "counts": TailCounts(r["revenue_valid"], r["positive_with_quantity"], r["tail_revenue"]),
-        "tail_from": r["tail_from"],
-    }
-
-
-TAIL_COLUMNS = ["customer_code", REVENUE, QUANTITY]
-# explicit, so that a tail without any line (no valid revenue yet) still reads as an empty table
-TAIL_SCHEMA = f"customer_code bigint, {REVENUE} double, {QUANTITY} double, batch_id int"
-
-
-def batch_summary(new_lines: DataFrame, revenue_bound):
-    """Per-period first and last purchase day of the batch and its additive tail counts, in one pass."""
-    d = date_from_code(F.col("date_code"))
-    rows = new_lines.groupBy("period_code").agg(
-        day_number(F.min(d)).alias("first_day"), day_number(F.max(d)).alias("last_day_number"),
-        *count_columns(revenue_bound),
-    ).collect()
-    return [r for r in rows if r["period_code"] is not None], counts_of(rows)
-
-
-def batch_trims(spark: SparkSession, batch_id: int, root: str, lines: DataFrame, new_lines: DataFrame, prev,
-                new_counts: TailCounts):
-    """Exact trims after ``batch_id`` and the tail state to carry on: ``(trims, tail, state, rebuilt)``."""
-    tail_path = f"{root}/tail"
-    if prev is not None:
-        revenue_bound, quantity_bound = prev["bounds"]
-        counts = prev["counts"] + new_counts
-        _write_version(new_lines.filter(in_tail(revenue_bound, quantity_bound)).select(*TAIL_COLUMNS), tail_path,
-                       batch_id)
-        tail = spark.read.schema(TAIL_SCHEMA).parquet(tail_path).filter(
-            F.col("batch_id").between(prev["tail_from"], batch_id))
-        trims = thresholds_from_tail(tail, counts, revenue_bound, quantity_bound)
-        if trims is not None:
-            return trims, tail, (revenue_bound, quantity_bound, counts, prev["tail_from"]), False
-    trims, revenue_bound, quantity_bound, counts = rebuild_bounds(lines)
-    _write_version(lines.filter(in_tail(revenue_bound, quantity_bound)).select(*TAIL_COLUMNS), tail_path, batch_id)
-    tail = spark.read.schema(TAIL_SCHEMA).parquet(tail_path).filter(F.col("batch_id") == batch_id)
-    counts.tail_revenue = tail.filter(in_tail(revenue_bound, None)).count()
-    return trims, tail, (revenue_bound, quantity_bound, counts, batch_id), True
-
-
-def update_panel(spark: SparkSession, batch_id: int, root: str, panel_path: str) -> None:
-    """Bring the customer table and the panel up to date with the store after ``batch_id``."""
-    store, versions, meta_path = f"{root}/store", f"{root}/customers", f"{root}/meta"
-    lines = spark.read.parquet(store).filter(F.col("batch_id") <= batch_id).select(*STANDARD_COLUMNS)
-    new_lines = spark.read.parquet(store).filter(F.col("batch_id") == batch_id).select(*STANDARD_COLUMNS)
-    prev = _read_meta(spark, meta_path, batch_id)
-
-    cal_new, new_counts = batch_summary(new_lines, prev["bounds"][0] if prev else None)
-    calendar = dict(prev["calendar"]) if prev else {}
-    first = dict(prev["first"]) if prev else {}
-    for r in cal_new:
-        p = r["period_code"]
-        if r["last_day_number"] is not None:
-            calendar[p] = max(calendar.get(p, r["last_day_number"]), r["last_day_number"])
-        if r["first_day"] is not None:
-            first[p] = min(first.get(p, r["first_day"]), r["first_day"])
-    domain = sorted(set(prev["domain"] if prev else []) | {r["period_code"] for r in cal_new})
-
-    trims, tail, tail_state, rebuilt = batch_trims(spark, batch_id, root, lines, new_lines, prev, new_counts)
-    affected = None
-    previous_version = f"{versions}/batch={prev['batch_id']}" if prev else None
-    if prev is None or domain != prev["domain"] or not _exists(spark, previous_version):
-        customers = customer_periods(clean_lines(lines, trims), domain)
-    else:
-        base = spark.read.parquet(previous_version)
-        old = prev["trims"]
-        known = None not in (old.revenue_threshold, old.quantity_threshold, trims.revenue_threshold,
-                             trims.quantity_threshold)
-        # with unchanged bounds, every line between an old and a new threshold is in the tail
-        searched = tail if known and not rebuilt else lines
-        customers, affected = updated_customers(base, lines, new_lines, band_customers(searched, old, trims), trims,
-                                                domain)
-    # one folder per version: the period columns can grow from one version to the next
-    version = f"{versions}/batch={batch_id}"
-    customers.write.mode("overwrite").parquet(version)
-    customers = spark.read.parquet(version)
-
-    revenue_bound, quantity_bound, counts, tail_from = tail_state
-    meta = spark.createDataFrame(
-        [(trims.revenue_threshold, trims.revenue_lines, trims.quantity_threshold, trims.quantity_lines, domain,
-          json.dumps(calendar), json.dumps(first), revenue_bound, quantity_bound, counts.revenue_valid,
-          counts.positive_with_quantity, counts.tail_revenue, tail_from)],
-        "q1 double, n1 bigint, q2 double, n2 bigint, domain array<int>, calendar string, first_days string, "
-        "revenue_bound double, quantity_bound double, revenue_valid bigint, positive_with_quantity bigint, "
-        "tail_revenue bigint, tail_from bigint",
-    )
-    _write_version(meta, meta_path, batch_id)
 
-    build = panel_from_customers(spark, lines, calendar, trims, domain, customers)
-    build.panel.select(*PANEL_COLUMNS).write.mode("overwrite").parquet(panel_path)
-    if affected is not None:
-        # a cached key list must not outlive its batch: a replay rewrites the store files it was read from
-        affected.unpersist()
+from basketlens.streaming.panel_store import stored_panel, take_in
 
 
-def start_panel_stream(spark: SparkSession, lines: DataFrame, state_root: str, panel_path: str,
-                       checkpoint_path: str, available_now: bool = True):
-    """Start the stream over ``lines`` (a streaming DataFrame of first-layout lines)."""
+def start_panel_stream(spark: SparkSession, lines: DataFrame, root: str, checkpoint_path: str, available_now: bool = True):
+    """Start the stream over ``lines`` (a streaming DataFrame of first-layout lines) into the store at ``root``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, batch_id, f"{state_root}/store")
-        update_panel(spark, batch_id, state_root, panel_path)
+        take_in(spark, batch, batch_id, root)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_panel_stream(spark: SparkSession, lines: DataFrame, state_root: str, panel_path: str,
-                     checkpoint_path: str) -> DataFrame:
-    """Process everything available, then return the panel table."""
-    query = start_panel_stream(spark, lines, state_root, panel_path, checkpoint_path)
+def run_panel_stream(spark: SparkSession, lines: DataFrame, root: str, checkpoint_path: str) -> DataFrame:
+    """Process everything available, then return the panel."""
+    query = start_panel_stream(spark, lines, root, checkpoint_path)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(panel_path)
+    return stored_panel(spark, root)

@@ -81,7 +81,7 @@ def counts_of(rows) -> TailCounts:
 def _upper(values: DataFrame, column: str, k: int, n: int):
     """The k-th largest of ``n`` values of ``column``."""
     rank = n - k + 1
-    return order_statistics(values, column, [rank], count=n)[rank]
+    return order_statistics(values, column, [rank])[rank]
 
 
 def thresholds_from_tail(tail: DataFrame, counts: TailCounts, revenue_bound, quantity_bound,

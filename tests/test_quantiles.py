@@ -81,12 +81,11 @@ def test_grouped_quantiles_of_large_groups_share_passes(spark):
             assert math.isclose(got[(g,)][p], float(np.quantile(vals, p)), rel_tol=1e-12)
 
 
-def test_grouped_quantiles_with_given_counts_and_ties(spark):
+def test_grouped_quantiles_with_ties(spark):
     rows = [("a", float(x)) for x in [3, 1, 2, 2, 2, 9, 9]] + [("b", 5.0)] + [("b", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    counts = {("a",): 7, ("b",): 1, ("c",): 0}
     probs = (0.1, 0.5, 0.9)
-    got = q.grouped_interpolated_quantiles(df, ["g"], "v", probs, counts=counts)
+    got = q.grouped_interpolated_quantiles(df, ["g"], "v", probs)
     assert set(got) == {("a",), ("b",)}
     vals = np.array([3, 1, 2, 2, 2, 9, 9], dtype=float)
     for p in probs:
@@ -101,8 +100,7 @@ def test_grouped_quantiles_do_not_depend_on_the_grid(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = (0.25, 0.5, 0.75)
     coarse = q.grouped_interpolated_quantiles(df, ["g"], "v", probs, grid=5)
-    counts = {("a",): 700, ("b",): 700}
-    fine = q.grouped_interpolated_quantiles(df, ["g"], "v", probs, counts=counts)
+    fine = q.grouped_interpolated_quantiles(df, ["g"], "v", probs)
     for g in ("a", "b"):
         vals = np.array([v for k, v in rows if k == g and v is not None and not np.isnan(v)])
         for p in probs:
