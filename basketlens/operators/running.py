@@ -10,9 +10,11 @@ than a bounded share of the rows.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.session import materialize
+
 RANGES = 256
 # rows per range aimed at when the data is large: the window of one range stays bounded
 ROWS_PER_RANGE = 1_000_000
@@ -49,3 +51,18 @@ def running_totals(df: DataFrame, part_col: str, order_col: str, value_cols: lis
     return joined.select(
         *df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(inside)).alias(f"cum_{v}") for v in value_cols]
     )
+
+
+def with_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``, each row's place from 1 in the given order, which must tell all rows apart.
+
+    The rows are sorted into ranges of about equal size, however many share their first key; a small table has the rows before each range.
+    """
+    spark = df.sparkSession
+    dealt = materialize(spark, df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranked")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("_range").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # one row per range
+    return dealt.join(F.broadcast(offsets), "_range").select(*df.columns, (F.col("_before") + inside).alias(name))

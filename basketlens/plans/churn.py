@@ -9,6 +9,8 @@ evaluate held-out probabilities: confusion matrix, ROC curve and its area
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -18,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions.columns import trimmed
-from basketlens.operators.running import running_totals
+from basketlens.operators.running import running_totals, with_rank
 from basketlens.operators.sampling import HashSample, exact_sample
 from basketlens.plans.datasets import file_signature
-from basketlens.session import output_root
+from basketlens.session import materialize, output_root, written
 from basketlens.sources.layouts import table_path
 from basketlens.sources.sinks import replace_table
 
@@ -278,3 +280,46 @@ def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     back = spark.read.parquet(f"{root}/churn_predictions")
     replace_table(metrics(back), f"{root}/churn_metrics")
     return spark.read.parquet(f"{root}/churn_metrics").select("model", "n_test", "auc", "accuracy", "precision", "recall")
+
+
+# ---------------------------------------------------------------- contact list
+
+PARTS = 5
+
+
+def held_out_scores(spark: SparkSession, data: DataFrame) -> DataFrame:
+    """Churn probability of every subscriber from a logistic regression fitted on the other four of five random parts.
+
+    Where all subscribers of those parts have one label, it is the probability; where none has a label, it is null.
+    """
+    features = feature_pipeline(category_indexer(data), []).fit(data).transform(data)
+    part = F.pmod(F.xxhash64("customer_id", F.lit(SEED)), F.lit(PARTS)).alias("part")
+    features = materialize(spark, features.select("customer_id", "label", "features", part), "churn-features")
+    labels = {(r["part"], r["label"]) for r in features.where("label is not null").select("part", "label").distinct().collect()}
+    scores = []
+    for k in range(PARTS):
+        own, known = features.where(F.col("part") == k), {label for other, label in labels if other != k}
+        if len(known) == 2:
+            model = model_stages()["logistic"].fit(features.where((F.col("part") != k) & F.col("label").isNotNull()))
+            probability = vector_to_array("probability")[1]
+            own = model.transform(own)
+        else:
+            probability = F.lit(float(known.pop()) if known else None).cast("double")
+        scores.append(own.select("customer_id", "label", probability.alias("probability")))
+    return reduce(DataFrame.union, scores)
+
+
+def churn_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscriber's held-out churn probability and risk decile, 1 for the highest risk.
+
+    Written as table ``churn_scores``; the current subscribers of decile 1 go to table ``churn_contacts``.
+    """
+    data = churn_impute(spark, data_dir)
+    if data.isEmpty():
+        ranked = data.select("customer_id", "label", F.lit(None).cast("double").alias("probability"), F.lit(0).alias("rank"))
+    else:
+        ranked = with_rank(held_out_scores(spark, data), [F.desc("probability"), F.asc("customer_id")], "rank")
+    decile = F.ceil(F.col("rank") * 10 / F.lit(ranked.count())).cast("int")
+    scores = written(ranked.select("customer_id", "label", "probability", decile.alias("risk_decile")), f"{output_root(spark)}/churn_scores")
+    replace_table(scores.where("label = 0 and risk_decile = 1"), f"{output_root(spark)}/churn_contacts")
+    return scores
