@@ -25,7 +25,7 @@ def with_ranges(df: DataFrame, key: str, name: str, ranges: int | None = None) -
     if ranges is None:
         ranges = max(RANGES, df.count() // ROWS_PER_RANGE + 1)
     probs = [i / ranges for i in range(1, ranges)]
-    qs = df.agg(F.percentile_approx(key, probs, 10 * ranges).alias("q")).first()["q"] or []
+    qs = df.agg(F.percentile_approx(key, probs, 10 * ranges).alias("q")).first()["q"] or [0.0]
     # ranges are closed on the left: a key equal to a split starts the next range
     splits = [-float("inf"), *sorted({float(q) for q in qs}), float("inf")]
     return Bucketizer(splits=splits, inputCol=key, outputCol=name, handleInvalid="keep").transform(df)

@@ -19,12 +19,12 @@ def test_empty_result_replaces_earlier_rows(spark, tmp_path):
 
 
 def test_full_panel_results_leave_those_of_the_study(spark):
-    row = effects._result("dataset1", "SDiD", "light", "revenue", est=1.0)
-    other = effects._result("dataset1", "SDiD", "light", "revenue", est=2.0)
+    row = effects._result("made up", "SDiD", "light", "revenue", est=1.0)
+    other = effects._result("made up", "SDiD", "light", "revenue", est=2.0)
     effects.write_results(spark, [row])
     effects.write_results(spark, [other], "full_panel")
-    assert [r.Estimation for r in effects.read_results(spark, ["dataset1"]).collect()] == [1.0]
-    assert [r.Estimation for r in effects.read_results(spark, ["dataset1"], "full_panel").collect()] == [2.0]
+    assert [r.Estimation for r in effects.read_results(spark, ["made up"]).collect()] == [1.0]
+    assert [r.Estimation for r in effects.read_results(spark, ["made up"], "full_panel").collect()] == [2.0]
 
 
 def test_white_space_of_any_kind_is_trimmed(spark):
