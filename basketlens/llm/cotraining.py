@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.rows import table
-from basketlens.llm.words import LETTERS_DIGITS, text_slices, words_of
+from basketlens.llm.words import LETTERS_DIGITS, Words, text_slices, words_of
 
 #: Most labelled documents the classifiers are fitted on.
 LABELLED = 5000
@@ -21,6 +21,8 @@ ROUNDS, CONFIDENT = 2, 0.97
 #: Features are counted in this many slots: words and their beginnings, or facts about the page.
 SLOTS = 1 << 17
 STEM_BYTES = 4
+#: Texts are looked at in slices of about so many bytes, which keeps the workers small.
+SLICE = 1 << 18
 
 
 class Features(NamedTuple):
@@ -55,19 +57,22 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int
     """``docs`` without ``text``, with ``text_score``, ``page_score``, ``score`` (0 to 1) and ``keep``.
 
     A document is good if all its labels say quality 1 and toxic 0.  Both classifiers are fitted on up to ``labelled``
-    labelled documents, drawn by a hash of doc_id, and exchange confident labels for all documents without one; a quarter
-    of the labelled ones only serve to calibrate and combine them.  All documents are scored.  Null and empty texts have no
+    labelled documents, drawn by a hash of doc_id, and exchange confident labels for all other documents; a quarter
+    of the drawn ones only serve to calibrate and combine them.  All documents are scored.  Null and empty texts have no
     words and are judged by their metadata; without labels of both kinds, scores are null and every document is kept.
+    Columns of ``docs`` with the names of new ones are replaced.  A task needs memory of about 40 times its longest text.
     """
     drawn = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min(F.when(F.coalesce("toxic", F.lit(0)) == 0, F.col("quality")).otherwise(0)).alias("good"))
     some = known.orderBy(drawn, "doc_id").limit(labelled)
-    others = docs.select(*FACTS).join(known, "doc_id", "left_anti")
+    others = docs.select(*FACTS).join(F.broadcast(some), "doc_id", "left_anti")
 
     def exchange(model: Model) -> np.ndarray:
-        found = others.mapInArrow(_confident(spark.sparkContext.broadcast(model)), "place long, n long, n_good long")
+        shared = spark.sparkContext.broadcast(model)
+        found = others.mapInArrow(_confident(shared), "place long, n long, n_good long")
         found = found.groupBy("place").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good")).toArrow()
+        shared.destroy()
         sums = np.zeros((2, 2 * (SLOTS + 1)))
         sums[:, found["place"].to_numpy()] = found["n"].to_numpy(), found["n_good"].to_numpy()
         return sums.reshape(2, 2, -1).swapaxes(0, 1)
@@ -75,16 +80,16 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int
     sample = docs.select(*FACTS).join(F.broadcast(some), "doc_id")
     sample = sample.mapInArrow(_featurised, "doc_id long, good int, words array<int>, page array<int>").toArrow()
     model = spark.sparkContext.broadcast(_fit(sample, exchange))
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "text_score", "page_score", "score", "keep")]
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE):
                 if model.value is None:
                     scores = [pa.nulls(len(part), pa.float64())] * 3
                     keep = pa.array(np.ones(len(part), bool))
                 else:
-                    by_view, both = _scores(model.value, (_words(part), _page(part)))
+                    by_view, both = _scores(model.value, _views(part))
                     scores = [pa.array(_probability(x)) for x in (*by_view, both)]
                     keep = pa.array(both >= 0)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *scores, keep], [*kept, "text_score", "page_score", "score", "keep"])
@@ -97,8 +102,8 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int
 
 def _featurised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
-            lists = [pa.ListArray.from_arrays(pa.array(f.ends, pa.int32()), pa.array(f.slots.astype(np.int32))) for f in (_words(part), _page(part))]
+        for part in text_slices(batch, SLICE):
+            lists = [pa.ListArray.from_arrays(pa.array(f.ends, pa.int32()), pa.array(f.slots.astype(np.int32))) for f in _views(part)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("good"), *lists], ["doc_id", "good", "words", "page"])
 
 
@@ -110,8 +115,8 @@ def _confident(model: Broadcast[Model]) -> Callable[[Iterable[pa.RecordBatch]],
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, 2, SLOTS + 1), np.int64)
         for batch in batches:
-            for part in text_slices(batch):
-                views = _words(part), _page(part)
+            for part in text_slices(batch, SLICE):
+                views = _views(part)
                 by_view, _ = _scores(model.value, views)
                 for i, view in enumerate(views):
                     p = _probability(by_view[1 - i])
@@ -125,9 +130,13 @@ def _confident(model: Broadcast[Model]) -> Callable[[Iterable[pa.RecordBatch]],
     return count
 
 
-def _words(batch: pa.RecordBatch) -> Features:
-    """Which words a text has, and which beginnings of words, so that unseen forms of a word count too."""
+def _views(batch: pa.RecordBatch) -> tuple[Features, Features]:
     words = words_of(batch.column("text"), LETTERS_DIGITS)
+    return _words(words), _page(words, batch)
+
+
+def _words(words: Words) -> Features:
+    """Which words a text has, and which beginnings of words, so that unseen forms of a word count too."""
     stem, going = np.zeros(len(words.start), np.int64), np.ones(len(words.start), bool)
     for i in range(STEM_BYTES):
         at = np.minimum(words.start + i, len(words.data) - 1)
@@ -137,30 +146,32 @@ def _words(batch: pa.RecordBatch) -> Features:
     half = SLOTS // 2
     slots = np.concatenate([words.hash & (half - 1), half + (stem * 0x9E3779B1 >> 15 & (half - 1))])
     found = np.unique(np.concatenate([words.row, words.row]) * SLOTS + slots)
-    return Features(found % SLOTS, np.searchsorted(found, np.arange(len(batch) + 1) * SLOTS))
+    return Features(found % SLOTS, np.searchsorted(found, np.arange(len(words.offsets)) * SLOTS))
 
 
-def _page(batch: pa.RecordBatch) -> Features:
+def _page(words: Words, batch: pa.RecordBatch) -> Features:
     """What is known of the page without its words: source, language, size and typography."""
-    words = words_of(batch.column("text"), LETTERS_DIGITS)
     data, offsets = words.data, words.offsets
-    size = np.diff(offsets)
-
-    def share(mask: np.ndarray) -> np.ndarray:
-        return np.diff(np.append(0, np.cumsum(mask))[offsets]) / np.maximum(size, 1)
-
-    n_words = np.bincount(words.row, minlength=len(batch))
-    distinct = np.bincount(pd.Series(words.row * 0x9E3779B1 ^ words.hash).drop_duplicates().index.map(lambda i: words.row[i]).to_numpy(np.int64), minlength=len(batch))
+    size, n = np.diff(offsets), len(batch)
+
+    def share(first: int, last: int, *more: tuple[int, int]) -> np.ndarray:
+        """The share of each text's bytes that lie in one of the ranges."""
+        inside = np.zeros(256, bool)
+        for a, b in ((first, last), *more):
+            inside[a:b + 1] = True
+        of_kind = inside[data]
+        return np.array([np.count_nonzero(of_kind[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]) / np.maximum(size, 1)
+
+    n_words = np.bincount(words.row, minlength=n)
+    distinct = np.bincount(words.row[np.unique(words.row * 0x9E3779B1 ^ words.hash, return_index=True)[1]], minlength=n)
     steps = [
-        np.log2(size + 1), np.log2(share(data == 10) * size + 1), 20 * share((data > 64) & (data < 91)), 40 * share((data > 47) & (data < 58)),
-        40 * share((data > 32) & (data < 48) | (data > 57) & (data < 65) | (data > 90) & (data < 97) | (data > 122) & (data < 127)),
+        np.log2(size + 1), np.log2(share(10, 10) * size + 1), 20 * share(65, 90), 40 * share(48, 57), 40 * share(33, 47, (58, 64), (91, 96), (123, 126)),
         10 * distinct / np.maximum(n_words, 1), size / np.maximum(n_words, 1),
     ]
     facts = [np.minimum(x.astype(np.int64), 63) + 64 * i for i, x in enumerate(steps)]
     for i, name in enumerate(("source", "lang")):
-        names = pd.Series(batch.column(name).to_pylist(), dtype=object).astype(str)
-        facts.append(1024 * (i + 1) + (pd.util.hash_array(names.to_numpy(object)) & np.uint64(1023)).astype(np.int64))
-    return Features(np.stack(facts, 1).ravel(), np.arange(len(batch) + 1) * len(facts))
+        facts.append(1024 * (i + 1) + np.array([crc32(str(v).encode()) & 1023 for v in batch.column(name).to_pylist()], np.int64))
+    return Features(np.stack(facts, 1).ravel(), np.arange(n + 1) * len(facts))
 
 
 def _fit(sample: pa.Table, exchange: Callable[[Model], np.ndarray]) -> Model | None:
@@ -170,7 +181,7 @@ def _fit(sample: pa.Table, exchange: Callable[[Model], np.ndarray]) -> Model | N
     """
     order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
     sample = sample.take(pa.array(order))
-    good = sample["good"].to_pandas().to_numpy(float)
+    good = sample["good"].to_numpy().astype(float)
     views = []
     for name in ("words", "page"):
         lists = sample[name].combine_chunks()
