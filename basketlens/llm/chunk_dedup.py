@@ -18,7 +18,7 @@ from basketlens.session import materialize
 #: The rolling hash covers 16 bytes.  A chunk ends where it is higher than at REACH places before and after.
 ROLL, REACH = 16, 20
 #: Repeated chunks are removed if those next to one another have at least this many bytes.
-SHORTEST = 60
+SHORTEST = 140
 GEAR = np.random.default_rng(20).integers(1, 1 << 32, 256, np.uint32)
 
 
@@ -50,7 +50,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, shortest: int = SHORTE
 
 
 def borders(texts: list[bytes]) -> list[np.ndarray]:
-    """For each text, where its chunks end."""
+    """For each text, where its chunks end: always between two characters."""
     gap = bytes(ROLL + REACH)
     data = np.frombuffer(gap + b"".join(t + gap for t in texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -71,6 +71,9 @@ def borders(texts: list[bytes]) -> list[np.ndarray]:
     peak = np.zeros(len(data), bool)
     peak[REACH:-REACH] = (value[REACH:-REACH] > highest[REACH - 1:-REACH - 1]) & (value[REACH:-REACH] > highest[2 * REACH:])
     at = np.flatnonzero(peak)
+    for _ in range(3):
+        # a character of up to four bytes stays whole
+        at += data[at + 1] & 0xC0 == 0x80
     low, high = np.searchsorted(at, start), np.searchsorted(at, start + sizes)
     return [np.append(at[a:b] - s + 1, n)[: b - a + 1 - (b > a and at[b - 1] - s + 1 == n)] if n else at[:0] for a, b, s, n in zip(low, high, start, sizes, strict=True)]
 
@@ -109,8 +112,7 @@ def _cut(kind: str, shortest: int):
                 for start, end, _ in spans:
                     kept.append(data[at:start])
                     at = end
-                # A border may fall inside a character; its parts go.
-                text = b"".join([*kept, data[at:]]).decode(errors="ignore")
+                text = b"".join([*kept, data[at:]]).decode()
             out.append((text, sum(b - a for a, b, _ in spans), [{"start": int(a), "length": int(b - a), "doc_id": d} for a, b, d in spans]))
         return pd.DataFrame(out, columns=["text", "n_removed", "repeats"])
 
