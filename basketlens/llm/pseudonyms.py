@@ -21,11 +21,15 @@ FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # until 2099-12-
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{16,}(?![0-9A-Za-z])",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    # not the number of a version
+    "ip": r"(?<![\d.vV])(?<![vV][ .])(?<!ersion )(?<!elease )(?<!uild )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\d/-]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<![\d.+-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})?(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)",
+    "card": r"(?<![\d.+-])(?:3\d{3}[ -]\d{6}[ -]\d{4,5}|[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\d-])",
+    # with a country code; in the North American grouping; or any groups of digits after a word for telephone
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}"
+             r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
+             r"|(?i:tel|telephone|phone|fax|mobile|cell|call)[.:]{0,2} ?\(?\d{2,5}\)?(?:[ ./-]\d{2,5}){1,4})(?![\w-]|\.\d)",
 }
 
 
@@ -40,7 +44,10 @@ def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with changed ``text`` and ``n_replaced``; equal values get equal pseudonyms in all documents.  Null stays null."""
+    """``docs`` with changed ``text`` and ``n_replaced``; equal values get equal pseudonyms in all documents.
+
+    Null stays null, repeated rows get equal texts, and where two kinds of data overlap, the one that begins first counts.
+    """
     @F.pandas_udf("text string, n_replaced long")
     def replace(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([replaced(t, key) if t else (t, 0) for t in texts], columns=["text", "n_replaced"])
@@ -115,12 +122,22 @@ def _card(text: str, key: bytes) -> str | None:
     return _digits(text, key, "card", luhn, keep=1) if luhn(re.sub(r"\D", "", text)) else None
 
 
-def _phone(text: str, key: bytes) -> str:
-    """The country code stays, and no part begins with 0 or 1 that did not before."""
+NORTH_AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}")
+
+
+def _phone(text: str, key: bytes) -> str | None:
+    """The country code stays, and no number begins with 0 or 1 that did not before.
+
+    Numbers have 7 to 15 digits.  Without a country code or a word for telephone, they must be possible North American ones, and stay so.
+    """
     code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)
     keep = len(code[0]) - 1 if code else 0
-    digits = re.sub(r"\D", "", text)[keep:]
-    usual = digits[0] > "1"
+    digits = re.sub(r"\D", "", text)
+    if not 7 <= len(digits) <= 15:
+        return None
+    if not code and not text[0].isalpha():
+        return _digits(text, key, "phone", lambda d: bool(NORTH_AMERICAN.fullmatch(d))) if NORTH_AMERICAN.fullmatch(digits) else None
+    usual = digits[keep] > "1"
     return _digits(text, key, "phone", lambda d: (d[keep] > "1") == usual, keep)
 
 

@@ -195,6 +195,26 @@ def test_repeated_passages(spark):
     assert set(alone[(alone > 40) & (alone < len(data) - 40)]) == set(moved[(moved > 40) & (moved < len(data) - 40)])
 
 
+def test_only_whole_characters_are_cut(spark):
+    rng = random.Random(31)
+    letters = "абвгдежзийклмнопрстуфхцчшщыэюя€😀"
+
+    def phrase(n):
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randrange(2, 9))) for _ in range(n))
+
+    passages = [phrase(60) for _ in range(5)]
+    texts = [(i, " ".join([phrase(20), rng.choice(passages), phrase(20)])) for i in range(80)]
+    cut = 0
+    for r in chunk_dedup.without_repeats(spark, documents(spark, texts)).collect():
+        data, at, kept = texts[r.doc_id][1].encode(), 0, []
+        for span in r.repeats:
+            kept.append(data[at:span.start].decode())
+            at = span.start + span.length
+        assert r.text == "".join([*kept, data[at:].decode()])
+        cut += r.n_removed > 0
+    assert cut == 75
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     key = b"made up for this test"
     samples = {"card": "4111 1111 1111 1111", "phone": "+1 (988) 555-2485", "date": "2021-02-28", "ip": "10.2.3.254", "email": "jo.doe7@mail.example.com", "ssn": "123-45-6789"}
@@ -207,6 +227,11 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms.luhn(re.sub(r"\D", "", pseudonyms.replaced(samples["card"], key)[0]))
     for text in ["version 2021-02-30", "1999 was 12.5 times", "no data", "call 12", "order 4111111111111112", "order 4111 1111 1111 1112."]:
         assert pseudonyms.replaced(text, key) == (text, 0)
+    for text in ["size 1920 1080 2160 px", "v 1.2.3.4", "version 10.2.3.254", "call 12 34", "since 123-456-7890", "rooms 20 30 4000 and 50.100.2000"]:
+        assert pseudonyms.replaced(text, key) == (text, 0)
+    for text in ["Tel. 030 1234 567", "(212) 555-0187", "212-555-0187", "+44 20 7946 0018", "3782 822463 10005", "+1 (826) 555-4081 190.137.223.204"]:
+        new, n = pseudonyms.replaced(text, key)
+        assert n == 1 + text.endswith("204") and new != text and re.sub(r"\d+", "9", new) == re.sub(r"\d+", "9", text)
     card = pseudonyms.replaced(samples["card"], key)[0]
     assert pseudonyms.replaced(f"order 2345 {samples['card']}, 2021-02-30", key) == (f"order 2345 {card}, 2021-02-30", 1)
     assert sorted(pseudonyms.permuted(i, 100, key, "x") for i in range(100)) == list(range(100))
