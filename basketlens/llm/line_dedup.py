@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -188,7 +187,7 @@ def _similar(spark: SparkSession, texts: DataFrame, classes: DataFrame, candidat
                 size, keep = np.diff(begins, append=len(order)), passes(in_lines, digests)
                 ends = pa.array(np.append(0, np.cumsum(size[keep])), pa.int32())
                 sets = pa.ListArray.from_arrays(ends, pa.array(words.hash[order[np.repeat(keep, size)]]))
-                once = pd.Series(digests[keep]).drop_duplicates().index.to_numpy()
+                once = np.unique(digests[keep], return_index=True)[1]
                 yield pa.RecordBatch.from_arrays([pa.array(digests[keep][once]), sets.take(pa.array(once))], ["words", "set"])
 
     sets = texts.select("digest", "text").mapInArrow(find, "words bigint, set array<bigint>").groupBy("words").agg(F.first("set").alias("set"))
@@ -205,13 +204,13 @@ def _n_lines(text: str | Column) -> Column:
 
 
 def _kept_text(text: str, kept: str) -> Column:
-    @F.pandas_udf("string")
-    def keep(texts: pd.Series, kept: pd.Series) -> pd.Series:
-        def one(text: str | None, lines) -> str | None:
+    @F.arrow_udf("string")
+    def keep(texts: pa.Array, kept: pa.Array) -> pa.Array:
+        def one(text: str | None, lines: list[int] | None) -> str | None:
             if text is None:
                 return None
-            stay = set() if lines is None else set(lines)
+            stay = set(lines or ())
             return "\n".join(line for i, line in enumerate(text.split("\n")) if i in stay or not line.strip(" \t\v\f\r"))
-        return pd.Series([one(*x) for x in zip(texts, kept, strict=True)], dtype=object)
+        return pa.array([one(t.as_py(), k.as_py()) for t, k in zip(texts, kept, strict=True)], pa.string())
 
     return keep(text, kept)
