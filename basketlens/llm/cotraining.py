@@ -80,24 +80,30 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int
     sample = docs.select(*FACTS).join(F.broadcast(some), "doc_id")
     sample = sample.mapInArrow(_featurised, "doc_id long, good int, words array<int>, page array<int>").toArrow()
     model = spark.sparkContext.broadcast(_fit(sample, exchange))
-    kept = [c for c in docs.columns if c not in ("text", "text_score", "page_score", "score", "keep")]
-
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, SLICE):
-                if model.value is None:
-                    scores = [pa.nulls(len(part), pa.float64())] * 3
-                    keep = pa.array(np.ones(len(part), bool))
-                else:
-                    by_view, both = _scores(model.value, _views(part))
-                    scores = [pa.array(_probability(x)) for x in (*by_view, both)]
-                    keep = pa.array(both >= 0)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *scores, keep], [*kept, "text_score", "page_score", "score", "keep"])
-
-    schema = docs.select(*kept).schema
-    for name in ("text_score", "page_score", "score"):
-        schema = schema.add(name, "double")
-    return docs.mapInArrow(judge, schema.add("keep", "boolean"))
+    names = ("text_score", "page_score", "score", "keep")
+    kept = [docs[c] for c in docs.columns if c not in ("text", *names)]
+    judged = docs.select(*kept, _judge(model)(docs["text"], docs["source"], docs["lang"]).alias("_judged"))
+    return judged.select(*[judged[c] for c in judged.columns[:-1]], *[F.col("_judged")[c].alias(c) for c in names])
+
+
+def _judge(model: Broadcast[Model | None]):
+    """Scores by words, by page and by both, and whether to keep the document.  Only what is judged goes to Python, not the whole row."""
+    fields = [*((c, pa.float64()) for c in ("text_score", "page_score", "score")), ("keep", pa.bool_())]
+
+    @F.arrow_udf("text_score double, page_score double, score double, keep boolean")
+    def judge(text: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
+        found = [np.zeros((4, 0))]
+        for part in text_slices(pa.record_batch({"text": text, "source": source, "lang": lang}), SLICE) if model.value else ():
+            by_view, both = _scores(model.value, _views(part))
+            found.append(np.stack([*map(_probability, (*by_view, both)), both >= 0]))
+        if not model.value:
+            columns = [*[pa.nulls(len(text), pa.float64())] * 3, pa.array(np.ones(len(text), bool))]
+        else:
+            *scores, keep = np.concatenate(found, axis=1)
+            columns = [*map(pa.array, scores), pa.array(keep.astype(bool))]
+        return pa.StructArray.from_arrays(columns, fields=[pa.field(*f) for f in fields])
+
+    return judge
 
 
 def _featurised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
