@@ -51,6 +51,10 @@ def test_student_t_two_sided_tail():
     assert math.isclose(ols.t_two_sided_p(2.0, 10), 0.07338803477074, rel_tol=1e-9)
     assert math.isclose(ols.t_two_sided_p(1.96, 1e6), 0.04999579, rel_tol=1e-5)
     assert math.isclose(ols.t_two_sided_p(0.0, 5), 1.0)
+    for t in (0.01, 1.0, 7.0, 1e6):  # closed forms for one and two degrees of freedom
+        assert math.isclose(ols.t_two_sided_p(t, 1), 2 * math.atan2(1, t) / math.pi, rel_tol=1e-12)
+        assert math.isclose(ols.t_two_sided_p(-t, 2), 2 / (2 + t * t + t * math.sqrt(2 + t * t)), rel_tol=1e-12)
+    assert math.isclose(ols.t_two_sided_p(4.0, 1e9), math.erfc(4 / math.sqrt(2)), rel_tol=1e-6)
 
 
 def test_vif_and_generalized_vif_match_direct_regressions():
