@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -51,30 +52,36 @@ def joined_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8)
     counts = spark.sparkContext.broadcast(_word_counts(texts))
     classes = materialize(spark, _classes(texts, counts, similarity), "lines")
     postings = classes.select("class", "size", "parity", "more_parity", F.posexplode("prefix").alias("place", "word"))
+    listed = F.struct(*KNOWN)
+    # by size within words first, so that one shuffle and one sort serve both windows
+    shared = postings.repartition("word").withColumn("of_size", F.min(listed).over(Window.partitionBy("word", "size")))
     same_word = Window.partitionBy("word")
-    first = F.min(F.struct(*KNOWN)).over(same_word)
-    shared = postings.select("*", F.count("*").over(same_word).alias("n"), first.alias("first"))
-    shared = _by_word(spark, shared.where("n > 1").drop("n"))
-
-    # Comparing with the first line of each word settles large groups of similar lines without listing their pairs.
-    other = shared.select("*", *[F.col("first")[c].alias(f"{c}2") for c in KNOWN])
-    similar = _similar(spark, texts, classes, _candidates(other, similarity), similarity)
-    earlier = shared.select("word", *[F.col(c).alias(f"{c}2") for c in KNOWN])
-    open_ = shared.drop("first").join(similar, "class", "left_anti").join(earlier, "word")
-    similar = similar.union(_similar(spark, texts, classes, _candidates(open_, similarity), similarity))
+    shared = shared.select("*", F.count("*").over(same_word).alias("n"), F.min(listed).over(same_word).alias("of_word"))
+    first = F.coalesce(*[F.when(_possible({c: F.col(f)[c] for c in KNOWN}, similarity), F.col(f)) for f in ("of_word", "of_size")])
+    with _by_word(spark, shared.where("n > 1").select("word", *KNOWN, first.alias("first"))) as shared:
+        # Comparing with the first line of each word, of any size or its own, settles large groups of similar lines
+        # without listing their pairs.
+        other = shared.where("first is not null").select("*", *[F.col("first")[c].alias(f"{c}2") for c in KNOWN])
+        similar = _similar(spark, texts, classes, _candidates(other, similarity), similarity)
+        earlier = shared.select("word", *[F.col(c).alias(f"{c}2") for c in KNOWN])
+        open_ = shared.drop("first").join(similar, "class", "left_anti").join(earlier, "word")
+        similar = similar.union(_similar(spark, texts, classes, _candidates(open_, similarity), similarity))
 
     kept = classes.join(similar, "class", "left_anti").groupBy("at.doc_id", "at.digest").agg(F.collect_list("at.line").alias("kept"))
     return rows.join(kept, same_document(rows, kept), "left").select(rows["row"], rows["doc_id"], rows["text"], "kept")
 
 
-def _by_word(spark: SparkSession, shared: DataFrame) -> DataFrame:
-    """``shared`` written in buckets of words, so that joining it with itself by word needs no shuffle."""
-    name = f"shared_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared.write.bucketBy(buckets, "word").option("path", scratch_path(spark, "shared")).saveAsTable(name)
-    found = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # The files stay, as the table has a path of its own.
-    return found
+@contextmanager
+def _by_word(spark: SparkSession, shared: DataFrame) -> Iterator[DataFrame]:
+    """``shared`` written in buckets of words, so that joining it with itself by word needs no shuffle; it goes after use."""
+    name = f"lines_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_path(spark, 'shared')}'")
+    try:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shared.write.bucketBy(buckets, "word").saveAsTable(f"{name}.shared")
+        yield spark.table(f"{name}.shared")
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -151,17 +158,23 @@ def _classes(texts: DataFrame, counts, similarity: float) -> DataFrame:
     return first.select("words", "first.*").orderBy("at").withColumn("class", F.monotonically_increasing_id())
 
 
+def _possible(other: dict[str, Column], similarity: float) -> Column:
+    """Whether a set can be similar to an ``other``, earlier one, by what is known where both list the same word."""
+    both = F.col("size") + other["size"]
+    # Sets differ in at most this share of their words, and in at least as many as their parities in bits.
+    bits = sum(F.bit_count(F.col(p).bitwiseXOR(other[p])) for p in ("parity", "more_parity"))
+    in_common = F.least(F.col("size") - F.col("place"), other["size"] - other["place"]) + F.least(F.col("place"), other["place"])
+    return ((other["class"] < F.col("class")) & (bits <= (1 - similarity) / (1 + similarity) * both + EPSILON)
+            & (F.least(F.col("size"), other["size"]) >= similarity * F.greatest(F.col("size"), other["size"]) - EPSILON)
+            & (in_common >= similarity / (1 + similarity) * both - EPSILON))
+
+
 def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
     """Of rows for words shared by ``class`` and an earlier ``class2``, the pairs that can be similar."""
-    both = F.col("size") + F.col("size2")
-    needed = similarity / (1 + similarity) * both - EPSILON
+    needed = similarity / (1 + similarity) * (F.col("size") + F.col("size2")) - EPSILON
     behind = [F.col(s) - F.ceil(similarity * F.col(s) - EPSILON) + 1 for s in ("size", "size2")]
     return (
-        pairs.where("class2 < class")
-        # Sets differ in at most this share of their words, and in at least as many as their parities in bits.
-        .where(sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}2"))) for p in ("parity", "more_parity")) <= (1 - similarity) / (1 + similarity) * both + EPSILON)
-        .where((F.least("size", "size2") >= similarity * F.greatest("size", "size2") - EPSILON)
-               & (F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2")) + F.least("place", "place2") >= needed))
+        pairs.where(_possible({c: F.col(f"{c}2") for c in KNOWN}, similarity))
         .groupBy("class", "class2", "size", "size2").agg(F.count("*").alias("n"), F.max("place").alias("last"), F.max("place2").alias("last2"))
         # Words in common are those counted and at most all that follow the last of them.
         .where(F.col("n") + F.least(F.greatest(F.col("size") - behind[0], F.col("size2") - behind[1]),
