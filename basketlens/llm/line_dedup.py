@@ -18,6 +18,7 @@ from basketlens.session import materialize, scratch_path
 #: Words are counted by the last bits of their hash: that orders them by rarity well enough, in a table of fixed size.
 COUNT_BITS = 20
 EPSILON = 1e-9
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: What is known of a set wherever one of its words is listed.
 KNOWN = ["class", "size", "parity", "more_parity", "place"]
 
@@ -49,28 +50,40 @@ def joined_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8)
     """
     rows = packed(docs)
     texts = rows.select("doc_id", "digest", "text")
-    counts = spark.sparkContext.broadcast(_word_counts(texts))
-    classes = materialize(spark, _classes(texts, counts, similarity), "lines")
-    postings = classes.select("class", "size", "parity", "more_parity", F.posexplode("prefix").alias("place", "word"))
-    listed = F.struct(*KNOWN)
-    # by size within words first, so that one shuffle and one sort serve both windows
-    shared = postings.repartition("word").withColumn("of_size", F.min(listed).over(Window.partitionBy("word", "size")))
-    same_word = Window.partitionBy("word")
-    shared = shared.select("*", F.count("*").over(same_word).alias("n"), F.min(listed).over(same_word).alias("of_word"))
-    first = F.coalesce(*[F.when(_possible({c: F.col(f)[c] for c in KNOWN}, similarity), F.col(f)) for f in ("of_word", "of_size")])
-    with _by_word(spark, shared.where("n > 1").select("word", *KNOWN, first.alias("first"))) as shared:
-        # Comparing with the first line of each word, of any size or its own, settles large groups of similar lines
-        # without listing their pairs.
-        other = shared.where("first is not null").select("*", *[F.col("first")[c].alias(f"{c}2") for c in KNOWN])
-        similar = _similar(spark, texts, classes, _candidates(other, similarity), similarity)
-        earlier = shared.select("word", *[F.col(c).alias(f"{c}2") for c in KNOWN])
-        open_ = shared.drop("first").join(similar, "class", "left_anti").join(earlier, "word")
-        similar = similar.union(_similar(spark, texts, classes, _candidates(open_, similarity), similarity))
+    with _short_lived_shuffles(spark):
+        counts = spark.sparkContext.broadcast(_word_counts(texts))
+        classes = materialize(spark, _classes(texts, counts, similarity), "lines")
+        postings = classes.select("class", "size", "parity", "more_parity", F.posexplode("prefix").alias("place", "word"))
+        listed = F.struct(*KNOWN)
+        # by size within words first, so that one shuffle and one sort serve both windows
+        shared = postings.repartition("word").withColumn("of_size", F.min(listed).over(Window.partitionBy("word", "size")))
+        same_word = Window.partitionBy("word")
+        shared = shared.select("*", F.count("*").over(same_word).alias("n"), F.min(listed).over(same_word).alias("of_word"))
+        first = F.coalesce(*[F.when(_possible({c: F.col(f)[c] for c in KNOWN}, similarity), F.col(f)) for f in ("of_word", "of_size")])
+        with _by_word(spark, shared.where("n > 1").select("word", *KNOWN, first.alias("first"))) as shared:
+            # Comparing with the first line of each word, of any size or its own, settles large groups of similar lines
+            # without listing their pairs.
+            other = shared.where("first is not null").select("*", *[F.col("first")[c].alias(f"{c}2") for c in KNOWN])
+            similar = _similar(spark, texts, classes, _candidates(other, similarity), similarity)
+            earlier = shared.select("word", *[F.col(c).alias(f"{c}2") for c in KNOWN])
+            open_ = shared.drop("first").join(similar, "class", "left_anti").join(earlier, "word")
+            similar = similar.union(_similar(spark, texts, classes, _candidates(open_, similarity), similarity))
 
     kept = classes.join(similar, "class", "left_anti").groupBy("at.doc_id", "at.digest").agg(F.collect_list("at.line").alias("kept"))
     return rows.join(kept, same_document(rows, kept), "left").select(rows["row"], rows["doc_id"], rows["text"], "kept")
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Each query started within has its shuffle files deleted as it ends, not whenever the driver collects garbage."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+
+
 @contextmanager
 def _by_word(spark: SparkSession, shared: DataFrame) -> Iterator[DataFrame]:
     """``shared`` written in buckets of words, so that joining it with itself by word needs no shuffle; it goes after use."""
