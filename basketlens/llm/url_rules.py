@@ -9,7 +9,9 @@ in an inverted index of these rules.
 Tokens are the ends of the host (``host:example.org``), its labels (``name:blog``), the path's
 segments with digits left out (``path1:en``, ``path:item-#.html``) and the query's keys.  Only tokens
 of at least ``min_support`` of the labelled URLs can be in a rule, so the number of rules does not grow
-with the data.  Of each URL, its ``MOST_TOKENS`` tokens that tell most about the verdict are combined.
+with the data.  However many tokens a URL has, all of them count: left out are only combinations that
+cannot be surer than a part of them.  The search can take long where labelled URLs share dozens of tokens
+that come in ever other selections and with both verdicts, since each frequent selection is then looked at.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import product
 from typing import NamedTuple
 
 import pandas as pd
@@ -28,7 +30,6 @@ from pyspark.sql import functions as F
 from basketlens.llm.rows import table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-MOST_TOKENS = 12
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
 
@@ -126,23 +127,37 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -
     if not n:
         return []
     kinds = sorted(verdicts)
-    counts = labelled.select("verdict", F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count("*").alias("n"), *[F.count_if(F.col("verdict") == v).alias(f"n{i}") for i, v in enumerate(kinds)]).where(F.col("n") >= min_support * n)
-
-    def telling(row) -> float:
-        """How far the verdicts of a token's URLs are from those of all, as a chi-square value."""
-        return sum((row[f"n{i}"] - row["n"] * verdicts[v] / n) ** 2 / (row["n"] * verdicts[v] / n) for i, v in enumerate(kinds))
-
-    vocabulary = [r["token"] for r in sorted(counts.collect(), key=lambda r: (-telling(r), r["token"]))]
-    if not vocabulary:
+    # Tokens of the same URLs have the same sum of hashes.
+    tokens = labelled.select("verdict", F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(20)").alias("url"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("n"), F.sum("url").alias("urls"), *[
+        F.count_if(F.col("verdict") == v).alias(f"n{i}") for i, v in enumerate(kinds)]).where(F.col("n") >= min_support * n).collect()
+    rules, together = [], defaultdict(list)
+    for row in counts:
+        agreeing = {v: row[f"n{i}"] for i, v in enumerate(kinds)}
+        if row["n"] in (n, *agreeing.values()):
+            # A token of one verdict only is as sure alone as in any combination; one that all URLs have adds nothing to any.
+            rules += [MinedRule(frozenset([row["token"]]), v, sureness(a, a / row["n"]), a / n) for v, a in agreeing.items() if a and a >= min_support * n]
+        else:
+            together[row["n"], row["urls"]].append(row["token"])
+    rules += combined(labelled, {min(same): same for same in together.values()}, n, min_support, min_confidence)
+    return [r for r in rules if r.confidence >= min_confidence]
+
+
+def combined(labelled: DataFrame, together: dict[str, list[str]], n: int, min_support: float, min_confidence: float) -> list[MinedRule]:
+    """Rules of one token or more from ``together``: tokens that always come together, under one of them.
+
+    That one stands for all in the search, since two of them say no more than one.
+    """
+    if not together:
         return []
-    best = F.slice(F.array_intersect(F.array(*map(F.lit, vocabulary)), "tokens"), 1, MOST_TOKENS)
-    items = labelled.select(F.concat(best, F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    known = F.array_intersect("tokens", F.array(*map(F.lit, sorted(together))))
+    items = labelled.select(F.concat(known, F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = model.associationRules.where(F.col("consequent")[0].startswith("verdict:")).collect()
     rules = [MinedRule(frozenset(r["antecedent"]), r["consequent"][0].removeprefix("verdict:"), sureness(r["support"] * n, r["confidence"]), r["support"])
              for r in found]
-    return pruned([r for r in rules if r.confidence >= min_confidence])
+    return [r._replace(tokens=frozenset(each)) for r in pruned([r for r in rules if r.confidence >= min_confidence])
+            for each in product(*[together[t] for t in r.tokens])]
 
 
 def sureness(agreeing: float, confidence: float) -> float:
@@ -152,12 +167,12 @@ def sureness(agreeing: float, confidence: float) -> float:
 
 def pruned(rules: list[MinedRule]) -> list[MinedRule]:
     """The rules without those that a part of their tokens makes needless: same verdict, as sure."""
-    kept: dict[tuple, MinedRule] = {}
+    kept: dict[tuple, list[MinedRule]] = defaultdict(list)
     for rule in sorted(rules, key=lambda r: (len(r.tokens), sorted(r.tokens))):
-        parts = (kept.get((frozenset(p), rule.verdict)) for size in range(1, len(rule.tokens)) for p in combinations(sorted(rule.tokens), size))
-        if all(part is None or part.confidence < rule.confidence for part in parts):
-            kept[rule.tokens, rule.verdict] = rule
-    return list(kept.values())
+        parts = (part for t in rule.tokens for part in kept.get((t, rule.verdict), ()) if part.tokens < rule.tokens)
+        if all(part.confidence < rule.confidence for part in parts):
+            kept[min(rule.tokens), rule.verdict].append(rule)
+    return [rule for of_token in kept.values() for rule in of_token]
 
 
 def inverted_index(rules: list[MinedRule]) -> dict[str, list[MinedRule]]:

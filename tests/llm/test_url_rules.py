@@ -52,6 +52,16 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
     assert (frozenset("ab"), "block") in {r[:2] for r in found}
 
 
+def test_tokens_of_long_urls_are_combined_too(spark):
+    # "a" and "b" are in both verdicts' URLs, together only in blocked ones; each of the many others alone tells more about the verdict
+    extra = [f"t{i:02}" for i in range(40)]
+    rows = [(["a", "b", *extra], "block")] * 40 + [(["a"], "allow")] * 30 + [(["b"], "allow")] * 30 + [(extra, "allow")] * 10
+    found = {r.tokens: r for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 0.9)}
+    assert found[frozenset("ab")].verdict == "block"
+    assert {frozenset(["a", t]) for t in extra} <= found.keys()
+    assert max(map(len, found)) == 2
+
+
 def test_index_finds_the_surest_rule():
     rules = [MinedRule(frozenset("ab"), "block", 0.95, 0.2), MinedRule(frozenset("b"), "allow", 0.9, 0.5), MinedRule(frozenset("cb"), "block", 0.99, 0.1)]
     index = inverted_index(rules)
