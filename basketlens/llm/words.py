@@ -20,8 +20,13 @@ BETWEEN_SPACES = np.ones(256, bool)
 BETWEEN_SPACES[[9, 10, 11, 12, 13, 32]] = False
 LETTERS_DIGITS = np.zeros(256, bool)
 LETTERS_DIGITS[48:58] = LETTERS_DIGITS[97:123] = LETTERS_DIGITS[128:] = True
-POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
-BLOCK = 1 << 20
+FACTOR = 0x9E3779B97F4A7C15
+LONG = 4096
+#: Texts are split in blocks of about this many bytes, whose working arrays fit in a processor's cache.
+BLOCK = 1 << 16
+POWERS = np.cumprod(np.full(BLOCK + LONG, FACTOR, np.uint64))
+#: Odd numbers have an inverse modulo 2^64, so that powers counted from the start of a block become powers counted from that of a word.
+INVERSES = np.cumprod(np.append(np.uint64(1), np.full(BLOCK + LONG - 1, pow(FACTOR, -1, 1 << 64), np.uint64)))
 #: Bits of a filter; its 2 MB do not grow with the set.
 FILTER_BITS = 24
 
@@ -35,7 +40,7 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def text_slices(batch: pa.RecordBatch, most: int = BLOCK) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``most`` bytes of text; a longer text is a slice of its own."""
     ends = np.cumsum(np.array(pc.binary_length(batch.column("text")).fill_null(0), np.int64))
     start = 0
@@ -52,22 +57,19 @@ def words_of(texts: pa.Array, inside: np.ndarray, case: np.ndarray = LOWER) -> W
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(texts) else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
+    in_words, codes = inside[case].tobytes(), (case * inside[case]).tobytes()
     starts, hashes, low = [], [], 0
     while low < len(data):
         high = _end_of_word(data, offsets, inside, low + BLOCK)
-        block = case[data[low:high]]
-        word = inside[block]
+        block = data[low:high].tobytes()
+        word = np.frombuffer(block.translate(in_words), bool)
         first = word.copy()
         first[1:] &= ~word[:-1]
         borders = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high)] - low
         first[borders] = word[borders]
         at = np.flatnonzero(first)
         if len(at):
-            place = np.arange(at[0], len(block)) - np.repeat(at, np.diff(at, append=len(block)))
-            value = (block[at[0]:].astype(np.uint64) + np.uint64(1)) * POWERS[place & 4095] * word[at[0]:]
-            if place.max() > 4095:
-                value *= ((place >> 12) * 2 + 1).astype(np.uint64)
-            value = np.add.reduceat(value, at - at[0])
+            value = _sums(np.add(np.frombuffer(block.translate(codes), np.uint8), word, dtype=np.uint64), at)
             value ^= value >> np.uint64(32)
             value *= np.uint64(0xD6E8FEB86659FD93)
             hashes.append(value ^ value >> np.uint64(29))
@@ -75,7 +77,18 @@ def words_of(texts: pa.Array, inside: np.ndarray, case: np.ndarray = LOWER) -> W
         low = high
     start = np.concatenate(starts) if starts else np.zeros(0, np.int64)
     found = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, found.view(np.int64), offsets, data)
+    return Words(np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets))), start, found.view(np.int64), offsets, data)
+
+
+def _sums(value: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each word that begins in ``at``, the sum of its bytes' values times powers of their places in the word."""
+    length = np.diff(at, append=len(value))
+    if len(value) <= len(POWERS) and length.max() <= LONG:
+        value *= POWERS[:len(value)]
+        return np.diff(np.cumsum(value, out=value)[np.append(at[1:], len(value)) - 1], prepend=np.uint64(0)) * INVERSES[at]
+    place = np.arange(at[0], len(value)) - np.repeat(at, length)
+    value = value[at[0]:] * POWERS[place & (LONG - 1)] * ((place // LONG) * 2 + 1).astype(np.uint64)
+    return np.add.reduceat(value, at - at[0])
 
 
 def _end_of_word(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, at: int) -> int:

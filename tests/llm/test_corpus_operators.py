@@ -4,13 +4,14 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.llm import chunk_dedup, cotraining, decontaminate, fingerprints, language_mix, line_dedup, mixing, pseudonyms, token_counts
+from basketlens.llm import chunk_dedup, cotraining, decontaminate, fingerprints, language_mix, line_dedup, mixing, pseudonyms, token_counts, words
 
 WORDS = "the of and river stone quiet lamp under seven Kühe grün laufen über morning letter paper old house winter field".split()
 
@@ -53,6 +54,18 @@ def test_lines_equal_brute_force(spark):
     assert sorted(r.text or "" for r in kept.collect()) == sorted(strict[t] or "" for t in texts if not (t[1] or "").split() or (strict[t] or "").split())
 
 
+def test_words_of_a_batch_take_little_memory():
+    text = pa.array(["some words of a line\n" * 50_000])
+    tracemalloc.start()
+    try:
+        found = words.words_of(text, words.BETWEEN_SPACES)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found.hash) == 250_000 and len(np.unique(found.hash)) == 5
+    assert peak < 20e6
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     rng = random.Random(5)
     items = [(i, sentence(rng, n)) for i, n in enumerate([25, 14, 10, 3, 1, 12])] + [(6, None), (7, " . "), (None, "old house"), (1, sentence(rng, 11))]
