@@ -54,6 +54,32 @@ def test_lines_equal_brute_force(spark):
     assert sorted(r.text or "" for r in kept.collect()) == sorted(strict[t] or "" for t in texts if not (t[1] or "").split() or (strict[t] or "").split())
 
 
+def edited_lines(rng, n):
+    """Made-up lines that differ from one line of 30 words in 3 to 5 words, so that many pairs are just similar enough or just not."""
+    base = [f"word{i}" for i in range(30)]
+    return [" ".join(f"new{rng.randrange(40)}" if i in out else w for i, w in enumerate(base))
+            for out in (set(rng.sample(range(30), rng.choice([3, 4, 5]))) for _ in range(n))]
+
+
+def test_lines_just_similar_enough_equal_brute_force(spark):
+    lines = edited_lines(random.Random(8), 150)
+    found = line_dedup.joined_lines(spark, documents(spark, list(enumerate(lines)))).select("doc_id", "kept").collect()
+    sets = [set(line.split()) for line in lines]
+    first = [i for i, s in enumerate(sets) if not any(len(s & t) * 9 >= 4 * (len(s) + len(t)) for t in sets[:i])]
+    assert sorted(r.doc_id for r in found if r.kept) == first
+
+
+def test_similar_lines_are_not_listed_pair_by_pair():
+    n, shared = 6000, 3
+    listed = np.zeros(n * shared, line_dedup.POSTING)
+    listed["word"], listed["class"] = np.divmod(np.arange(n * shared), n)
+    listed["size"], listed["asked"] = 30, True
+    found = list(line_dedup._partners(listed, 0.8, 1))
+    assert sum(len(later) for later, _, _ in found) == (n - 1) * shared
+    every = list(line_dedup._partners(listed[:200], 0.8, 1000))
+    assert sum(len(later) for later, _, _ in every) == 200 * 199 / 2 and not any(more.any() for _, _, more in every)
+
+
 def test_words_of_a_batch_take_little_memory():
     text = pa.array(["some words of a line\n" * 50_000])
     tracemalloc.start()
